@@ -13,11 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tablewright.functions.missing import column, field, is_missing, present_double, quote
+from tablewright.functions.missing import column, field, is_floating, is_missing, present_double, quote
 from tablewright.operators.quantiles import wide_quantiles
 
 
@@ -44,20 +45,35 @@ def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Da
     """Rows strictly inside every column's k-IQR fences, fitted column by column
     on the rows that survived the previous columns.
 
-    Each fit is a small aggregate whose two bounds come back to the driver and
-    become literals of the next filter, so the rows themselves never leave the
-    executors. A missing value or a value on a fence removes its row; a column
-    whose fences cannot be fitted (no values left) removes every row.
+    The fits run on a persisted projection of just the listed columns; each
+    fit is a small aggregate whose two bounds come back to the driver and
+    become literals of the next filter. The full rows are filtered once, at
+    the end, with all the bounds. A missing value or a value on a fence
+    removes its row; a column whose fences cannot be fitted (no values left)
+    removes every row.
     """
-    out = df
-    for name in columns:
-        bounds = _fences(out, name, k)
-        if bounds is None:
-            return out.limit(0)
-        lo, hi = bounds
-        v = present_double(out, name)
-        out = out.filter((v > F.lit(lo)) & (v < F.lit(hi)))
-    return out
+    columns = list(columns)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    narrow = df.select(*[present_double(df, c).alias(f"_v{i}") for i, c in enumerate(columns)]).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    conds = []
+    try:
+        survivors = narrow
+        for i, name in enumerate(columns):
+            bounds = _fences(survivors, f"_v{i}", k)
+            if bounds is None:
+                return df.limit(0)
+            lo, hi = bounds
+            survivors = survivors.filter((F.col(f"_v{i}") > F.lit(lo)) & (F.col(f"_v{i}") < F.lit(hi)))
+            v = column(name).cast("double") if not is_floating(types[name]) else column(name)
+            conds.append((v > F.lit(lo)) & (v < F.lit(hi)))
+    finally:
+        narrow.unpersist()
+    cond = conds[0]
+    for c in conds[1:]:
+        cond = cond & c
+    return df.filter(cond)
 
 
 def detect_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5,

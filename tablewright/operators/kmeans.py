@@ -21,18 +21,21 @@ Rows are assigned to the nearest centre, ties to the lower number.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import column
 
-_MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
+# The per-partition functions below run in Python workers. Shipping them by
+# value means executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from tablewright.functions.features import COUNTY_BY_FIPS, county, property_feat
 from tablewright.operators import cleaning, relational
 from tablewright.operators.preprocessing import fit_one_hot, split_three_way
 from tablewright.schemas import LOOKUPS, PARCEL_COLUMNS
+from tablewright.session import materialize
 from tablewright.sources.tables import read_table
 
 # Land-use code of single-family homes.
@@ -124,7 +125,7 @@ def county_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare(df: DataFrame) -> DataFrame:
     """Four single-unit land uses, size outliers removed (refitted column by
     column), sparse columns then rows dropped at 0.5, three fixed columns dropped."""
-    out = relational.filter_in(df, "propertylandusetypeid", SINGLE_UNIT_LAND_USES)
+    out = materialize(relational.filter_in(df, "propertylandusetypeid", SINGLE_UNIT_LAND_USES))
     out = cleaning.remove_outliers(out, OUTLIER_COLUMNS, 1.5)
     out = cleaning.handle_missing(out, 0.5, 0.5)
     return relational.drop_columns(out, FIXED_DROP)
@@ -158,7 +159,7 @@ def wrangle(tables: dict[str, DataFrame]) -> DataFrame:
     joined = parcels.join(sales, "parcelid", "inner")
     joined = with_descriptions(joined, tables)
     per_parcel = relational.group_max(joined, "parcelid")
-    kept = relational.filter_in(per_parcel, "propertylandusetypeid", SINGLE_UNIT_LAND_USES)
+    kept = materialize(relational.filter_in(per_parcel, "propertylandusetypeid", SINGLE_UNIT_LAND_USES))
     kept = cleaning.remove_outliers(kept, OUTLIER_COLUMNS, 1.5)
     kept = cleaning.drop_sparse_columns(kept, 0.5)
     kept = relational.drop_columns(kept, FIXED_DROP)

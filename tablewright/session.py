@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library's plans are written for. Adaptive execution re-plans
 # joins and coalesces or splits shuffle partitions from runtime sizes; skew
@@ -35,20 +35,40 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the shared folder named by
-    ``spark.checkpoint.dir``.
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``.
 
     The cluster's setting is always used when present. Only a local-mode
-    session without the setting gets one of its own, since every task then
-    runs on this machine.
+    session without the setting gets a folder of its own, since every task
+    then runs on this machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="tablewright-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tablewright-")
+        root = _LOCAL_ROOTS[key]
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    return root
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh, not yet existing folder for ``name`` under the shared folder."""
+    return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan is read several times (sequential fits, then the final
+    filter): the checkpointed copy survives the loss of an executor, unlike a
+    cache, and later reads scan it instead of recomputing joins.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
