@@ -151,6 +151,10 @@ def _seed_pass(frame: DataFrame, features, id_col: str, runs: dict, seed: int, s
     return {r["run"]: np.array([r["p"][f"x{j}"] for j in range(d)]) for r in win.collect()}
 
 
+def _plain(centers) -> tuple:
+    return tuple(tuple(float(v) for v in c) for c in centers)
+
+
 @dataclass(frozen=True)
 class KMeansModel:
     """Fitted centres (numbered lexicographically unless given), sizes and inertia."""
@@ -170,7 +174,8 @@ class KMeansModel:
         """Squared distance to each centre, as expressions."""
         out = []
         for c in self.centers:
-            terms = [(column(f).cast("double") - F.lit(float(v))) ** 2 for f, v in zip(self.features, c)]
+            diffs = [column(f).cast("double") - F.lit(float(v)) for f, v in zip(self.features, c)]
+            terms = [d * d for d in diffs]
             total = terms[0]
             for t in terms[1:]:
                 total = total + t
@@ -301,7 +306,7 @@ def fit_kmeans_many(
             total = float(cost.sum())
             if k not in best or total < best[k].inertia:
                 best[k] = KMeansModel(
-                    features, tuple(map(tuple, ordered[m])), tuple(int(v) for v in cnt), total,
+                    features, _plain(ordered[m]), tuple(int(v) for v in cnt), total,
                     fitted["iters"][m], {"run": r},
                 )
         return best
@@ -325,7 +330,7 @@ def lloyd_from(df: DataFrame, features: Sequence[str], centers: Sequence[Sequenc
         fitted = _run_lloyd(frame, features, start, max_iter, tol=-1.0)
         final_c = fitted["centers"][0]
         cnt, _, cost, _ = _lloyd_pass(frame, features, {0: final_c})[0]
-        return KMeansModel(features, tuple(map(tuple, final_c)), tuple(int(v) for v in cnt), float(cost.sum()),
+        return KMeansModel(features, _plain(final_c), tuple(int(v) for v in cnt), float(cost.sum()),
                            fitted["iters"][0])
     finally:
         frame.unpersist()

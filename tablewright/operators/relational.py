@@ -110,7 +110,8 @@ def sort_rows(df: DataFrame, by: str, tiebreak: Sequence[str] = ()) -> DataFrame
     c = column(by)
     f = field(df, by)
     missing_last = (c.isNull() | F.isnan(c)) if is_floating(f.dataType) else c.isNull()
-    return df.orderBy(missing_last.asc(), c.asc(), *[column(t).asc_nulls_last() for t in tiebreak])
+    value = F.when(~F.isnan(c), c) if is_floating(f.dataType) else c
+    return df.orderBy(missing_last.asc(), value.asc(), *[column(t).asc_nulls_last() for t in tiebreak])
 
 
 def sample_rows(df: DataFrame, n: int, seed: int, key: Sequence[str]) -> DataFrame:
