@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import relational
 from tablewright.plans.properties import SALE_COLUMNS, latest_sale_per_parcel
-from tablewright.schemas import PARCEL_SALES
-from tablewright.sources.tables import read_path, read_table
+from tablewright.sources.tables import read_table
 
 
 def sales_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,50 +75,40 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 class LatestSalesTable:
     """A stored table of each parcel's latest sale, kept current by merging batches.
 
-    The table lives in a folder of versions, ``v=<n>``. Merging a batch reads
-    the current version, reduces it together with the batch to one row per
-    parcel under the latest-sale rule, and writes the next version; the
-    version becomes current only when its success marker is written, so a
-    stopped merge leaves the previous version in place and can simply be
-    rerun. The rule is associative, commutative and idempotent, so any batch
-    split or order, and merging a batch twice, give the same table.
+    The table is a folder of batch parts, ``batch=<key>``. Merging a batch
+    writes only that batch reduced to one row per parcel; reading the table
+    reduces all parts under the same latest-sale rule (a partially aggregated
+    hash aggregate on parcelid). The rule is associative, commutative and
+    idempotent, so any batch split or order gives the same table, merging a
+    batch twice changes nothing, and rerunning a merge that stopped half way
+    is safe. Write cost grows with the batch, not with the table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def _versions(self) -> list[int]:
-        if not os.path.isdir(self.path):
-            return []
-        out = []
-        for name in os.listdir(self.path):
-            if name.startswith("v=") and os.path.exists(os.path.join(self.path, name, "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _has_parts(self) -> bool:
+        return os.path.isdir(self.path) and any(n.startswith("batch=") for n in os.listdir(self.path))
 
     def current(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
+        if not self._has_parts():
             return self.spark.createDataFrame([], "parcelid bigint, id bigint, logerror double, transactiondate date")
-        return read_path(self.spark, os.path.join(self.path, f"v={versions[-1]}"), PARCEL_SALES).select(
-            "parcelid", *SALE_COLUMNS
-        )
+        parts = self.spark.read.schema(
+            "parcelid bigint, id bigint, logerror double, transactiondate date, batch string"
+        ).parquet(self.path)
+        return latest_sale_per_parcel(parts.drop("batch")).select("parcelid", *SALE_COLUMNS)
 
-    def merge(self, batch: DataFrame) -> int:
-        """Merge one batch of sales rows; returns the new version number."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 0
-        combined = self.current().unionByName(batch.select("parcelid", *SALE_COLUMNS))
-        merged = latest_sale_per_parcel(combined)
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v={nxt}"))
-        return nxt
+    def merge(self, batch: DataFrame, key: str) -> None:
+        """Merge one batch of sale rows under ``key`` (rewriting that key's part)."""
+        reduced = latest_sale_per_parcel(batch.select("parcelid", *SALE_COLUMNS))
+        reduced.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={key}"))
 
 
 def upsert_latest_sales(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
     """Merge ``batches`` in order into the latest-sale table at ``table_path``
     and return its current contents."""
     table = LatestSalesTable(spark, table_path)
-    for b in batches:
-        table.merge(b)
+    for i, b in enumerate(batches):
+        table.merge(b, f"{i:06d}")
     return table.current()
