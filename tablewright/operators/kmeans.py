@@ -60,33 +60,58 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", diff, diff)
 
 
+def _stacked(models: dict) -> list[tuple[list, np.ndarray]]:
+    """Models grouped by k: (model ids, centres stacked as models x k x d)."""
+    by_k: dict[int, list] = {}
+    for m, c in models.items():
+        by_k.setdefault(len(c), []).append(m)
+    return [(ids, np.stack([models[m] for m in ids])) for ids in by_k.values()]
+
+
 def _partial_sums(batches: Iterator[pd.DataFrame], features, models, prev_models) -> Iterator[pd.DataFrame]:
     """Per (model, cluster): row count, feature sums, squared distances, and
-    how many rows changed cluster since the previous centres."""
+    how many rows changed cluster since the previous centres.
+
+    Models with the same k are evaluated together as one array operation.
+    """
     d = len(features)
-    acc = {m: (np.zeros(len(c)), np.zeros((len(c), d)), np.zeros(len(c)), 0) for m, c in models.items()}
+    groups = _stacked(models)
+    prev_groups = {tuple(ids): np.stack([prev_models[m] for m in ids]) for ids, _ in groups
+                   if all(m in prev_models for m in ids)}
+    acc = {tuple(ids): (np.zeros((len(ids), c.shape[1])), np.zeros((len(ids), c.shape[1], d)),
+                        np.zeros((len(ids), c.shape[1])), np.zeros(len(ids), dtype=np.int64))
+           for ids, c in groups}
     for pdf in batches:
         x = pdf[list(features)].to_numpy(dtype=np.float64)
         if len(x) == 0:
             continue
-        for m, c in models.items():
-            dist = _sq_dist(x, c)
-            lab = np.argmin(dist, axis=1)
-            n, s, cost, changed = acc[m]
-            n += np.bincount(lab, minlength=len(c))
+        for ids, cents in groups:
+            key = tuple(ids)
+            g, k = cents.shape[0], cents.shape[1]
+            diff = x[:, None, None, :] - cents[None, :, :, :]
+            dist = np.einsum("ngkd,ngkd->ngk", diff, diff)
+            lab = np.argmin(dist, axis=2)
+            flat = lab + (np.arange(g) * k)[None, :]
+            n, sums, cost, changed = acc[key]
+            n += np.bincount(flat.ravel(), minlength=g * k).reshape(g, k)
             for j in range(d):
-                s[:, j] += np.bincount(lab, weights=x[:, j], minlength=len(c))
-            cost += np.bincount(lab, weights=dist[np.arange(len(x)), lab], minlength=len(c))
-            if m in prev_models:
-                prev = np.argmin(_sq_dist(x, prev_models[m]), axis=1)
-                changed += int(np.count_nonzero(prev != lab))
-            acc[m] = (n, s, cost, changed)
-    rows = []
-    for m, (n, s, cost, changed) in acc.items():
-        for j in range(len(n)):
-            rows.append((m, j, int(n[j]), *[float(v) for v in s[j]], float(cost[j]), changed if j == 0 else 0))
+                w = np.repeat(x[:, j], g)
+                sums[:, :, j] += np.bincount(flat.ravel(), weights=w, minlength=g * k).reshape(g, k)
+            best = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
+            cost += np.bincount(flat.ravel(), weights=best.ravel(), minlength=g * k).reshape(g, k)
+            if key in prev_groups:
+                pdiff = x[:, None, None, :] - prev_groups[key][None, :, :, :]
+                plab = np.argmin(np.einsum("ngkd,ngkd->ngk", pdiff, pdiff), axis=2)
+                changed += (plab != lab).sum(axis=0)
+    out = []
+    for ids, cents in groups:
+        n, sums, cost, changed = acc[tuple(ids)]
+        for gi, m in enumerate(ids):
+            for j in range(cents.shape[1]):
+                out.append((m, j, int(n[gi, j]), *[float(v) for v in sums[gi, j]], float(cost[gi, j]),
+                            int(changed[gi]) if j == 0 else 0))
     cols = ["model", "cluster", "n", *[f"s{j}" for j in range(d)], "cost", "changed"]
-    yield pd.DataFrame(rows, columns=cols)
+    yield pd.DataFrame(out, columns=cols)
 
 
 def _stats_schema(d: int) -> str:
@@ -215,6 +240,10 @@ def inertia(df: DataFrame, model: KMeansModel) -> DataFrame:
 
 def _prepare(df: DataFrame, features: Sequence[str], id_col: str) -> tuple[DataFrame, int, float]:
     frame = df.select(column(id_col).alias(id_col), *[column(f).cast("double").alias(f) for f in features])
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < parallelism:
+        # A small input read as few splits would put every pass in a few tasks.
+        frame = frame.repartition(parallelism)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     missing = None
     for f in features:

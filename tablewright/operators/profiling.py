@@ -231,9 +231,8 @@ def _binned(df: DataFrame, columns: Sequence[str], bins: int, closed: str) -> Da
     """Counts per (column, bin) with every bin listed.
 
     Values are unpivoted to ``(column_name, value)`` and matched to their
-    column's edges from a small broadcast table; the bin index is the number of
-    interior edges below the value (right-closed) or at or below it
-    (left-closed), so one short expression serves every column.
+    column's edges from a small broadcast table; one short arithmetic
+    expression, checked against the exact edges, bins every column.
     """
     edges_of = {}
     for c, ext in _extremes(df, columns).items():
@@ -246,14 +245,26 @@ def _binned(df: DataFrame, columns: Sequence[str], bins: int, closed: str) -> Da
     grid = spark.createDataFrame(grid_rows, "column_name string, bin int, lo double, hi double")
     if not edges_of:
         return grid.withColumn("n", F.lit(0).cast("bigint"))
-    inner = spark.createDataFrame(
-        [(c, [float(x) for x in e[1:-1]]) for c, e in edges_of.items()], "column_name string, inner array<double>"
+    table = spark.createDataFrame(
+        [(c, float(e[1] - e[0]) if closed == "left" else float(e[2] - e[1]), [float(x) for x in e])
+         for c, e in edges_of.items()],
+        "column_name string, step double, edges array<double>",
     )
-    cmp = "<" if closed == "right" else "<="
+    # Arithmetic guess of the bin, then one correction against the exact
+    # edges, which stay the single source of truth for every boundary.
+    if closed == "left":
+        guess = f"least(greatest(CAST(floor((value - edges[0]) / step) AS INT), 0), {bins - 1})"
+        fix = (f"CASE WHEN g > 0 AND value < edges[g] THEN g - 1 "
+               f"WHEN g < {bins - 1} AND value >= edges[g + 1] THEN g + 1 ELSE g END")
+    else:
+        guess = f"least(greatest(CAST(floor((value - edges[1]) / step) AS INT) + 1, 0), {bins - 1})"
+        fix = (f"CASE WHEN g > 0 AND value <= edges[g] THEN g - 1 "
+               f"WHEN g < {bins - 1} AND value > edges[g + 1] THEN g + 1 ELSE g END")
     counts = (
         long_values(df, list(edges_of))
-        .join(F.broadcast(inner), "column_name")
-        .selectExpr("column_name", f"size(filter(inner, e -> e {cmp} value)) AS bin")
+        .join(F.broadcast(table), "column_name")
+        .selectExpr("column_name", "value", "edges", f"{guess} AS g")
+        .selectExpr("column_name", f"{fix} AS bin")
         .groupBy("column_name", "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
