@@ -147,17 +147,26 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[s
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
     keys = [*by, "column_name"]
-    m = moments(df, columns, by)
     if exact:
+        # Moments come from the quantile engine's first pass: one scan less.
         q = wide_quantiles(df, columns, QUARTILES, ["p25", "p50", "p75"], by=by,
-                           bounded_groups=bounded_groups).drop("n")
-    else:
+                           bounded_groups=bounded_groups, with_moments=True)
+        q = q.withColumn("count", F.col("n").cast("bigint"))
         if by:
-            raise ValueError("approximate describe is per table")
-        aq = approx_quantiles(df, columns, QUARTILES)
-        q = aq.groupBy("column_name").agg(
-            *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in zip(QUARTILES, ["p25", "p50", "p75"])]
+            return q.select(*by, *DESCRIBE_COLUMNS)
+        names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+        out = F.broadcast(names).join(q, "column_name", "left")
+        return out.select(
+            "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+            *DESCRIBE_COLUMNS[2:],
         )
+    if by:
+        raise ValueError("approximate describe is per table")
+    m = moments(df, columns, by)
+    aq = approx_quantiles(df, columns, QUARTILES)
+    q = aq.groupBy("column_name").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in zip(QUARTILES, ["p25", "p50", "p75"])]
+    )
     return m.join(q, keys, "left").select(*by, *DESCRIBE_COLUMNS)
 
 

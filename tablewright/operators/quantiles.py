@@ -47,13 +47,15 @@ def exact_quantiles(
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
     bounded_groups: bool | None = None,
+    with_moments: bool = False,
 ) -> DataFrame:
     """Exact interpolated quantiles: ``(by..., column_name, p, n, value)``.
 
     One row per (group, column, p) for every group and column holding at
     least one value. ``bounded_groups`` says the number of groups is small
     enough to broadcast the per-group brackets; it defaults to True without
-    ``by``.
+    ``by``. ``with_moments`` adds ``mean``, ``std`` (sample), ``min`` and
+    ``max`` from the same first pass.
     """
     by = list(by)
     keys = [*by, "column_name"]
@@ -70,6 +72,8 @@ def exact_quantiles(
         F.min("value").alias("vmin"),
         F.max("value").alias("vmax"),
         F.percentile_approx("value", edge_probs, accuracy).alias("sketch"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
     )
     targets = []
     for p in probs:
@@ -77,7 +81,8 @@ def exact_quantiles(
         lo = "vmin" if q_lo <= 0.0 else f"CASE WHEN n <= {small} THEN vmin ELSE sketch[{idx[q_lo]}] END"
         hi = "vmax" if q_hi >= 1.0 else f"CASE WHEN n <= {small} THEN vmax ELSE sketch[{idx[q_hi]}] END"
         targets.append(f"struct({p!r}D AS p, {lo} AS lo, {hi} AS hi)")
-    brackets = stats.selectExpr(*[quote(k) for k in keys], "n", f"inline(array({', '.join(targets)}))")
+    brackets = stats.selectExpr(*[quote(k) for k in keys], "n", "mean", "std", "vmin", "vmax",
+                                f"inline(array({', '.join(targets)}))")
     brackets = brackets.selectExpr(
         "*", "floor(p * (n - 1)) AS r_lo", "ceil(p * (n - 1)) AS r_hi", "p * (n - 1) - floor(p * (n - 1)) AS frac"
     )
@@ -91,8 +96,9 @@ def exact_quantiles(
     inside = (
         values.join(brackets, keys)
         .where("value <= hi")
-        .selectExpr(*qkeys, "p", "n", "r_lo", "r_hi", "frac", "CASE WHEN value >= lo THEN value END AS v")
-        .groupBy(*keys, "p", "n", "r_lo", "r_hi", "frac", "v")
+        .selectExpr(*qkeys, "p", "n", "r_lo", "r_hi", "frac", "mean", "std", "vmin", "vmax",
+                    "CASE WHEN value >= lo THEN value END AS v")
+        .groupBy(*keys, "p", "n", "r_lo", "r_hi", "frac", "mean", "std", "vmin", "vmax", "v")
         .agg(F.count("*").alias("c"))
     )
     w = Window.partitionBy(*keys, "p").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
@@ -105,11 +111,16 @@ def exact_quantiles(
         F.first("r_lo").alias("r_lo"),
         F.first("n").alias("n"),
         F.first("frac").alias("frac"),
+        F.first("mean").alias("mean"),
+        F.first("std").alias("std"),
+        F.first("vmin").alias("min"),
+        F.first("vmax").alias("max"),
     )
     return picked.selectExpr(
         *qkeys,
         "p",
         "n",
+        *(["mean", "std", "min", "max"] if with_moments else []),
         "CAST(CASE WHEN below <= r_lo AND lower IS NOT NULL AND upper IS NOT NULL "
         "THEN lower + (upper - lower) * frac "
         "ELSE raise_error('quantile bracket missed its rank') END AS DOUBLE) AS value",
@@ -133,8 +144,10 @@ def wide_quantiles(
     """One row per (group, column) with one column per probability, named by ``names``."""
     q = exact_quantiles(df, columns, probs, by=by, **kw)
     keys = [*by, "column_name"]
+    extra = [F.first(c).alias(c) for c in ("mean", "std", "min", "max") if c in q.columns]
     return q.groupBy(*keys).agg(
         F.first("n").alias("n"),
+        *extra,
         *[F.max(F.when(F.col("p") == float(p), F.col("value"))).alias(nm) for p, nm in zip(probs, names)],
     )
 
