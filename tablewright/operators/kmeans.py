@@ -5,18 +5,20 @@ only the current centres of every model still running: one task per
 partition computes, with NumPy on Arrow batches, the nearest centre of each of
 its rows under every model and emits per-(model, cluster) partial sums; a
 grouped sum combines them and only those k-by-d sums come back to the driver.
-All restarts, and for an elbow sweep all values of k, advance in the same
-pass, so a sweep of ten k values with ten restarts costs about as many scans
-as the slowest single fit.
+All restarts, every k of an elbow sweep and every feature set of a
+comparison (say raw and z-scored) advance in the same passes, so a sweep costs
+about as many scans as its slowest single fit.
 
 Seeding is k-means++ (D-squared sampling). Each draw is an exponential race
 whose random numbers are a hash of (seed, run, step, row id), so the chosen
 points do not depend on how the rows are partitioned. The first k centres of
 a run are a valid k-means++ start for every smaller k, so a sweep seeds once
-with the largest k.
+with its largest k.
 
-Clusters are numbered in lexicographic order of their centre coordinates.
-Rows are assigned to the nearest centre, ties to the lower number.
+A run stops when no row changes cluster, when the centres move less than
+``tol`` times the mean feature variance in total, or after ``max_iter``
+steps. Clusters are numbered in lexicographic order of their centre
+coordinates; rows go to the nearest centre, ties to the lower number.
 """
 
 from __future__ import annotations
@@ -60,104 +62,107 @@ def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.einsum("ijk,ijk->ij", diff, diff)
 
 
-def _stacked(models: dict) -> list[tuple[list, np.ndarray]]:
-    """Models grouped by k: (model ids, centres stacked as models x k x d)."""
-    by_k: dict[int, list] = {}
-    for m, c in models.items():
-        by_k.setdefault(len(c), []).append(m)
-    return [(ids, np.stack([models[m] for m in ids])) for ids in by_k.values()]
+@dataclass(frozen=True)
+class _Model:
+    """A running model: its feature columns (indices into the frame) and centres."""
 
+    cols: tuple
+    centers: np.ndarray
 
-def _partial_sums(batches: Iterator[pd.DataFrame], features, models, prev_models) -> Iterator[pd.DataFrame]:
-    """Per (model, cluster): row count, feature sums, squared distances, and
-    how many rows changed cluster since the previous centres.
 
-    Models with the same k are evaluated together as one array operation.
-    """
-    d = len(features)
-    groups = _stacked(models)
-    prev_groups = {tuple(ids): np.stack([prev_models[m] for m in ids]) for ids, _ in groups
-                   if all(m in prev_models for m in ids)}
-    acc = {tuple(ids): (np.zeros((len(ids), c.shape[1])), np.zeros((len(ids), c.shape[1], d)),
-                        np.zeros((len(ids), c.shape[1])), np.zeros(len(ids), dtype=np.int64))
-           for ids, c in groups}
+def _groups(models: dict) -> list[tuple[list, tuple, np.ndarray]]:
+    """Models sharing k and feature columns: (ids, cols, centres as models x k x d)."""
+    by: dict[tuple, list] = {}
+    for m, mod in models.items():
+        by.setdefault((len(mod.centers), mod.cols), []).append(m)
+    return [(ids, key[1], np.stack([models[m].centers for m in ids])) for key, ids in by.items()]
+
+
+def _partial_sums(batches: Iterator[pd.DataFrame], names, models, prev) -> Iterator[pd.DataFrame]:
+    """Per (model, cluster): row count, feature sums, squared distances, and
+    how many rows changed cluster since the previous centres."""
+    groups = _groups(models)
+    dmax = max(len(mod.cols) for mod in models.values())
+    acc = {}
+    for ids, cols, cents in groups:
+        g, k, d = cents.shape
+        acc[tuple(ids)] = [np.zeros((g, k)), np.zeros((g, k, d)), np.zeros((g, k)), np.zeros(g, dtype=np.int64)]
     for pdf in batches:
-        x = pdf[list(features)].to_numpy(dtype=np.float64)
-        if len(x) == 0:
+        xa = pdf[list(names)].to_numpy(dtype=np.float64)
+        if len(xa) == 0:
             continue
-        for ids, cents in groups:
-            key = tuple(ids)
-            g, k = cents.shape[0], cents.shape[1]
+        for ids, cols, cents in groups:
+            x = xa[:, list(cols)]
+            g, k, d = cents.shape
             diff = x[:, None, None, :] - cents[None, :, :, :]
             dist = np.einsum("ngkd,ngkd->ngk", diff, diff)
             lab = np.argmin(dist, axis=2)
-            flat = lab + (np.arange(g) * k)[None, :]
-            n, sums, cost, changed = acc[key]
-            n += np.bincount(flat.ravel(), minlength=g * k).reshape(g, k)
+            flat = (lab + (np.arange(g) * k)[None, :]).ravel()
+            n, sums, cost, changed = acc[tuple(ids)]
+            n += np.bincount(flat, minlength=g * k).reshape(g, k)
             for j in range(d):
-                w = np.repeat(x[:, j], g)
-                sums[:, :, j] += np.bincount(flat.ravel(), weights=w, minlength=g * k).reshape(g, k)
+                sums[:, :, j] += np.bincount(flat, weights=np.repeat(x[:, j], g), minlength=g * k).reshape(g, k)
             best = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
-            cost += np.bincount(flat.ravel(), weights=best.ravel(), minlength=g * k).reshape(g, k)
-            if key in prev_groups:
-                pdiff = x[:, None, None, :] - prev_groups[key][None, :, :, :]
-                plab = np.argmin(np.einsum("ngkd,ngkd->ngk", pdiff, pdiff), axis=2)
-                changed += (plab != lab).sum(axis=0)
+            cost += np.bincount(flat, weights=best.ravel(), minlength=g * k).reshape(g, k)
+            if all(m in prev for m in ids):
+                old = np.stack([prev[m] for m in ids])
+                pdiff = x[:, None, None, :] - old[None, :, :, :]
+                changed += (np.argmin(np.einsum("ngkd,ngkd->ngk", pdiff, pdiff), axis=2) != lab).sum(axis=0)
     out = []
-    for ids, cents in groups:
+    for ids, cols, cents in groups:
         n, sums, cost, changed = acc[tuple(ids)]
         for gi, m in enumerate(ids):
             for j in range(cents.shape[1]):
-                out.append((m, j, int(n[gi, j]), *[float(v) for v in sums[gi, j]], float(cost[gi, j]),
-                            int(changed[gi]) if j == 0 else 0))
-    cols = ["model", "cluster", "n", *[f"s{j}" for j in range(d)], "cost", "changed"]
-    yield pd.DataFrame(out, columns=cols)
+                s = [float(v) for v in sums[gi, j]] + [0.0] * (dmax - len(cols))
+                out.append((m, j, int(n[gi, j]), *s, float(cost[gi, j]), int(changed[gi]) if j == 0 else 0))
+    yield pd.DataFrame(out, columns=["model", "cluster", "n", *[f"s{j}" for j in range(dmax)], "cost", "changed"])
 
 
-def _stats_schema(d: int) -> str:
-    return ", ".join(["model int", "cluster int", "n long", *[f"s{j} double" for j in range(d)],
-                      "cost double", "changed long"])
-
-
-def _lloyd_pass(frame: DataFrame, features, models: dict, prev: dict | None = None) -> dict:
+def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None) -> dict:
     """One scan: per model, (counts, sums, cost per cluster, changed rows)."""
-    d = len(features)
     prev = prev or {}
+    dmax = max(len(mod.cols) for mod in models.values())
 
     def fn(batches):
-        return _partial_sums(batches, features, models, prev)
+        return _partial_sums(batches, names, models, prev)
 
-    parts = frame.mapInPandas(fn, _stats_schema(d))
-    agg = parts.groupBy("model", "cluster").agg(
-        F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)],
+    schema = ", ".join(["model int", "cluster int", "n long", *[f"s{j} double" for j in range(dmax)],
+                        "cost double", "changed long"])
+    agg = frame.mapInPandas(fn, schema).groupBy("model", "cluster").agg(
+        F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dmax)],
         F.sum("cost").alias("cost"), F.sum("changed").alias("changed"),
     )
-    out = {m: (np.zeros(len(c)), np.zeros((len(c), d)), np.zeros(len(c)), 0) for m, c in models.items()}
+    out = {m: [np.zeros(len(mod.centers)), np.zeros(mod.centers.shape), np.zeros(len(mod.centers)), 0]
+           for m, mod in models.items()}
     for r in agg.collect():
-        n, s, cost, changed = out[r["model"]]
-        j = r["cluster"]
-        n[j] = r["n"]
-        s[j] = [r[f"s{i}"] for i in range(d)]
-        cost[j] = r["cost"]
-        out[r["model"]] = (n, s, cost, changed + int(r["changed"]))
+        o = out[r["model"]]
+        j, d = r["cluster"], len(models[r["model"]].cols)
+        o[0][j] = r["n"]
+        o[1][j] = [r[f"s{i}"] for i in range(d)]
+        o[2][j] = r["cost"]
+        o[3] += int(r["changed"])
     return out
 
 
-def _seed_pass(frame: DataFrame, features, id_col: str, runs: dict, seed: int, step: int) -> dict:
+def _seed_pass(frame: DataFrame, names, id_col: str, runs: dict, seed: int, step: int) -> dict:
     """One k-means++ draw per run: the row winning an exponential race with
-    weights equal to the squared distance to the run's chosen centres."""
-    d = len(features)
+    weights equal to the squared distance to the run's chosen centres.
+
+    ``runs`` maps a run number to (feature columns, chosen centres, draw id).
+    """
+    dmax = max(len(cols) for cols, _, _ in runs.values())
 
     def fn(batches):
         best = {}
         for pdf in batches:
-            x = pdf[list(features)].to_numpy(dtype=np.float64)
-            if len(x) == 0:
+            xa = pdf[list(names)].to_numpy(dtype=np.float64)
+            if len(xa) == 0:
                 continue
             ids = pdf[id_col].to_numpy()
-            for r, chosen in runs.items():
-                u = uniform_draw(ids, seed, r, step)
-                if chosen is None or len(chosen) == 0:
+            for r, (cols, chosen, draw_id) in runs.items():
+                x = xa[:, list(cols)]
+                u = uniform_draw(ids, seed, draw_id, step)
+                if len(chosen) == 0:
                     key = u
                 else:
                     w = _sq_dist(x, chosen).min(axis=1)
@@ -165,15 +170,14 @@ def _seed_pass(frame: DataFrame, features, id_col: str, runs: dict, seed: int, s
                         key = np.where(w > 0, -np.log(u) / w, np.inf)
                 i = int(np.argmin(key))
                 if np.isfinite(key[i]) and (r not in best or key[i] < best[r][0]):
-                    best[r] = (float(key[i]), *[float(v) for v in x[i]])
-        yield pd.DataFrame(
-            [(r, *v) for r, v in best.items()], columns=["run", "key", *[f"x{j}" for j in range(d)]]
-        )
+                    best[r] = (float(key[i]), *[float(v) for v in x[i]], *[0.0] * (dmax - len(cols)))
+        yield pd.DataFrame([(r, *v) for r, v in best.items()], columns=["run", "key", *[f"x{j}" for j in range(dmax)]])
 
-    schema = ", ".join(["run int", "key double", *[f"x{j} double" for j in range(d)]])
-    cand = frame.mapInPandas(fn, schema)
-    win = cand.groupBy("run").agg(F.min_by(F.struct(*[F.col(f"x{j}") for j in range(d)]), F.col("key")).alias("p"))
-    return {r["run"]: np.array([r["p"][f"x{j}"] for j in range(d)]) for r in win.collect()}
+    schema = ", ".join(["run int", "key double", *[f"x{j} double" for j in range(dmax)]])
+    win = frame.mapInPandas(fn, schema).groupBy("run").agg(
+        F.min_by(F.struct(*[F.col(f"x{j}") for j in range(dmax)]), F.col("key")).alias("p")
+    )
+    return {r["run"]: np.array([r["p"][f"x{j}"] for j in range(len(runs[r["run"]][0]))]) for r in win.collect()}
 
 
 def _plain(centers) -> tuple:
@@ -200,10 +204,9 @@ class KMeansModel:
         out = []
         for c in self.centers:
             diffs = [column(f).cast("double") - F.lit(float(v)) for f, v in zip(self.features, c)]
-            terms = [d * d for d in diffs]
-            total = terms[0]
-            for t in terms[1:]:
-                total = total + t
+            total = diffs[0] * diffs[0]
+            for d in diffs[1:]:
+                total = total + d * d
             out.append(total)
         return out
 
@@ -222,13 +225,6 @@ class KMeansModel:
             cols[distance] = self.min_distance_expr()
         return df.withColumns(cols)
 
-    def centers_frame(self, spark, names: Sequence[str] | None = None) -> DataFrame:
-        names = list(names or self.features)
-        rows = [(i, *[float(v) for v in c], int(self.sizes[i]) if self.sizes else None)
-                for i, c in enumerate(self.centers)]
-        schema = ", ".join(["cluster int", *[f"`{n}` double" for n in names], "n long"])
-        return spark.createDataFrame(rows, schema)
-
 
 def inertia(df: DataFrame, model: KMeansModel) -> DataFrame:
     """One row: ``n`` rows and ``inertia``, the summed squared distance to the
@@ -238,111 +234,135 @@ def inertia(df: DataFrame, model: KMeansModel) -> DataFrame:
     )
 
 
-def _prepare(df: DataFrame, features: Sequence[str], id_col: str) -> tuple[DataFrame, int, float]:
-    frame = df.select(column(id_col).alias(id_col), *[column(f).cast("double").alias(f) for f in features])
+def _prepare(df: DataFrame, names: Sequence[str], id_col: str) -> tuple[DataFrame, int, dict]:
+    """Persist the id and the features as doubles; count rows, reject missing
+    features, and return each feature's population variance."""
+    frame = df.select(column(id_col).alias(id_col), *[column(f).cast("double").alias(f) for f in names])
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if frame.rdd.getNumPartitions() < parallelism:
         # A small input read as few splits would put every pass in a few tasks.
         frame = frame.repartition(parallelism)
     frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
     missing = None
-    for f in features:
+    for f in names:
         m = F.col(f).isNull() | F.isnan(F.col(f))
         missing = m if missing is None else (missing | m)
     row = frame.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("bad"),
-        *[F.var_pop(F.col(f)).alias(f"v{i}") for i, f in enumerate(features)],
+        *[F.var_pop(F.col(f)).alias(f"v{i}") for i, f in enumerate(names)],
     ).first()
     if row["bad"]:
         frame.unpersist()
         raise ValueError(f"{row['bad']} rows have missing features")
-    mean_var = float(np.mean([row[f"v{i}"] or 0.0 for i in range(len(features))]))
-    return frame, int(row["n"]), mean_var
-
-
-def _seed_all(frame, features, id_col, runs: Sequence[int], kmax: int, seed: int) -> dict:
-    chosen = {r: np.zeros((0, len(features))) for r in runs}
-    for step in range(kmax):
-        got = _seed_pass(frame, features, id_col, {r: chosen[r] for r in runs}, seed, step)
-        for r in runs:
-            if r in got:
-                chosen[r] = np.vstack([chosen[r], got[r]])
-            else:  # fewer distinct points than k: repeat the last centre
-                chosen[r] = np.vstack([chosen[r], chosen[r][-1:]])
-    return chosen
-
-
-def _run_lloyd(frame, features, starts: dict, max_iter: int, tol: float) -> dict:
-    """Advance every model together until each converges; returns final centres
-    and iteration counts per model."""
-    centers = {m: c.copy() for m, c in starts.items()}
+    return frame, int(row["n"]), {f: float(row[f"v{i}"] or 0.0) for i, f in enumerate(names)}
+
+
+def _run_lloyd(frame, names, starts: dict, max_iter: int, tols: dict) -> dict:
+    """Advance every model together until each converges; returns final
+    models and iteration counts."""
+    models = dict(starts)
     prev: dict = {}
     iters = {m: 0 for m in starts}
     active = set(starts)
     for _ in range(max_iter):
         if not active:
             break
-        stats = _lloyd_pass(frame, features, {m: centers[m] for m in active},
-                            {m: prev[m] for m in active if m in prev})
-        new_prev = {}
+        stats = _lloyd_pass(frame, names, {m: models[m] for m in active}, {m: prev[m] for m in active if m in prev})
         for m in list(active):
             n, s, _, changed = stats[m]
-            old = centers[m]
+            old = models[m].centers
             new = old.copy()
             filled = n > 0
             new[filled] = s[filled] / n[filled][:, None]
             iters[m] += 1
             shift = float(((new - old) ** 2).sum())
-            new_prev[m] = old
-            centers[m] = new
-            if (m in prev and changed == 0) or shift <= tol:
+            prev[m] = old
+            models[m] = _Model(models[m].cols, new)
+            if (iters[m] > 1 and changed == 0) or shift <= tols[m]:
                 active.discard(m)
-        prev = new_prev
-    return {"centers": centers, "iters": iters}
+    return {"models": models, "iters": iters}
+
 
+@dataclass(frozen=True)
+class FitSpec:
+    """One family of fits: a label, its feature columns and its k values."""
+
+    label: str
+    features: tuple
+    ks: tuple
 
-def fit_kmeans_many(
+
+def fit_specs(
     df: DataFrame,
-    features: Sequence[str],
-    ks: Sequence[int],
     id_col: str,
+    specs: Sequence[FitSpec],
     seed: int = 42,
     n_init: int = 10,
     max_iter: int = 300,
     tol: float = 1e-4,
-) -> dict[int, KMeansModel]:
-    """Best-of-``n_init`` k-means for every k in ``ks``, sharing every scan."""
-    features = tuple(features)
-    ks = sorted(set(int(k) for k in ks))
-    frame, n, mean_var = _prepare(df, features, id_col)
+) -> dict[tuple[str, int], KMeansModel]:
+    """Best-of-``n_init`` k-means++ / Lloyd fits for every spec and k, all
+    sharing each scan. Returns ``{(label, k): model}``."""
+    names: list[str] = []
+    for sp in specs:
+        for f in sp.features:
+            if f not in names:
+                names.append(f)
+    frame, n, variances = _prepare(df, names, id_col)
     try:
-        if n < max(ks):
-            raise ValueError(f"{n} rows cannot make {max(ks)} clusters")
-        seeds = _seed_all(frame, features, id_col, list(range(n_init)), max(ks), seed)
-        starts = {}
-        index = {}
-        for k in ks:
+        kmax = max(max(sp.ks) for sp in specs)
+        if n < kmax:
+            raise ValueError(f"{n} rows cannot make {kmax} clusters")
+        # One seeding run per (spec, restart), each drawing up to its largest k.
+        runs = {}
+        for si, sp in enumerate(specs):
+            cols = tuple(names.index(f) for f in sp.features)
             for r in range(n_init):
-                m = len(starts)
-                starts[m] = seeds[r][:k].copy()
-                index[m] = (k, r)
-        fitted = _run_lloyd(frame, features, starts, max_iter, tol * mean_var)
-        ordered = {m: np.array(sorted(map(tuple, c))) for m, c in fitted["centers"].items()}
-        final = _lloyd_pass(frame, features, ordered)
-        best: dict[int, KMeansModel] = {}
+                runs[si * n_init + r] = [cols, np.zeros((0, len(cols))), r, max(sp.ks)]
+        for step in range(kmax):
+            todo = {rid: (v[0], v[1], v[2]) for rid, v in runs.items() if len(v[1]) < v[3]}
+            if not todo:
+                break
+            got = _seed_pass(frame, names, id_col, todo, seed, step)
+            for rid in todo:
+                chosen = runs[rid][1]
+                # Fewer distinct points than k: repeat the last centre.
+                pick = got[rid] if rid in got else chosen[-1]
+                runs[rid][1] = np.vstack([chosen, pick[None, :]])
+        starts, index, tols = {}, {}, {}
+        for si, sp in enumerate(specs):
+            tol_abs = tol * float(np.mean([variances[f] for f in sp.features]))
+            for k in sp.ks:
+                for r in range(n_init):
+                    m = len(starts)
+                    cols, chosen = runs[si * n_init + r][0], runs[si * n_init + r][1]
+                    starts[m] = _Model(cols, chosen[:k].copy())
+                    index[m] = (sp, k, r)
+                    tols[m] = tol_abs
+        fitted = _run_lloyd(frame, names, starts, max_iter, tols)
+        ordered = {m: _Model(mod.cols, np.array(sorted(map(tuple, mod.centers))))
+                   for m, mod in fitted["models"].items()}
+        final = _lloyd_pass(frame, names, ordered)
+        best: dict[tuple[str, int], KMeansModel] = {}
         for m, (cnt, _, cost, _) in final.items():
-            k, r = index[m]
+            sp, k, r = index[m]
             total = float(cost.sum())
-            if k not in best or total < best[k].inertia:
-                best[k] = KMeansModel(
-                    features, _plain(ordered[m]), tuple(int(v) for v in cnt), total,
-                    fitted["iters"][m], {"run": r},
-                )
+            key = (sp.label, k)
+            if key not in best or total < best[key].inertia:
+                best[key] = KMeansModel(tuple(sp.features), _plain(ordered[m].centers), tuple(int(v) for v in cnt),
+                                        total, fitted["iters"][m], {"run": r})
         return best
     finally:
         frame.unpersist()
 
 
+def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], id_col: str,
+                    **kw) -> dict[int, KMeansModel]:
+    """Best-of-``n_init`` k-means for every k in ``ks``, sharing every scan."""
+    fits = fit_specs(df, id_col, [FitSpec("", tuple(features), tuple(sorted(set(int(k) for k in ks))))], **kw)
+    return {k: m for (_, k), m in fits.items()}
+
+
 def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, id_col: str, **kw) -> KMeansModel:
     """Best-of-``n_init`` k-means++ / Lloyd fit, centres numbered lexicographically."""
     return fit_kmeans_many(df, features, [k], id_col, **kw)[k]
@@ -352,14 +372,14 @@ def lloyd_from(df: DataFrame, features: Sequence[str], centers: Sequence[Sequenc
                max_iter: int = 300) -> KMeansModel:
     """Lloyd steps from given centres until no row changes cluster (or
     ``max_iter``); an empty cluster keeps its centre; numbering is kept."""
-    features = tuple(features)
-    frame, _, _ = _prepare(df, features, id_col)
+    names = list(features)
+    frame, _, _ = _prepare(df, names, id_col)
     try:
-        start = {0: np.array(centers, dtype=np.float64)}
-        fitted = _run_lloyd(frame, features, start, max_iter, tol=-1.0)
-        final_c = fitted["centers"][0]
-        cnt, _, cost, _ = _lloyd_pass(frame, features, {0: final_c})[0]
-        return KMeansModel(features, _plain(final_c), tuple(int(v) for v in cnt), float(cost.sum()),
+        start = {0: _Model(tuple(range(len(names))), np.array(centers, dtype=np.float64))}
+        fitted = _run_lloyd(frame, names, start, max_iter, {0: -1.0})
+        final = fitted["models"][0]
+        cnt, _, cost, _ = _lloyd_pass(frame, names, {0: final})[0]
+        return KMeansModel(tuple(names), _plain(final.centers), tuple(int(v) for v in cnt), float(cost.sum()),
                            fitted["iters"][0])
     finally:
         frame.unpersist()

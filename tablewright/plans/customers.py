@@ -151,13 +151,22 @@ def cluster_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def cluster_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of raw-feature cluster against z-score cluster per shopper."""
-    df = shoppers(spark, tables_dir)
-    raw = fit_segments(df)
+def raw_and_scaled_fits(df: DataFrame, k: int = 4):
+    """k-means on raw and on z-scored age and spending score, fitted in the same
+    passes. Returns (rows with the scaled columns, raw model, scaled model)."""
     scaled, _ = scaled_shoppers(df)
     feats = [f"{c}_scaled" for c in SEGMENT_FEATURES]
-    zmodel = kmeans.fit_kmeans(scaled, feats, 4, "customer_id", seed=SEED)
+    fits = kmeans.fit_specs(
+        scaled, "customer_id",
+        [kmeans.FitSpec("raw", SEGMENT_FEATURES, (k,)), kmeans.FitSpec("scaled", tuple(feats), (k,))],
+        seed=SEED,
+    )
+    return scaled, fits[("raw", k)], fits[("scaled", k)]
+
+
+def cluster_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of raw-feature cluster against z-score cluster per shopper."""
+    scaled, raw, zmodel = raw_and_scaled_fits(shoppers(spark, tables_dir))
     both = scaled.select(raw.cluster_expr().alias("cluster"), zmodel.cluster_expr().alias("cluster_scaled"))
     return both.groupBy("cluster", "cluster_scaled").agg(F.count(F.lit(1)).alias("n"))
 
@@ -165,11 +174,7 @@ def cluster_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four segments on raw and on scaled age and spending score, with each
     segment's size and mean age, income and spending score in original units."""
-    df = shoppers(spark, tables_dir)
-    raw = fit_segments(df)
-    scaled, _ = scaled_shoppers(df)
-    feats = [f"{c}_scaled" for c in SEGMENT_FEATURES]
-    zmodel = kmeans.fit_kmeans(scaled, feats, 4, "customer_id", seed=SEED)
+    scaled, raw, zmodel = raw_and_scaled_fits(shoppers(spark, tables_dir))
     labelled = scaled.select(
         "age", "annual_income", "spending_score",
         raw.cluster_expr().alias("raw"), zmodel.cluster_expr().alias("scaled"),
@@ -187,3 +192,8 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return means.withColumn("cluster", (F.row_number().over(w) - 1).cast("int")).select(
         "scaling", "cluster", "n", "age", "annual_income", "spending_score"
     )
+
+
+def segment_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The elbow sweep that goes with the segmentation: k = 2 to 11 on raw features."""
+    return kmeans_elbow(spark, tables_dir)

@@ -75,15 +75,22 @@ def cluster_vs_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Species against cluster for two k = 3 models: scaled widths, and scaled
-    areas with sepal width."""
+    """Species against cluster for two k = 3 models fitted in the same passes:
+    scaled widths, and scaled areas with sepal width."""
     df = with_areas(blooms(spark, tables_dir))
-    parts = []
-    for name, feats in (("widths", ("sepal_width", "petal_width")),
-                        ("areas", ("sepal_area", "petal_area", "sepal_width"))):
-        scaled, model = scaled_fit(df, feats)
-        parts.append(
-            scaled.select(F.lit(name).alias("model"), "species", model.cluster_expr().alias("cluster"))
-        )
-    both = parts[0].unionByName(parts[1])
-    return both.groupBy("model", "species", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    families = {"widths": ("sepal_width", "petal_width"), "areas": ("sepal_area", "petal_area", "sepal_width")}
+    needed = sorted({c for feats in families.values() for c in feats})
+    scaled = fit_standard(df, needed).transform(df, suffix="_z")
+    fits = kmeans.fit_specs(
+        scaled, "obs_id",
+        [kmeans.FitSpec(name, tuple(f"{c}_z" for c in feats), (3,)) for name, feats in families.items()],
+        seed=SEED,
+    )
+    labelled = scaled.select(
+        "species", *[fits[(name, 3)].cluster_expr().alias(name) for name in families]
+    )
+    long = labelled.selectExpr(
+        "species",
+        "inline(array(" + ", ".join(f"struct('{name}' AS model, {name} AS cluster)" for name in families) + "))",
+    )
+    return long.groupBy("model", "species", "cluster").agg(F.count(F.lit(1)).alias("n"))
