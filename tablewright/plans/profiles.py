@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.operators import cleaning, profiling
 from tablewright.operators.quantiles import approx_quantiles
-from tablewright.plans.properties import OUTLIER_COLUMNS, add_features, parcels_table
+from tablewright.plans.properties import MEDIAN_FILL, MODE_FILL, OUTLIER_COLUMNS, add_features, parcels_table
 from tablewright.sources.tables import read_table
 
 
@@ -182,20 +182,17 @@ def handle_missing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tablewright.plans.properties import MODE_FILL
-
+    """Six count and region columns filled with their most frequent value."""
     return cleaning.impute(parcels_table(spark, tables_dir), "most_frequent", MODE_FILL)
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tablewright.plans.properties import MEDIAN_FILL
-
+    """Six area and value columns filled with their exact median."""
     return cleaning.impute(parcels_table(spark, tables_dir), "median", MEDIAN_FILL)
 
 
 def impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from tablewright.plans.properties import MEDIAN_FILL
-
+    """Six area and value columns filled with their mean."""
     return cleaning.impute(parcels_table(spark, tables_dir), "mean", MEDIAN_FILL)
 
 

@@ -170,6 +170,8 @@ def wrangle(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def wrangle_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notebook's flow: matched sales, per-parcel maxima, four land uses,
+    outliers and sparse columns removed, mode and median fills."""
     return wrangle(load_property_tables(spark, tables_dir))
 
 
