@@ -100,6 +100,21 @@ def group_max(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+NUMERIC_TYPES = ("long", "integer", "short", "byte", "double", "float", "decimal")
+
+
+def numeric_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and every numeric column, NaN read as null; text
+    and date columns are left out, as in ``group_max``."""
+    from tablewright.functions.missing import value_or_null
+
+    return df.select(
+        *[column(k) for k in keep],
+        *[value_or_null(column(f.name), f.dataType).alias(f.name) for f in df.schema.fields
+          if f.name not in keep and f.dataType.typeName() in NUMERIC_TYPES],
+    )
+
+
 def head_rows(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     """The first ``n`` rows in ascending order of ``order_by`` (a distributed top-k)."""
     return df.orderBy(*[column(c).asc_nulls_last() for c in order_by]).limit(n)

@@ -155,10 +155,14 @@ def wrangle(tables: dict[str, DataFrame]) -> DataFrame:
     columns and exact-median fill of six more, each fitted on the table.
     """
     parcels = relational.filter_not_sentinel(tables["parcels"], ["latitude", "longitude"], 0)
-    sales = tables["parcel_sales"].drop("id")
-    joined = parcels.join(sales, "parcelid", "inner")
-    joined = with_descriptions(joined, tables)
-    per_parcel = relational.group_max(joined, "parcelid")
+    # Parcel columns are the same on every matched sale row, so the maxima per
+    # parcel are the parcel's own values (NaN read as missing) beside the
+    # maxima of its sales. Reducing the sales first keeps the hot parcel out of
+    # the join; the lookup descriptions are text and drop out of the maxima.
+    sale_max = relational.group_max(tables["parcel_sales"].select("parcelid", "logerror"), "parcelid")
+    per_parcel = relational.numeric_values(parcels, keep=["parcelid"]).join(
+        sale_max, "parcelid", "inner"
+    )
     kept = materialize(relational.filter_in(per_parcel, "propertylandusetypeid", SINGLE_UNIT_LAND_USES))
     kept = cleaning.remove_outliers(kept, OUTLIER_COLUMNS, 1.5)
     kept = cleaning.drop_sparse_columns(kept, 0.5)

@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from tablewright.operators import relational
 from tablewright.plans.properties import SALE_COLUMNS, latest_sale_per_parcel
@@ -88,15 +89,15 @@ class LatestSalesTable:
         self.spark = spark
         self.path = path
 
-    def _has_parts(self) -> bool:
-        return os.path.isdir(self.path) and any(n.startswith("batch=") for n in os.listdir(self.path))
-
     def current(self) -> DataFrame:
-        if not self._has_parts():
+        try:
+            parts = self.spark.read.schema(
+                "parcelid bigint, id bigint, logerror double, transactiondate date, batch string"
+            ).parquet(self.path)
+            parts.limit(0).collect()
+        except AnalysisException:
+            # Nothing merged yet: the folder does not exist.
             return self.spark.createDataFrame([], "parcelid bigint, id bigint, logerror double, transactiondate date")
-        parts = self.spark.read.schema(
-            "parcelid bigint, id bigint, logerror double, transactiondate date, batch string"
-        ).parquet(self.path)
         return latest_sale_per_parcel(parts.drop("batch")).select("parcelid", *SALE_COLUMNS)
 
     def merge(self, batch: DataFrame, key: str) -> None:
