@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import column
+from tablewright.operators.relational import spread
 
 # The per-partition functions below run in Python workers. Shipping them by
 # value means executors need NumPy and pandas but not this package.
@@ -238,11 +239,7 @@ def _prepare(df: DataFrame, names: Sequence[str], id_col: str) -> tuple[DataFram
     """Persist the id and the features as doubles; count rows, reject missing
     features, and return each feature's population variance."""
     frame = df.select(column(id_col).alias(id_col), *[column(f).cast("double").alias(f) for f in names])
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < parallelism:
-        # A small input read as few splits would put every pass in a few tasks.
-        frame = frame.repartition(parallelism)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame = spread(frame).persist(StorageLevel.MEMORY_AND_DISK)
     missing = None
     for f in names:
         m = F.col(f).isNull() | F.isnan(F.col(f))

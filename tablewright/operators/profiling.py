@@ -118,21 +118,23 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
 
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(by..., column_name, count, mean, std, min, max)`` over non-missing values;
-    ``std`` is the sample deviation, null below two values."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = []
-    for i, c in enumerate(columns):
-        v = sql_double(c, types[c])
-        aggs += [f"count({v}) AS c{i}", f"avg({v}) AS a{i}", f"stddev_samp({v}) AS s{i}",
-                 f"min({v}) AS l{i}", f"max({v}) AS h{i}"]
-    grouped = df.groupBy(*[column(b).alias(b) for b in by]) if by else df
-    agg = grouped.agg(*[F.expr(a) for a in aggs])
-    structs = [
-        f"struct({sql_literal(c)} AS column_name, CAST(c{i} AS BIGINT) AS count, a{i} AS mean, s{i} AS std, "
-        f"l{i} AS min, h{i} AS max)"
-        for i, c in enumerate(columns)
-    ]
-    return _inline(agg, structs, keep=[quote(b) for b in by])
+    ``std`` is the sample deviation, null below two values.
+
+    Computed on the unpivoted ``(column_name, value)`` form: five aggregates
+    grouped by column keep the plan inside generated code however wide the
+    table is.
+    """
+    keys = [*by, "column_name"]
+    stats = long_values(df, columns, by).groupBy(*keys).agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+    )
+    if by:
+        return stats
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return F.broadcast(names).join(stats, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "max"
+    )
 
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -162,12 +164,17 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[s
         )
     if by:
         raise ValueError("approximate describe is per table")
-    m = moments(df, columns, by)
-    aq = approx_quantiles(df, columns, QUARTILES)
-    q = aq.groupBy("column_name").agg(
-        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in zip(QUARTILES, ["p25", "p50", "p75"])]
+    # One pass: exact moments and one bounded-error sketch per column.
+    stats = long_values(df, columns).groupBy("column_name").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.percentile_approx("value", list(QUARTILES), 10_000).alias("q"),
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return F.broadcast(names).join(stats, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min",
+        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
     )
-    return m.join(q, keys, "left").select(*by, *DESCRIBE_COLUMNS)
 
 
 def summarize(df: DataFrame) -> DataFrame:
@@ -430,13 +437,13 @@ def distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """``column_name, distinct_estimate`` from HyperLogLog++ sketches (relative
     standard deviation ``rsd``), null and NaN not counted, text compared exactly.
 
-    Values are unpivoted to text (a double's text form is unique to it) and one
-    sketch per column is merged across partitions.
+    Values are unpivoted as their 64-bit hashes, so columns of every type share
+    one sketch aggregate grouped by column.
     """
     fields = df.schema.fields
     cells = ", ".join(
         f"struct({sql_literal(f.name)} AS column_name, "
-        f"CASE WHEN NOT {sql_missing(f.name, f.dataType)} THEN CAST({quote(f.name)} AS STRING) END AS v)"
+        f"CASE WHEN NOT {sql_missing(f.name, f.dataType)} THEN xxhash64({quote(f.name)}) END AS v)"
         for f in fields
     )
     est = (

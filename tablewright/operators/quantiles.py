@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import quote, sql_double, sql_literal
+from tablewright.operators.relational import spread
 
 DEFAULT_ACCURACY = 10_000
 
@@ -37,6 +38,7 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     cells = ", ".join(
         f"struct({sql_literal(c)} AS column_name, {sql_double(c, types[c])} AS value)" for c in columns
     )
+    df = spread(df.select(*[quote(c) for c in dict.fromkeys([*by, *columns])]))
     return df.selectExpr(*[quote(b) for b in by], f"inline(array({cells}))").where("value IS NOT NULL")
 
 
