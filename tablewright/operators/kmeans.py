@@ -119,6 +119,11 @@ def _partial_sums(batches: Iterator[pd.DataFrame], names, models, prev) -> Itera
     yield pd.DataFrame(out, columns=["model", "cluster", "n", *[f"s{j}" for j in range(dmax)], "cost", "changed"])
 
 
+# Largest number of per-partition partial rows summed on the driver directly;
+# beyond it the partials are combined by a grouped sum on the executors.
+DIRECT_PARTIALS = 100_000
+
+
 def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None) -> dict:
     """One scan: per model, (counts, sums, cost per cluster, changed rows)."""
     prev = prev or {}
@@ -129,18 +134,23 @@ def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None)
 
     schema = ", ".join(["model int", "cluster int", "n long", *[f"s{j} double" for j in range(dmax)],
                         "cost double", "changed long"])
-    agg = frame.mapInPandas(fn, schema).groupBy("model", "cluster").agg(
-        F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dmax)],
-        F.sum("cost").alias("cost"), F.sum("changed").alias("changed"),
-    )
+    parts = frame.mapInPandas(fn, schema)
+    if frame.rdd.getNumPartitions() * sum(len(mod.centers) for mod in models.values()) <= DIRECT_PARTIALS:
+        # Few partial rows: sum them on the driver and skip a shuffle stage.
+        rows = parts.collect()
+    else:
+        rows = parts.groupBy("model", "cluster").agg(
+            F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dmax)],
+            F.sum("cost").alias("cost"), F.sum("changed").alias("changed"),
+        ).collect()
     out = {m: [np.zeros(len(mod.centers)), np.zeros(mod.centers.shape), np.zeros(len(mod.centers)), 0]
            for m, mod in models.items()}
-    for r in agg.collect():
+    for r in rows:
         o = out[r["model"]]
         j, d = r["cluster"], len(models[r["model"]].cols)
-        o[0][j] = r["n"]
-        o[1][j] = [r[f"s{i}"] for i in range(d)]
-        o[2][j] = r["cost"]
+        o[0][j] += r["n"]
+        o[1][j] += [r[f"s{i}"] for i in range(d)]
+        o[2][j] += r["cost"]
         o[3] += int(r["changed"])
     return out
 
