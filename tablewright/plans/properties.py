@@ -145,6 +145,20 @@ def property_splits(spark: SparkSession, tables_dir: str, seed: int = 123) -> Da
     return split_three_way(prepared, key=["parcelid"], seed=seed)
 
 
+SPLIT_PROFILE_FEATURES = ("age", "taxrate", "acres", "bath_bed_ratio", "calculatedfinishedsquarefeet",
+                          "taxvaluedollarcnt")
+
+
+def split_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per split of the prepared homes: row count and mean of each derived
+    feature, to check that train, validate and test look alike."""
+    splits = property_splits(spark, tables_dir)
+    feats = [c for c in SPLIT_PROFILE_FEATURES if c in splits.columns]
+    return splits.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"mean_{c}") for c in feats]
+    )
+
+
 def wrangle(tables: dict[str, DataFrame]) -> DataFrame:
     """The notebook's property flow.
 

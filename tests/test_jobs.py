@@ -54,3 +54,10 @@ def test_elbow_inertia_falls_with_k(spark, data_root):
     values = [r["inertia"] for r in rows]
     assert [r["k"] for r in rows] == list(range(2, 12))
     assert all(b <= a * 1.01 for a, b in zip(values, values[1:]))
+
+
+def test_split_profile_counts_cover_the_splits(spark, data_root):
+    tables_dir = os.path.join(data_root, "odd")
+    prof = {r["split"]: r["n"] for r in properties.split_profile(spark, tables_dir).collect()}
+    splits = properties.property_splits(spark, tables_dir)
+    assert prof == {r["split"]: r["count"] for r in splits.groupBy("split").count().collect()}
