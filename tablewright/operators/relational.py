@@ -40,6 +40,31 @@ def dedupe_columns(df: DataFrame) -> DataFrame:
     return renamed.select(*[F.col(tmp[i]).alias(names[i]) for i in keep])
 
 
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns by exact name, dots and spaces included; absent names are ignored."""
+    return df.select(
+        *[column(c).alias(mapping.get(c, c)) for c in df.columns]
+    )
+
+
+def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast the named columns (for example bin labels to double, ids to text)."""
+    return df.withColumns({c: column(c).cast(t) for c, t in types.items() if c in df.columns})
+
+
+def select_by_kind(df: DataFrame, numeric: bool = True) -> DataFrame:
+    """Only the numeric columns, or only the others."""
+    from tablewright.functions.missing import is_numeric
+
+    return df.select(*[column(f.name) for f in df.schema.fields if is_numeric(f.dataType) == numeric])
+
+
+def attach_columns(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Attach ``right``'s other columns to ``left`` by an explicit row key
+    (inner keeps rows present on both sides, outer keeps all)."""
+    return left.join(right, list(key), how)
+
+
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop the named columns; names not present are ignored."""
     present = [n for n in names if n in df.columns]

@@ -211,3 +211,16 @@ def test_sample_is_exact_and_partition_independent(spark):
     a = relational.sample_rows(df, 40, 7, ["k"]).collect()
     b = relational.sample_rows(df.repartition(7), 40, 7, ["k"]).collect()
     assert len(a) == 40 and sorted(a) == sorted(b) and len(set(a)) == 40
+
+
+def test_rename_cast_select_attach(spark):
+    df = spark.createDataFrame([(1, 2.5, "a")], "id long, x double, t string").toDF("id", "Sepal.Length", "t")
+    renamed = relational.rename_columns(df, {"Sepal.Length": "sepal_length", "missing": "y"})
+    assert renamed.columns == ["id", "sepal_length", "t"]
+    cast = relational.cast_columns(renamed, {"id": "string", "sepal_length": "int"})
+    assert [f.dataType.simpleString() for f in cast.schema.fields] == ["string", "int", "string"]
+    assert relational.select_by_kind(renamed).columns == ["id", "sepal_length"]
+    assert relational.select_by_kind(renamed, numeric=False).columns == ["t"]
+    other = spark.createDataFrame([(1, 7), (2, 8)], "id long, z long")
+    assert relational.attach_columns(renamed, other, ["id"]).count() == 1
+    assert relational.attach_columns(renamed, other, ["id"], "outer").count() == 2
