@@ -61,3 +61,40 @@ def test_split_profile_counts_cover_the_splits(spark, data_root):
     prof = {r["split"]: r["n"] for r in properties.split_profile(spark, tables_dir).collect()}
     splits = properties.property_splits(spark, tables_dir)
     assert prof == {r["split"]: r["count"] for r in splits.groupBy("split").count().collect()}
+
+
+def test_standalone_job_rerun_replaces_output(spark, data_root, tmp_path):
+    from tablewright.plans import jobs
+
+    out = str(tmp_path / "homes")
+    tables_dir = os.path.join(data_root, "sf0.001")
+    jobs.run(spark, "acquire_properties", tables_dir, out)
+    jobs.run(spark, "acquire_properties", tables_dir, out)
+    written = spark.read.parquet(out)
+    assert written.count() == written.select("parcelid").distinct().count()
+    assert written.count() == properties.acquire_properties(spark, tables_dir).count()
+
+
+def test_source_missing_a_column_fails(spark, tmp_path):
+    import pytest
+
+    from tablewright.sources.tables import SchemaMismatch, read_table
+
+    # A sales table without its date column, written for the test.
+    spark.createDataFrame([(1, 2, 0.1)], "id long, parcelid long, logerror double").write.parquet(
+        str(tmp_path / "parcel_sales.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "parcel_sales")
+
+
+def test_source_with_wrong_type_fails(spark, tmp_path):
+    import pytest
+
+    from tablewright.sources.tables import SchemaMismatch, read_table
+
+    # A shopper table whose age is text, written for the test.
+    spark.createDataFrame([(1, "F", "x", 3, 4)],
+                          "customer_id long, gender string, age string, annual_income long, spending_score long"
+                          ).write.parquet(str(tmp_path / "mall_customers.parquet"))
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, str(tmp_path), "mall_customers")
