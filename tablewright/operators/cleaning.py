@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tablewright.functions.missing import column, field, is_floating, is_missing, present_double, quote
+from tablewright.functions.missing import column, field, is_floating, is_missing, present_double
 from tablewright.operators.quantiles import wide_quantiles
 
 
@@ -227,5 +227,5 @@ def impute(df: DataFrame, strategy: str, columns: Sequence[str], fill_value=None
 
 __all__ = [
     "iqr_bounds", "remove_outliers", "detect_outliers", "drop_sparse_columns", "drop_sparse_rows",
-    "handle_missing", "fit_imputer", "impute", "ImputerModel", "quote",
+    "handle_missing", "fit_imputer", "impute", "ImputerModel",
 ]

@@ -26,7 +26,7 @@ from tablewright.functions.missing import (
     sql_literal,
     sql_missing,
 )
-from tablewright.operators.quantiles import approx_quantiles, exact_quantiles, long_values, wide_quantiles
+from tablewright.operators.quantiles import exact_quantiles, long_values, wide_quantiles
 
 
 def text_columns(df: DataFrame) -> list[str]:

@@ -54,11 +54,6 @@ def with_descriptions(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame
     return out
 
 
-def sales_once(sales: DataFrame) -> DataFrame:
-    """One row per sale: repeated deliveries are exact copies of one id."""
-    return sales.dropDuplicates(["id"])
-
-
 def latest_sale_per_parcel(sales: DataFrame) -> DataFrame:
     """``parcelid, id, logerror, transactiondate`` of each parcel's latest sale:
     a null date counts as latest, equal dates go to the larger id."""
