@@ -105,6 +105,15 @@ class LatestSalesTable:
         reduced = latest_sale_per_parcel(batch.select("parcelid", *SALE_COLUMNS))
         reduced.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={key}"))
 
+    def compact_into(self, path: str) -> "LatestSalesTable":
+        """Write the current table as a single part of a new table at ``path``.
+
+        Reads then touch one row per parcel instead of every merged part; the
+        old folder is left as it is, for its owner to retire.
+        """
+        self.current().write.mode("overwrite").parquet(os.path.join(path, "batch=compacted"))
+        return LatestSalesTable(self.spark, path)
+
 
 def upsert_latest_sales(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
     """Merge ``batches`` in order into the latest-sale table at ``table_path``

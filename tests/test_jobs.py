@@ -98,3 +98,18 @@ def test_source_with_wrong_type_fails(spark, tmp_path):
                           ).write.parquet(str(tmp_path / "mall_customers.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, str(tmp_path), "mall_customers")
+
+
+def test_latest_sales_table_compacts_to_the_same_rows(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tablewright.plans import sales
+
+    feed = sales.sales_table(spark, os.path.join(data_root, "odd"))
+    batches = [feed.filter(F.pmod(F.col("id"), F.lit(3)) == i) for i in range(3)]
+    table = sales.LatestSalesTable(spark, str(tmp_path / "a"))
+    for i, b in enumerate(batches):
+        table.merge(b, str(i))
+    compact = table.compact_into(str(tmp_path / "b"))
+    assert same_rows(table.current().collect(), compact.current().collect()) is None
+    assert same_rows(compact.current().collect(), sales.latest_per_key(spark, os.path.join(data_root, "odd")).collect()) is None
