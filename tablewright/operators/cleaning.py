@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
-from tablewright.functions.missing import column, field, is_floating, is_missing, present_double
+from tablewright.functions.missing import column, field, is_floating, is_missing, present_double, sql_missing
 from tablewright.operators.quantiles import wide_quantiles
 
 
@@ -109,8 +109,8 @@ def drop_sparse_columns(df: DataFrame, proportion: float = 0.5) -> DataFrame:
     rounded half to even. One aggregate fits the column counts."""
     fields = df.schema.fields
     row = df.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(~is_missing(column(f.name), f.dataType)).alias(f"_{i}") for i, f in enumerate(fields)],
+        F.expr("count(1)").alias("_n"),
+        *[F.expr(f"count_if(NOT {sql_missing(f.name, f.dataType)})").alias(f"_{i}") for i, f in enumerate(fields)],
     ).first()
     t = sparse_column_threshold(row["_n"], proportion)
     keep = [f.name for i, f in enumerate(fields) if row[f"_{i}"] >= t]
