@@ -103,6 +103,18 @@ def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kmeans.elbow(shoppers(spark, tables_dir), SEGMENT_FEATURES, "customer_id", range(2, 12), seed=SEED)
 
 
+def segment_sizes_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every k of the raw elbow sweep (2 to 11): each cluster's size and
+    centre, so a k can be chosen by balance as well as by inertia."""
+    models = kmeans.fit_kmeans_many(shoppers(spark, tables_dir), SEGMENT_FEATURES, range(2, 12), "customer_id",
+                                    seed=SEED)
+    rows = [(k, i, int(m.sizes[i]), float(c[0]), float(c[1]), float(m.inertia))
+            for k, m in sorted(models.items()) for i, c in enumerate(m.centers)]
+    return spark.createDataFrame(
+        rows, "k int, cluster int, n bigint, age double, spending_score double, inertia double"
+    )
+
+
 def scaled_shoppers(df: DataFrame):
     """z-scores of age and spending score as ``<c>_scaled``, and the fitted scaler."""
     scaler = fit_standard(df, SEGMENT_FEATURES)

@@ -113,3 +113,14 @@ def test_latest_sales_table_compacts_to_the_same_rows(spark, data_root, tmp_path
     compact = table.compact_into(str(tmp_path / "b"))
     assert same_rows(table.current().collect(), compact.current().collect()) is None
     assert same_rows(compact.current().collect(), sales.latest_per_key(spark, os.path.join(data_root, "odd")).collect()) is None
+
+
+def test_segment_sizes_cover_every_shopper_for_each_k(spark, data_root):
+    tables_dir = os.path.join(data_root, "sf0.001")
+    rows = customers.segment_sizes_by_k(spark, tables_dir).collect()
+    n = customers.shoppers(spark, tables_dir).count()
+    by_k = {}
+    for r in rows:
+        by_k.setdefault(r["k"], []).append(r["n"])
+    assert sorted(by_k) == list(range(2, 12))
+    assert all(sum(v) == n and len(v) == k for k, v in by_k.items())
