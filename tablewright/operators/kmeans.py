@@ -124,6 +124,17 @@ def _partial_sums(batches: Iterator[pd.DataFrame], names, models, prev) -> Itera
 DIRECT_PARTIALS = 100_000
 
 
+_PARTITIONS: dict[int, int] = {}
+
+
+def _num_partitions(frame: DataFrame) -> int:
+    """Partition count of a persisted features frame, looked up once per fit."""
+    key = id(frame)
+    if key not in _PARTITIONS:
+        _PARTITIONS[key] = frame.rdd.getNumPartitions()
+    return _PARTITIONS[key]
+
+
 def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None) -> dict:
     """One scan: per model, (counts, sums, cost per cluster, changed rows)."""
     prev = prev or {}
@@ -135,7 +146,7 @@ def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None)
     schema = ", ".join(["model int", "cluster int", "n long", *[f"s{j} double" for j in range(dmax)],
                         "cost double", "changed long"])
     parts = frame.mapInPandas(fn, schema)
-    if frame.rdd.getNumPartitions() * sum(len(mod.centers) for mod in models.values()) <= DIRECT_PARTIALS:
+    if _num_partitions(frame) * sum(len(mod.centers) for mod in models.values()) <= DIRECT_PARTIALS:
         # Few partial rows: sum them on the driver and skip a shuffle stage.
         rows = parts.collect()
     else:
@@ -360,6 +371,7 @@ def fit_specs(
                                         total, fitted["iters"][m], {"run": r})
         return best
     finally:
+        _PARTITIONS.pop(id(frame), None)
         frame.unpersist()
 
 
@@ -389,6 +401,7 @@ def lloyd_from(df: DataFrame, features: Sequence[str], centers: Sequence[Sequenc
         return KMeansModel(tuple(names), _plain(final.centers), tuple(int(v) for v in cnt), float(cost.sum()),
                            fitted["iters"][0])
     finally:
+        _PARTITIONS.pop(id(frame), None)
         frame.unpersist()
 
 
