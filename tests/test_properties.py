@@ -46,3 +46,15 @@ def test_bins_count_every_value_once(spark, vals, parts):
     right = profiling.binned_counts(df, "x").collect()
     assert sum(r["n"] for r in left) == n and sum(r["n"] for r in right) == n
     assert len(left) == (10 if n else 0) and len(right) == (10 if n else 0)
+
+
+def test_grouped_quantiles_with_a_hot_group(spark):
+    # Made-up values: group 0 holds nine rows in ten, with repeated values.
+    rows = [(i, 0 if i % 10 else 1 + i % 3, float((i * 7919) % 501)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, g long, x double").repartition(4)
+    got = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], by=["g"], accuracy=200).collect()
+    for r in got:
+        vals = np.array([x for _, g, x in rows if g == r["g"]])
+        assert r["n"] == len(vals)
+        assert math.isclose(r["value"], float(np.quantile(vals, r["p"], method="linear")), rel_tol=1e-12)
+    assert len(got) == 4 * 3
