@@ -6,6 +6,8 @@ one folder of Parquet tables (see ``tablewright.schemas``).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +38,12 @@ DESCRIPTION_COLUMNS = [desc for _, _, desc in LOOKUPS]
 
 
 def load_property_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The parcels, the sales and the seven lookups, each checked against its
+    declared schema. The nine schema reads run concurrently on the driver."""
     names = ["parcels", "parcel_sales", *[t for t, _, _ in LOOKUPS]]
-    return {n: read_table(spark, tables_dir, n) for n in names}
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        frames = list(pool.map(lambda n: read_table(spark, tables_dir, n), names))
+    return dict(zip(names, frames))
 
 
 def with_descriptions(df: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
