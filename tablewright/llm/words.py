@@ -36,15 +36,17 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def chunks(batch: pa.RecordBatch, fold_case: bool = False) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut a batch into ``(rows, bytes, offsets)``; a null text is empty.
 
     A newline is appended to every text, so the last word of one document never
-    touches the first word of the next.
+    touches the first word of the next. With ``fold_case`` the bytes are those of
+    the text in lower case, accented letters included.
     """
     if not batch.num_rows:
         return
-    text = pc.fill_null(batch.column(column).cast(pa.large_string()), "")
+    text = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
+    text = pc.utf8_lower(text) if fold_case else text
     sizes = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False))
     row = 0
     while row < len(text):
