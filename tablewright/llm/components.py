@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.session import materialize
@@ -33,18 +33,19 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def keep_documents(docs: DataFrame, winners: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``winners``, with all their columns.
+def keep_documents(docs: DataFrame, decisions: DataFrame, text_key: Column) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns.
 
-    ``winners`` has ``doc_id`` (null counts as an id) and ``copies``, the rows that
-    repeat this id with this text; of such rows one stays.
+    ``decisions`` has ``doc_id`` (null counts as an id), ``text_key`` and ``kept``, a
+    row for every row of ``docs``; the column ``text_key`` gives the same key for
+    ``docs``. Of kept rows that repeat both id and text one stays.
     """
-    def of(ids: DataFrame) -> DataFrame:
-        ids = ids.select(F.col("doc_id").alias("__winner")).distinct()
-        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__winner"]), "left_semi")
-
-    repeated = winners.where("copies > 1")
+    groups = decisions.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
+    changed = materialize(groups.where("not kept or copies > 1").withColumnsRenamed({"doc_id": "__id", "text_key": "__key"}))
+    same = docs["doc_id"].eqNullSafe(F.col("__id")) & (text_key == F.col("__key"))
+    single = docs.join(changed, same, "left_anti")
+    repeated = changed.where("kept")
     if repeated.isEmpty():
-        return of(winners)
-    single = winners.join(repeated.select(F.col("doc_id").alias("__repeated")), F.col("doc_id").eqNullSafe(F.col("__repeated")), "left_anti")
-    return of(single).unionByName(of(repeated).dropDuplicates(["doc_id", "text"]))
+        return single
+    copies = docs.join(repeated, same, "left_semi").withColumn("__key", text_key)
+    return single.unionByName(copies.dropDuplicates(["doc_id", "__key"]).drop("__key"))

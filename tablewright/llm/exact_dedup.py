@@ -13,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.components import keep_documents
 from tablewright.llm.documents import read_documents
 from tablewright.session import materialize
 
 #: Rows whose fingerprints travel together; also the mean number an owner compares.
 BLOCK_ROWS = 1 << 19
+#: Parts into which the copies of one text are dealt for joins.
+PARTS = 16
 
 
 def golomb_encode(values: np.ndarray) -> tuple[int, bytes, bytes]:
@@ -89,18 +92,23 @@ def duplicate_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     text = F.coalesce("text", F.lit(""))
     rows = materialize(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64(text).alias("print"), F.sha2(text, 256).alias("text_sha256")))
     blocks = rows.count() // block_rows + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)))
+    part = F.pmod(F.xxhash64("row"), F.lit(blocks * PARTS))
+    rows = rows.withColumn("part", part).withColumn("block", F.col("part") % blocks)
     found = materialize(_suspects(rows.select("block", "print"), blocks))
 
     # Grouping by the text itself compares the bytes; copies collapse before the shuffle.
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("print"))
-    suspects = texts.join(found.select("print").distinct(), "print", "left_semi")
+    # A common fingerprint is listed for every part of the ids, so its copies are picked in many tasks.
+    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("print"), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
+    listed = found.select("print").distinct().select("print", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
+    suspects = texts.join(listed, ["part", "print"], "left_semi")
     equal = suspects.groupBy("print", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     equal = materialize(equal.where("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
 
-    members = rows.join(found, ["block", "print"], "left_semi").join(equal, "text_sha256")
-    stays = members.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("text_sha256").agg(F.max("row").alias("keep_row"))
-    groups = rows.join(equal.join(stays, "text_sha256"), "text_sha256", "left")
+    members = rows.join(found, ["block", "print"], "left_semi")
+    stays = members.groupBy("text_sha256").agg(F.coalesce(F.max_by("row", "doc_id"), F.max("row")).alias("keep_row"))
+    # Each part of the rows gets its own answer, so a large group is joined in many tasks.
+    answers = members.select("part", "text_sha256").distinct().join(equal.join(stays, "text_sha256"), "text_sha256")
+    groups = rows.join(answers, ["part", "text_sha256"], "left")
     return groups.select(
         "doc_id",
         F.when(F.col("keep_row").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
@@ -112,20 +120,8 @@ def duplicate_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all columns: one for each distinct text."""
-    groups = duplicate_groups(docs).groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
-    dropped = materialize(groups.where("not kept or copies > 1"))
-    if dropped.isEmpty():
-        return docs
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    gone = dropped.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
-    single = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("__id")) & (digest == F.col("__digest")), "left_anti")
-    repeated = dropped.where("kept")
-    if repeated.isEmpty():
-        return single
-    again = repeated.select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__digest"))
-    copies = docs.join(again, docs["doc_id"].eqNullSafe(F.col("__id")) & (digest == F.col("__digest")), "left_semi")
-    one = copies.withColumn("__digest", digest).dropDuplicates(["doc_id", "__digest"]).drop("__digest")
-    return single.unionByName(one)
+    groups = duplicate_groups(docs).withColumnRenamed("text_sha256", "text_key")
+    return keep_documents(docs, groups, F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ BITS = 64
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``fingerprint`` of every row's whole text.
+    """``doc_id``, a ``text_key`` and the signed 64-bit ``fingerprint`` of every row's whole text.
 
     ASCII letters are lower-cased, words are split at ASCII white space, and
     shingles are ``shingle_words`` words joined by one space, repeats included.
@@ -40,10 +40,10 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         for batch in batches:
             for rows, data, offsets in chunks(batch):
                 prints = _fingerprint(lower(data), offsets, shingle_words)
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("text_key"), pa.array(prints.view(np.int64))], ["doc_id", "text_key", "fingerprint"])
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, fingerprint long"
-    return docs.select("doc_id", "text").mapInArrow(encode, schema)
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, fingerprint long"
+    return docs.select("doc_id", "text", _text_key().alias("text_key")).mapInArrow(encode, schema)
 
 
 def _fingerprint(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
@@ -123,6 +123,21 @@ def links(prints: DataFrame, max_bits: int, distinct: int) -> DataFrame:
     return probe.join(table, ["segment", "key"]).where(near).select("a", "b")
 
 
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Every row's fingerprint with the ``lead`` of its group: the row with the smallest id."""
+    prints = materialize(fingerprints(docs, shingle_words))
+    row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(row).alias("lead")))
+    stars = components(materialize(links(distinct, max_bits, max(distinct.count(), 1))))
+    rooted = distinct.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    leads = rooted.groupBy("root").agg(F.min("lead").alias("lead"))
+    return prints.join(rooted.select("fingerprint", "root").join(leads, "root"), "fingerprint")
+
+
 def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` of every row of ``docs``.
 
@@ -132,13 +147,7 @@ def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> D
     costs one lookup. Rows without an id have a null ``component_id`` unless a
     linked document has one; an empty table gives an empty result.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    stars = components(materialize(links(distinct, max_bits, max(distinct.count(), 1))))
-    rooted = distinct.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_bits).select("doc_id", "fingerprint", F.col("lead.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
@@ -146,9 +155,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
     All columns are kept. Of rows that repeat both id and text one stays.
     """
-    groups = near_groups(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    winners = groups.groupBy("doc_id", "fingerprint").agg(F.count("*").alias("copies"))
-    return keep_documents(docs, materialize(winners))
+    lead = F.col("doc_id").eqNullSafe(F.col("lead.doc_id")) & (F.col("text_key") == F.col("lead.text_key"))
+    groups = _grouped(docs, shingle_words, max_bits).select("doc_id", "text_key", lead.alias("kept"))
+    return keep_documents(docs, groups, _text_key())
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

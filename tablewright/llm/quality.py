@@ -81,7 +81,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows)
     rows = _featured(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")).join(chosen, "doc_id").toArrow()
     features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float64)
-    return AdditiveModel().fit(features.reshape(len(rows), -1), rows["quality"].to_numpy().astype(float))
+    return AdditiveModel().fit(features.reshape(len(rows), -1 if len(rows) else 0), rows["quality"].to_numpy().astype(float))
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model: AdditiveModel) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

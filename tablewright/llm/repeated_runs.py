@@ -129,7 +129,7 @@ def _judge(prints: np.ndarray, checks: np.ndarray | None, ids: np.ndarray, at: n
     group = np.cumsum(new) - 1
     lead = ids == ids[starts][group]
     if checks is None:
-        return order, ids[starts][group] != ids[np.append(starts[1:], len(order)) - 1][group], lead
+        return order, ids[starts][group] != ids[np.append(starts[1:], len(order))[group] - 1], lead
     if within:
         lead &= at == at[starts][group]
     return order, ~lead, lead
@@ -170,15 +170,16 @@ def _messages(rows: pa.RecordBatch, first: np.ndarray, prints: np.ndarray, check
 def _answers(table: pa.Table, within: bool) -> pa.Table:
     """The repeated places among what one owner was sent, by row key."""
     keys, places, asked = [], [], []
-    for row in table.to_pylist():
-        document = np.frombuffer(row["document"], np.uint32)
-        key, at = np.frombuffer(row["row_keys"], np.int64)[document], np.frombuffer(row["place"], np.uint32)
-        if row["prints"] is None:
-            keys.append(key)
-            places.append(at)
-        else:
-            checks = row["checks"] and np.frombuffer(row["checks"], np.uint64)
-            asked.append((np.frombuffer(row["prints"], np.uint64), checks, np.frombuffer(row["ids"], np.int64)[document], at, key))
+    for batch in table.select(["prints", "checks", "document", "place", "ids", "row_keys"]).to_batches():
+        for prints, checks, document, place, ids, row_keys in zip(*([x.as_buffer() for x in column] for column in batch.columns)):
+            document = np.frombuffer(document, np.uint32)
+            key, at = np.frombuffer(row_keys, np.int64)[document], np.frombuffer(place, np.uint32)
+            if prints is None:
+                keys.append(key)
+                places.append(at)
+            else:
+                checks = checks and np.frombuffer(checks, np.uint64)
+                asked.append((np.frombuffer(prints, np.uint64), checks, np.frombuffer(ids, np.int64)[document], at, key))
     if asked:
         prints, checks, ids, at, key = (None if x[0] is None else np.concatenate(x) for x in zip(*asked))
         order, repeated, _ = _judge(prints, checks, ids, at, within)
