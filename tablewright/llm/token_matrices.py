@@ -72,7 +72,7 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> list[list[tuple[i
     return rows
 
 
-def token_matrices(docs: DataFrame, tokenizer: str, capacity: int = 2048, height: int = 256, end_id: int = 1, pad_id: int = 0, pool_ids: int = 1 << 22) -> DataFrame:
+def token_matrices(docs: DataFrame, tokenizer: str, capacity: int = 2048, height: int = 32, end_id: int = 1, pad_id: int = 0, pool_ids: int = 1 << 21) -> DataFrame:
     """Matrices of up to ``height`` rows of ``capacity`` ids, holding every document whole.
 
     Columns: ``matrix_id``; ``n_rows``; ``ids``, the matrix row by row as
@@ -130,5 +130,5 @@ def token_matrices(docs: DataFrame, tokenizer: str, capacity: int = 2048, height
 
 
 def document_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as matrices of 256 sequences of 2,048 ids."""
+    """All documents as matrices of 32 sequences of 2,048 ids."""
     return token_matrices(read_documents(spark, tables_dir), default_tokenizer())
