@@ -146,8 +146,9 @@ class ImputerModel:
         for f in df.schema.fields:
             c = column(f.name)
             if f.name in self.fills and self.fills[f.name] is not None:
-                fill = F.lit(self.fills[f.name]).cast(f.dataType)
-                c = F.when(is_missing(c, f.dataType), fill).otherwise(c)
+                # A fractional fill makes an integer column double.
+                kind = "double" if isinstance(self.fills[f.name], float) else f.dataType
+                c = F.when(is_missing(c, f.dataType), F.lit(self.fills[f.name]).cast(kind)).otherwise(c.cast(kind))
             out.append(c.alias(f.name))
         return df.select(*out)
 
@@ -215,7 +216,7 @@ def _modes(df: DataFrame, columns: Sequence[str]) -> dict:
     for r in best:
         t = field(df, r["column_name"]).dataType
         got[r["column_name"]] = r["w"]["d"] if isinstance(t, (DoubleType, FloatType)) else (
-            r["w"]["v"] if isinstance(t, StringType) else int(float(r["w"]["v"]))
+            r["w"]["v"] if isinstance(t, StringType) else int(r["w"]["v"])
         )
     return {c: got.get(c) for c in columns}
 

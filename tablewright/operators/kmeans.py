@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import column
-from tablewright.operators.relational import spread
 
 # The per-partition functions below run in Python workers. Shipping them by
 # value means executors need NumPy and pandas but not this package.
@@ -119,22 +118,6 @@ def _partial_sums(batches: Iterator[pd.DataFrame], names, models, prev) -> Itera
     yield pd.DataFrame(out, columns=["model", "cluster", "n", *[f"s{j}" for j in range(dmax)], "cost", "changed"])
 
 
-# Largest number of per-partition partial rows summed on the driver directly;
-# beyond it the partials are combined by a grouped sum on the executors.
-DIRECT_PARTIALS = 100_000
-
-
-_PARTITIONS: dict[int, int] = {}
-
-
-def _num_partitions(frame: DataFrame) -> int:
-    """Partition count of a persisted features frame, looked up once per fit."""
-    key = id(frame)
-    if key not in _PARTITIONS:
-        _PARTITIONS[key] = frame.rdd.getNumPartitions()
-    return _PARTITIONS[key]
-
-
 def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None) -> dict:
     """One scan: per model, (counts, sums, cost per cluster, changed rows)."""
     prev = prev or {}
@@ -146,14 +129,10 @@ def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None)
     schema = ", ".join(["model int", "cluster int", "n long", *[f"s{j} double" for j in range(dmax)],
                         "cost double", "changed long"])
     parts = frame.mapInPandas(fn, schema)
-    if _num_partitions(frame) * sum(len(mod.centers) for mod in models.values()) <= DIRECT_PARTIALS:
-        # Few partial rows: sum them on the driver and skip a shuffle stage.
-        rows = parts.collect()
-    else:
-        rows = parts.groupBy("model", "cluster").agg(
-            F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dmax)],
-            F.sum("cost").alias("cost"), F.sum("changed").alias("changed"),
-        ).collect()
+    rows = parts.groupBy("model", "cluster").agg(
+        F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dmax)],
+        F.sum("cost").alias("cost"), F.sum("changed").alias("changed"),
+    ).collect()
     out = {m: [np.zeros(len(mod.centers)), np.zeros(mod.centers.shape), np.zeros(len(mod.centers)), 0]
            for m, mod in models.items()}
     for r in rows:
@@ -260,7 +239,9 @@ def _prepare(df: DataFrame, names: Sequence[str], id_col: str) -> tuple[DataFram
     """Persist the id and the features as doubles; count rows, reject missing
     features, and return each feature's population variance."""
     frame = df.select(column(id_col).alias(id_col), *[column(f).cast("double").alias(f) for f in names])
-    frame = spread(frame).persist(StorageLevel.MEMORY_AND_DISK)
+    # Every pass reads this frame, so it is dealt evenly, however the input is split.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frame = frame.repartition(partitions, column(id_col)).persist(StorageLevel.MEMORY_AND_DISK)
     missing = None
     for f in names:
         m = F.col(f).isNull() | F.isnan(F.col(f))
@@ -371,7 +352,6 @@ def fit_specs(
                                         total, fitted["iters"][m], {"run": r})
         return best
     finally:
-        _PARTITIONS.pop(id(frame), None)
         frame.unpersist()
 
 
@@ -401,7 +381,6 @@ def lloyd_from(df: DataFrame, features: Sequence[str], centers: Sequence[Sequenc
         return KMeansModel(tuple(names), _plain(final.centers), tuple(int(v) for v in cnt), float(cost.sum()),
                            fitted["iters"][0])
     finally:
-        _PARTITIONS.pop(id(frame), None)
         frame.unpersist()
 
 

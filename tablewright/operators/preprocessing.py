@@ -8,6 +8,7 @@ rows applies unchanged to validate, test or new data.
 from __future__ import annotations
 
 import math
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -100,17 +101,34 @@ def split_three_way(
 
 @dataclass(frozen=True)
 class OneHotModel:
-    """Sorted categories per column; the first is dropped when ``drop_first``."""
+    """Sorted categories per column; the first is dropped when ``drop_first``.
+
+    ``taken`` holds the names of the table's own columns.
+    """
 
     categories: dict
     drop_first: bool = True
     prefix: bool = False
+    taken: tuple = ()
 
     def output_names(self) -> dict[str, list[tuple[str, object]]]:
+        """``(column name, category)`` pairs per encoded column.
+
+        A name that is already taken, ignoring case as Spark does, gets the
+        first free suffix of ``_2``, ``_3`` and so on.
+        """
+        used = {name.lower() for name in self.taken}
+
+        def free(name: str) -> str:
+            options = itertools.chain([name], (f"{name}_{i}" for i in itertools.count(2)))
+            chosen = next(x for x in options if x.lower() not in used)
+            used.add(chosen.lower())
+            return chosen
+
         out = {}
         for c, cats in self.categories.items():
             kept = cats[1:] if self.drop_first else cats
-            out[c] = [(f"{c}_{v}" if self.prefix else str(v), v) for v in kept]
+            out[c] = [(free(f"{c}_{v}" if self.prefix else str(v)), v) for v in kept]
         return out
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -127,32 +145,21 @@ def fit_one_hot(
     columns: Sequence[str],
     drop_first: bool = True,
     prefix: bool = False,
-    max_categories: int = 1000,
     categories: dict | None = None,
 ) -> OneHotModel:
-    """Fit sorted distinct non-null values per column (a capped vocabulary).
+    """Fit sorted distinct non-null values per column.
 
     Output columns are named after the bare value, as pandas does; pass
-    ``prefix=True`` for ``<column>_<value>``. Raises when a column has more
-    than ``max_categories`` values or two output names are identical.
+    ``prefix=True`` for ``<column>_<value>``. Every value becomes a column, so
+    the values have to reach the driver as names.
     """
     cats = dict(categories or {})
     for c in columns:
         if c in cats:
             continue
-        vals = (
-            df.select(column(c).alias("v")).filter(F.col("v").isNotNull()).distinct().limit(max_categories + 1)
-            .collect()
-        )
-        if len(vals) > max_categories:
-            raise ValueError(f"{c} has more than {max_categories} categories")
+        vals = df.select(column(c).alias("v")).filter(F.col("v").isNotNull()).distinct().collect()
         cats[c] = sorted(r["v"] for r in vals)
-    model = OneHotModel(cats, drop_first, prefix)
-    names = [n for pairs in model.output_names().values() for n, _ in pairs]
-    clash = (set(names) & set(df.columns)) | {n for n in names if names.count(n) > 1}
-    if clash:
-        raise ValueError(f"one-hot output names collide: {sorted(clash)}")
-    return model
+    return OneHotModel(cats, drop_first, prefix, tuple(df.columns))
 
 
 @dataclass(frozen=True)

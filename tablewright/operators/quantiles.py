@@ -26,11 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import quote, sql_double, sql_literal
-from tablewright.operators.relational import spread
 
 DEFAULT_ACCURACY = 10_000
-# Number of unpivoted columns from which a few-split input is spread first.
-WIDE_UNPIVOT = 8
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -41,9 +38,6 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
         f"struct({sql_literal(c)} AS column_name, {sql_double(c, types[c])} AS value)" for c in columns
     )
     df = df.select(*[quote(c) for c in dict.fromkeys([*by, *columns])])
-    if len(columns) >= WIDE_UNPIVOT:
-        # Unpivoting many columns multiplies the rows; use every core for it.
-        df = spread(df)
     return df.selectExpr(*[quote(b) for b in by], f"inline(array({cells}))").where("value IS NOT NULL")
 
 

@@ -10,20 +10,6 @@ from pyspark.sql import functions as F
 from tablewright.functions.missing import column, field, is_floating, is_present
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's parallelism when it has fewer partitions.
-
-    Used before steps that multiply rows (unpivoting every column) or repeat
-    scans (k-means passes): an input read as a few large splits would
-    otherwise keep most cores idle. Inputs that already have enough
-    partitions are returned unchanged, so large tables are never reshuffled.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def dedupe_columns(df: DataFrame) -> DataFrame:
     """Keep the first column of each repeated name, by position."""
     names = df.columns

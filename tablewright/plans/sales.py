@@ -10,7 +10,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tablewright.operators import relational
 from tablewright.plans.properties import SALE_COLUMNS, latest_sale_per_parcel
@@ -76,49 +75,52 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 class LatestSalesTable:
     """A stored table of each parcel's latest sale, kept current by merging batches.
 
-    The table is a folder of batch parts, ``batch=<key>``. Merging a batch
-    writes only that batch reduced to one row per parcel; reading the table
-    reduces all parts under the same latest-sale rule (a partially aggregated
-    hash aggregate on parcelid). The rule is associative, commutative and
-    idempotent, so any batch split or order gives the same table, merging a
-    batch twice changes nothing, and rerunning a merge that stopped half way
-    is safe. Write cost grows with the batch, not with the table.
+    Every merge writes a new version, a folder of plain Parquet files with one row
+    per parcel; Spark marks it with ``_SUCCESS`` when it is whole. The version
+    being read is never overwritten, and one left unfinished by a stop is passed
+    over, so the batch can simply be merged again. The latest-sale rule is
+    associative and idempotent: any batch split or order gives the same table, and
+    merging a batch twice changes nothing. One writer at a time; earlier versions
+    stay until the table's owner retires them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
+    def _versions(self) -> dict[int, bool]:
+        """Version numbers in the folder, and whether each is whole."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path)
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
+            return {}
+        found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version-")]
+        done = jvm.org.apache.hadoop.fs.Path
+        return {int(p.getName()[8:]): files.exists(done(p, "_SUCCESS")) for p in found}
+
+    def current_path(self) -> str | None:
+        """The folder of the newest whole version; none before the first merge."""
+        whole = [n for n, done in self._versions().items() if done]
+        return os.path.join(self.path, f"version-{max(whole):09d}") if whole else None
+
     def current(self) -> DataFrame:
-        try:
-            parts = self.spark.read.schema(
-                "parcelid bigint, id bigint, logerror double, transactiondate date, batch string"
-            ).parquet(self.path)
-            parts.limit(0).collect()
-        except AnalysisException:
-            # Nothing merged yet: the folder does not exist.
-            return self.spark.createDataFrame([], "parcelid bigint, id bigint, logerror double, transactiondate date")
-        return latest_sale_per_parcel(parts.drop("batch")).select("parcelid", *SALE_COLUMNS)
-
-    def merge(self, batch: DataFrame, key: str) -> None:
-        """Merge one batch of sale rows under ``key`` (rewriting that key's part)."""
-        reduced = latest_sale_per_parcel(batch.select("parcelid", *SALE_COLUMNS))
-        reduced.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={key}"))
-
-    def compact_into(self, path: str) -> "LatestSalesTable":
-        """Write the current table as a single part of a new table at ``path``.
-
-        Reads then touch one row per parcel instead of every merged part; the
-        old folder is left as it is, for its owner to retire.
-        """
-        self.current().write.mode("overwrite").parquet(os.path.join(path, "batch=compacted"))
-        return LatestSalesTable(self.spark, path)
+        path = self.current_path()
+        schema = "parcelid bigint, id bigint, logerror double, transactiondate date"
+        return self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one batch of sale rows into a new version of the table."""
+        rows = self.current().unionByName(batch.select("parcelid", *SALE_COLUMNS))
+        latest = latest_sale_per_parcel(rows).select("parcelid", *SALE_COLUMNS)
+        number = max(self._versions(), default=0) + 1
+        latest.write.parquet(os.path.join(self.path, f"version-{number:09d}"))
 
 
 def upsert_latest_sales(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:
     """Merge ``batches`` in order into the latest-sale table at ``table_path``
     and return its current contents."""
     table = LatestSalesTable(spark, table_path)
-    for i, b in enumerate(batches):
-        table.merge(b, f"{i:06d}")
+    for batch in batches:
+        table.merge(batch)
     return table.current()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,28 +34,14 @@ def build_session(master: str | None = None, app_name: str = "tablewright", **co
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-_LOCAL_ROOTS: dict[int, str] = {}
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The folder for intermediate data that the driver and all executors share.
 
-    The cluster's setting is always used when present. Only a local-mode
-    session without the setting gets a folder of its own, since every task
-    then runs on this machine.
+    This is the folder named by ``spark.checkpoint.dir``, or else the context's
+    checkpoint folder, or else one in the SQL warehouse, which is shared as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not _is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        key = id(spark.sparkContext)
-        if key not in _LOCAL_ROOTS:
-            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="tablewright-")
-        root = _LOCAL_ROOTS[key]
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_intermediate")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

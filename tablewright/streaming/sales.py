@@ -32,22 +32,21 @@ from tablewright.sources.tables import conform
 SALE_FIELDS = ["id", "parcelid", "logerror", "transactiondate"]
 
 
-def read_feed(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a stream with the declared sales schema.
 
     The files already landed are checked against the schema first, so a
     feed with a missing or retyped column fails instead of streaming nulls.
     """
     conform(spark.read.parquet(source_dir), PARCEL_SALES, source=source_dir)
-    return (
-        spark.readStream.schema(PARCEL_SALES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(PARCEL_SALES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Write every distinct sale id once to the Parquet table at ``table_dir``.
 
     A repeated delivery, however late, is dropped by the deduplication state.
@@ -64,19 +63,19 @@ def start_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
 
 
 def start_latest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                 available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Maintain each parcel's latest sale in the latest-sale table at ``table_dir``.
 
     The streaming aggregate keeps the current winner per parcel; in update mode
-    only parcels whose winner changed are written, as one part per micro-batch.
-    A replayed micro-batch rewrites its own part, so recovery never doubles.
+    only parcels whose winner changed are merged after each micro-batch.
+    Merging a replayed micro-batch again changes nothing.
     """
     feed = read_feed(spark, source_dir, max_files_per_trigger)
     best = latest_per_key(feed, "parcelid", "transactiondate", "id", carry=["id", "logerror", "transactiondate"])
     table = LatestSalesTable(spark, table_dir)
 
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        table.merge(changed, f"{batch_id:012d}")
+        table.merge(changed)
 
     writer = (
         best.writeStream.outputMode("update")
@@ -88,7 +87,7 @@ def start_latest(spark: SparkSession, source_dir: str, table_dir: str, checkpoin
 
 
 def start_nulls(spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
-                available_now: bool = True, max_files_per_trigger: int = 1) -> StreamingQuery:
+                available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running missing-value counts of every feed column over all delivered rows.
 
     Each micro-batch writes the complete running result as its own part.

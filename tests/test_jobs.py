@@ -3,6 +3,7 @@
 import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import same_rows
@@ -100,19 +101,44 @@ def test_source_with_wrong_type_fails(spark, tmp_path):
         read_table(spark, str(tmp_path), "mall_customers")
 
 
-def test_latest_sales_table_compacts_to_the_same_rows(spark, data_root, tmp_path):
+def test_latest_sales_survive_separate_calls_replays_and_stops(spark, data_root, tmp_path):
     from pyspark.sql import functions as F
 
     from tablewright.plans import sales
 
-    feed = sales.sales_table(spark, os.path.join(data_root, "odd"))
+    tables_dir, path = os.path.join(data_root, "odd"), str(tmp_path / "latest")
+    feed = sales.sales_table(spark, tables_dir)
     batches = [feed.filter(F.pmod(F.col("id"), F.lit(3)) == i) for i in range(3)]
-    table = sales.LatestSalesTable(spark, str(tmp_path / "a"))
-    for i, b in enumerate(batches):
-        table.merge(b, str(i))
-    compact = table.compact_into(str(tmp_path / "b"))
-    assert same_rows(table.current().collect(), compact.current().collect()) is None
-    assert same_rows(compact.current().collect(), sales.latest_per_key(spark, os.path.join(data_root, "odd")).collect()) is None
+    sales.upsert_latest_sales(spark, path, batches[:2])
+    # A merge that stopped while writing leaves a folder without its mark.
+    os.makedirs(os.path.join(path, "version-000000003"))
+    sales.upsert_latest_sales(spark, path, [batches[2], batches[0]])
+    stored = spark.read.parquet(sales.LatestSalesTable(spark, path).current_path())
+    assert same_rows(stored.collect(), sales.latest_per_key(spark, tables_dir).collect()) is None
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_gender_indicators_can_be_stored(spark, data_root, tmp_path, scale):
+    tables_dir = os.path.join(data_root, scale)
+    for job in (customers.one_hot, customers.prepare_customers):
+        job(spark, tables_dir).write.parquet(out := str(tmp_path / job.__name__))
+        rows = spark.read.parquet(out)
+        fitted = rows.where("split = 'train'") if "split" in rows.columns else rows
+        values = sorted(r[0] for r in fitted.select("gender").distinct().collect() if r[0] is not None)
+        names = [c for c in rows.columns if c.split("_")[0].strip().lower() in {v.strip().lower() for v in values}]
+        assert len({c.lower() for c in rows.columns}) == len(rows.columns)
+        assert len(names) == len(values) - 1
+        for r in rows.select("gender", *[f"`{c}`" for c in names]).distinct().collect():
+            assert sum(r[1:]) == (r[0] in values[1:])
+
+
+def test_fills_keep_their_value(spark):
+    from tablewright.operators.cleaning import impute
+
+    halves = spark.createDataFrame([(1,), (2,), (None,)], "v long")
+    assert sorted(r.v for r in impute(halves, "median", ["v"]).collect()) == [1.0, 1.5, 2.0]
+    large = spark.createDataFrame([(9007199254740993,), (None,)], "v long")
+    assert {r.v for r in impute(large, "most_frequent", ["v"]).collect()} == {9007199254740993}
 
 
 def test_segment_sizes_cover_every_shopper_for_each_k(spark, data_root):
