@@ -98,7 +98,7 @@ def latest_per_key(
 ) -> DataFrame:
     """One whole row per ``key``: the latest by ``date``, ties to the larger ``tiebreak``.
 
-    Planned as a hash aggregate of ``max(struct)``, not a window: partial
+    Planned as a partial aggregate of ``max(struct)``, not a window: partial
     aggregation collapses a hot key on the map side before the shuffle, so a
     key holding a third of the rows costs no more than any other.
     """

@@ -72,7 +72,7 @@ def acquire(tables: dict[str, DataFrame]) -> DataFrame:
 
     The coordinate and land-use tests depend only on the parcel, so every sale
     of a parcel is kept or dropped together: the sales are first reduced to one
-    per parcel (a partially aggregated hash aggregate, immune to the hot
+    per parcel (partially aggregated, immune to the hot
     parcel), then inner-joined to the filtered parcels. A sale of an unknown
     parcel would carry null coordinates, so it drops out either way.
     """
