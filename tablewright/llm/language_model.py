@@ -1,13 +1,16 @@
 """Score documents by prediction by partial matching (PPM).
 
-A trie of byte contexts is counted over the training documents. A byte is coded in
-the longest context that the trie holds; an unseen byte escapes to the next shorter
-one, where the bytes that the longer context would have coded are excluded. Contexts
-start at the space before a word, so every distinct word is coded once per task.
+A trie of byte contexts is counted over the words of the training documents. A byte
+is coded in the longest context that the trie holds; an unseen byte escapes to the
+next shorter one, where the bytes that the longer context would have coded are
+excluded. Contexts start at the space before a word.
 
 Frequent words are symbols of their own above the trie, with the mass of all other
-words as their escape. While a document is read, the model also adapts to it: the
-words it has used so far, and those that followed the last word, gain probability.
+words as their escape. The trie thus spells new words only: it counts every distinct
+word once, and the words that are symbols are excluded from it. While a document is
+read, the model also adapts to it: the words it has used so far, and those that
+followed the last word, gain probability. How much they gain is averaged over a few
+weights, so a document picks the ones that suit it.
 
 A text is coded as its lower-cased words and an end. A word-unigram score is
 returned beside it as a baseline.
@@ -15,6 +18,7 @@ returned beside it as a baseline.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,15 +35,15 @@ from tablewright.session import materialize
 FREQUENT_WORDS = 1 << 20
 #: Trie nodes kept, most frequent first. Fewer nodes only shorten contexts.
 MODEL_NODES = 1 << 20
-#: Distinct keys a task gathers before it sends their counts on.
-GATHERED_KEYS = 4_000_000
+#: Distinct words a task gathers before it sends their counts on.
+GATHERED_WORDS = 1_000_000
 CACHED_WORDS = 1_000_000
 
 ORDER = 5
 _SPACE = 32
 _SMOOTH = 0.1
 #: Weights of the words a document has used, and of those that followed its last word.
-_USED, _FOLLOWED = 0.1, 0.3
+_USED, _FOLLOWED = (0.01, 0.1, 0.4), (0.03, 0.3, 0.9)
 
 
 def _spell(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -137,7 +141,8 @@ class ContextTrie:
             fresh = above < 0
             whole = np.where(fresh, self.log_whole[context], self.log_rest[above])
             escape = np.where(fresh, self.log_escape[context], self.log_escape_rest[above])
-            gain = np.where(node >= 0, self.log_count[node], escape) - whole
+            with np.errstate(invalid="ignore"):
+                gain = np.where(node >= 0, self.log_count[node], escape) - whole
             # A context that is not there, or has nothing left to offer, costs nothing.
             result[todo] += np.where((context >= 0) & np.isfinite(escape) | (node >= 0), gain, 0)
             root = keys >> np.uint64(56) == 0
@@ -147,31 +152,64 @@ class ContextTrie:
         return result
 
 
-def _counts(docs: DataFrame) -> DataFrame:
-    """``(kind, key, n)``: counts of words (kind 0) and of bytes in their longest contexts (1)."""
+def _texts(words: Words, chosen: np.ndarray) -> pa.Array:
+    """The chosen words as strings."""
+    size = words.ends[chosen] - words.starts[chosen]
+    offsets = np.append(0, np.cumsum(size))
+    data = words.data[np.arange(offsets[-1]) + np.repeat(words.starts[chosen] - offsets[:-1], size)]
+    return pa.Array.from_buffers(pa.large_string(), len(chosen), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[tuple[np.ndarray, np.ndarray]]] = [[], []]
 
-        def send(least: int) -> Iterator[pa.RecordBatch]:
-            for kind, parts in enumerate(held):
-                if sum(len(k) for k, _ in parts) > least:
-                    keys, n = _sum(*map(np.concatenate, zip(*parts)))
-                    parts.clear()
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """``key`` (a hash), ``text`` and count ``n`` of every distinct word."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+
+        def send() -> Iterator[pa.RecordBatch]:
+            table = pa.concat_tables(held)
+            held.clear()
+            codes, keys = pd.factorize(table["key"].to_numpy())
+            first = np.zeros(len(keys), np.int64)
+            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            n = np.bincount(codes, table["n"].to_numpy(), len(keys)).astype(np.int64)
+            for at in range(0, len(keys), 1 << 16):
+                part = slice(at, at + (1 << 16))
+                texts = table["text"].take(pa.array(first[part])).combine_chunks().cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array(keys[part]), texts, pa.array(n[part])], ["key", "text", "n"])
 
         for batch in batches:
             for _, data, offsets in chunks(batch):
                 words = find_words(lower(data), offsets)
                 codes, hashes, seen = distinct_words(words)
                 n = np.bincount(codes, minlength=len(hashes))
-                lanes, sizes, bounds = _spell(words, seen)
-                held[0].append((hashes, n))
-                held[1].append(_sum(_key(lanes, sizes), np.repeat(n, np.diff(bounds))))
-            yield from send(GATHERED_KEYS)
-        yield from send(0)
+                held.append(pa.table({"key": hashes.view(np.int64), "text": _texts(words, seen), "n": n}))
+            if sum(map(len, held)) > GATHERED_WORDS:
+                yield from send()
+        if held:
+            yield from send()
+
+    return docs.select("text").mapInArrow(gather, "key long, text string, n long").groupBy("key", "text").agg(F.sum("n").alias("n"))
+
 
-    return docs.select("text").mapInArrow(gather, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``_spell`` of a table that has one word in each row."""
+    for batch in batches:
+        for rows, data, offsets in chunks(batch):
+            yield _spell(find_words(data, offsets), np.arange(len(rows)))
+
+
+def _trie_counts(words: DataFrame) -> DataFrame:
+    """``key`` and ``n`` of every node: in how many places of distinct words it stands."""
+
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lanes, sizes, _ in _spelled(batches):
+            keys, n = _sum(_key(lanes, sizes), np.ones(len(lanes)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+    deep = words.select("text").mapInArrow(longest, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    orders = [_column_key(F.col("key"), drop) for drop in range(ORDER + 1)]
+    return deep.select(F.explode(F.array_compact(F.array(*orders))).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _sum(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -201,29 +239,37 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     spark = docs.sparkSession
     training = docs.where("not held_out")
-    counts = materialize(_counts(training))
+    words = materialize(_word_counts(training))
     ends = training.count()
-    words = counts.where("kind = 0")
-    size, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    size, total, once, twice = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), once, twice).first()
     total, size = total + ends, size + (ends > 0)
     log_total = float(np.log10(total + _SMOOTH * (size + 1)))
 
-    deep = counts.where("kind = 1")
-    orders = [_column_key(F.col("key"), drop) for drop in range(ORDER + 1)]
-    nodes = deep.select(F.explode(F.array_compact(F.array(*orders))).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
-    _, keys, n = _most_frequent(materialize(nodes), MODEL_NODES)
-    trie = ContextTrie(keys, n)
+    _, keys, n = _most_frequent(materialize(_trie_counts(words)), MODEL_NODES)
+    tables = spark.sparkContext.broadcast(vars(ContextTrie(keys, n)))
     least, frequent, times = _most_frequent(words, FREQUENT_WORDS)
     order = np.argsort(frequent)
-    model = spark.sparkContext.broadcast((vars(trie), frequent[order], times[order].astype(float)))
-    # One more end is counted than was seen; half a count of every symbol goes to the escape.
+    model = spark.sparkContext.broadcast((frequent[order], times[order].astype(float)))
+
+    def listed_mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = ContextTrie.from_tables(tables.value)
+        for lanes, sizes, bounds in _spelled(batches):
+            mass = 10 ** np.add.reduceat(trie.score(lanes, sizes), bounds[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array([float(mass.sum())])], ["mass"])
+
+    listed = words.where(F.col("n") >= least).select("text").mapInArrow(listed_mass, "mass double")
+    unlisted = 1 - (listed.agg(F.sum("mass")).first()[0] or 0.0)
+    # What every symbol gives to the escape, estimated from the words seen once and twice.
+    discount = once / (once + 2 * twice) if once and twice else 0.5
+    # One more end is counted than was seen.
     end = (ends + 0.5) / (total + 1)
-    escape = 1 - end - float((times - 0.5).sum()) / (total + 1)
+    escape = (1 - end - float((times - discount).sum()) / (total + 1)) / unlisted
     log_end = float(np.log10(ends + _SMOOTH))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, frequent, times = model.value
-        trie = ContextTrie.from_tables(tables)
+        frequent, times = model.value
+        trie = ContextTrie.from_tables(tables.value)
         known: dict[int, int] = {}
         base, chance = np.zeros(0), np.zeros(0)
         for batch in batches:
@@ -241,7 +287,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                     base = np.append(base, np.where(at >= 0, np.log10(n + _SMOOTH), np.nan))
                     lanes, sizes, bounds = _spell(words, seen[new])
                     spelled = 10 ** np.add.reduceat(trie.score(lanes, sizes), bounds[:-1])
-                    chance = np.append(chance, np.maximum(n - 0.5, 0) / (total + 1) + escape * spelled)
+                    chance = np.append(chance, np.where(at >= 0, (n - discount) / (total + 1), escape * spelled))
                 index = np.fromiter(map(known.__getitem__, listed), np.int64, len(listed))
                 logs_here = base[index][codes]
                 rare = np.isnan(logs_here)
@@ -281,14 +327,20 @@ def _adapted(chance: np.ndarray, codes: np.ndarray, first: np.ndarray, end: floa
     pair = np.append(0, pd.factorize(word)[0] + 1)[:-1] * (len(codes) + 1) + codes
     followed = np.where(place > 0, _seen_before(np.where(place > 0, pair, -1)), 0)
 
-    old = _USED * (place > 0)
-    mixed = (1 - old) * chance + old * used / np.maximum(place, 1)
-    trust = _FOLLOWED * last_used / (last_used + 2)
-    mixed = (1 - trust) * mixed + trust * followed / np.maximum(last_used, 1)
-    # A word of thousands of letters can be less likely than the smallest number.
-    sums = np.append(0, np.cumsum(np.log10(np.maximum(mixed, np.finfo(float).tiny))))[first]
+    share = used / np.maximum(place, 1)
+    next_share = followed / np.maximum(last_used, 1)
+    trust = last_used / (last_used + 2)
     at_end = np.append(used, 0)[first[1:] - 1] * (count > 0)
-    return np.diff(sums) + np.log10(end * (1 - _USED * (count > 0)) * (1 - _FOLLOWED * at_end / (at_end + 2)))
+    scores = []
+    for by_use, by_last in itertools.product(_USED, _FOLLOWED):
+        mixed = chance + by_use * (place > 0) * (share - chance)
+        mixed += by_last * trust * (next_share - mixed)
+        # A word of thousands of letters can be less likely than the smallest number.
+        sums = np.append(0, np.cumsum(np.log10(np.maximum(mixed, np.finfo(float).tiny))))[first]
+        last = end * (1 - by_use * (count > 0)) * (1 - by_last * at_end / (at_end + 2))
+        scores.append(np.diff(sums) + np.log10(last))
+    best = np.max(scores, axis=0)
+    return best + np.log10(np.mean(10 ** (scores - best), axis=0))
 
 
 def _seen_before(keys: np.ndarray) -> np.ndarray:
