@@ -1,24 +1,26 @@
 """Euclidean k-means on Spark: k-means++ seeding, Lloyd steps, best of n starts.
 
-The features stay on the executors, persisted once per fit. Each pass ships
-only the current centres of every model still running: one task per
-partition computes, with NumPy on Arrow batches, the nearest centre of each of
-its rows under every model and emits per-(model, cluster) partial sums; a
-grouped sum combines them and only those k-by-d sums come back to the driver.
-All restarts, every k of an elbow sweep and every feature set of a
-comparison (say raw and z-scored) advance in the same passes, so a sweep costs
-about as many scans as its slowest single fit.
+Rows with equal features always share a cluster, so a fit works on the distinct
+points, each weighted by its number of rows. The points stay on the executors,
+persisted once per fit. Each pass ships only the current centres of every model
+still running: one task per partition computes, with NumPy on Arrow batches, the
+nearest centre of each of its points under every model and emits per-(model,
+cluster) partial sums; a grouped sum combines them and only those k-by-d sums
+come back to the driver. All restarts, every k of an elbow sweep and every
+feature set of a comparison (say raw and z-scored) advance in the same passes, so
+a sweep costs about as many scans as its slowest single fit.
 
 Seeding is k-means++ (D-squared sampling). Each draw is an exponential race
-whose random numbers are a hash of (seed, run, step, row id), so the chosen
+whose random numbers are a hash of (seed, run, step, point), so the chosen
 points do not depend on how the rows are partitioned. The first k centres of
 a run are a valid k-means++ start for every smaller k, so a sweep seeds once
 with its largest k.
 
-A run stops when no row changes cluster, when the centres move less than
-``tol`` times the mean feature variance in total, or after ``max_iter``
-steps. Clusters are numbered in lexicographic order of their centre
-coordinates; rows go to the nearest centre, ties to the lower number.
+A run stops when the centres move less than ``tol`` times the mean feature
+variance in total, or after ``max_iter`` steps. The best run then goes on until
+its centres stand still, which makes them the means of their members. Clusters
+are numbered in lexicographic order of their centre coordinates; rows go to the
+nearest centre, ties to the lower number.
 """
 
 from __future__ import annotations
@@ -40,6 +42,11 @@ from tablewright.functions.missing import column
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+#: Centres that move less than this share of the mean feature variance stand still;
+#: sums differ by about as much when their parts are added in another order.
+STILL = 1e-22
+
+
 def _mix64(x: np.ndarray) -> np.ndarray:
     """SplitMix64 finaliser over a uint64 array."""
     with np.errstate(over="ignore"):
@@ -57,9 +64,11 @@ def uniform_draw(ids: np.ndarray, seed: int, run: int, step: int) -> np.ndarray:
 
 
 def _sq_dist(x: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Squared distances, rows by centres."""
-    diff = x[:, None, :] - c[None, :, :]
-    return np.einsum("ijk,ijk->ij", diff, diff)
+    """Squared distances, rows by centres, summed in the order of the features."""
+    total = np.zeros((len(x), len(c)))
+    for j in range(x.shape[1]):
+        total += (x[:, j, None] - c[None, :, j]) ** 2
+    return total
 
 
 @dataclass(frozen=True)
@@ -78,76 +87,56 @@ def _groups(models: dict) -> list[tuple[list, tuple, np.ndarray]]:
     return [(ids, key[1], np.stack([models[m].centers for m in ids])) for key, ids in by.items()]
 
 
-def _partial_sums(batches: Iterator[pd.DataFrame], names, models, prev) -> Iterator[pd.DataFrame]:
-    """Per (model, cluster): row count, feature sums, squared distances, and
-    how many rows changed cluster since the previous centres."""
+def _partial_sums(batches: Iterator[pd.DataFrame], names, models) -> Iterator[pd.DataFrame]:
+    """Per (model, cluster): row count, feature sums and squared distances."""
     groups = _groups(models)
     dmax = max(len(mod.cols) for mod in models.values())
-    acc = {}
-    for ids, cols, cents in groups:
-        g, k, d = cents.shape
-        acc[tuple(ids)] = [np.zeros((g, k)), np.zeros((g, k, d)), np.zeros((g, k)), np.zeros(g, dtype=np.int64)]
+    acc = [np.zeros((2 + len(cols), cents.shape[0] * cents.shape[1])) for _, cols, cents in groups]
     for pdf in batches:
         xa = pdf[list(names)].to_numpy(dtype=np.float64)
-        if len(xa) == 0:
-            continue
-        for ids, cols, cents in groups:
+        weight = pdf["weight"].to_numpy(dtype=np.float64)
+        for (_, cols, cents), sums in zip(groups, acc):
             x = xa[:, list(cols)]
             g, k, d = cents.shape
-            diff = x[:, None, None, :] - cents[None, :, :, :]
-            dist = np.einsum("ngkd,ngkd->ngk", diff, diff)
+            dist = _sq_dist(x, cents.reshape(g * k, d)).reshape(len(x), g, k)
             lab = np.argmin(dist, axis=2)
             flat = (lab + (np.arange(g) * k)[None, :]).ravel()
-            n, sums, cost, changed = acc[tuple(ids)]
-            n += np.bincount(flat, minlength=g * k).reshape(g, k)
-            for j in range(d):
-                sums[:, :, j] += np.bincount(flat, weights=np.repeat(x[:, j], g), minlength=g * k).reshape(g, k)
             best = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
-            cost += np.bincount(flat, weights=best.ravel(), minlength=g * k).reshape(g, k)
-            if all(m in prev for m in ids):
-                old = np.stack([prev[m] for m in ids])
-                pdiff = x[:, None, None, :] - old[None, :, :, :]
-                changed += (np.argmin(np.einsum("ngkd,ngkd->ngk", pdiff, pdiff), axis=2) != lab).sum(axis=0)
+            sums[0] += np.bincount(flat, np.repeat(weight, g), g * k)
+            sums[1] += np.bincount(flat, (best * weight[:, None]).ravel(), g * k)
+            for j in range(d):
+                sums[2 + j] += np.bincount(flat, np.repeat(x[:, j] * weight, g), g * k)
     out = []
-    for ids, cols, cents in groups:
-        n, sums, cost, changed = acc[tuple(ids)]
-        for gi, m in enumerate(ids):
-            for j in range(cents.shape[1]):
-                s = [float(v) for v in sums[gi, j]] + [0.0] * (dmax - len(cols))
-                out.append((m, j, int(n[gi, j]), *s, float(cost[gi, j]), int(changed[gi]) if j == 0 else 0))
-    yield pd.DataFrame(out, columns=["model", "cluster", "n", *[f"s{j}" for j in range(dmax)], "cost", "changed"])
-
-
-def _lloyd_pass(frame: DataFrame, names, models: dict, prev: dict | None = None) -> dict:
-    """One scan: per model, (counts, sums, cost per cluster, changed rows)."""
-    prev = prev or {}
+    for (ids, cols, cents), sums in zip(groups, acc):
+        k = cents.shape[1]
+        for i, values in enumerate(sums.T.tolist()):
+            out.append((ids[i // k], i % k, *values, *[0.0] * (dmax - len(cols))))
+    yield pd.DataFrame(out, columns=["model", "cluster", "n", "cost", *[f"s{j}" for j in range(dmax)]])
+
+
+def _lloyd_pass(frame: DataFrame, names, models: dict) -> dict:
+    """One scan: per model, (counts, sums, cost per cluster)."""
     dmax = max(len(mod.cols) for mod in models.values())
 
     def fn(batches):
-        return _partial_sums(batches, names, models, prev)
-
-    schema = ", ".join(["model int", "cluster int", "n long", *[f"s{j} double" for j in range(dmax)],
-                        "cost double", "changed long"])
-    parts = frame.mapInPandas(fn, schema)
-    rows = parts.groupBy("model", "cluster").agg(
-        F.sum("n").alias("n"), *[F.sum(f"s{j}").alias(f"s{j}") for j in range(dmax)],
-        F.sum("cost").alias("cost"), F.sum("changed").alias("changed"),
-    ).collect()
-    out = {m: [np.zeros(len(mod.centers)), np.zeros(mod.centers.shape), np.zeros(len(mod.centers)), 0]
+        return _partial_sums(batches, names, models)
+
+    values = ["n", "cost", *[f"s{j}" for j in range(dmax)]]
+    parts = frame.mapInPandas(fn, ", ".join(["model int", "cluster int", *[f"{v} double" for v in values]]))
+    rows = parts.groupBy("model", "cluster").agg(*[F.sum(v).alias(v) for v in values]).collect()
+    out = {m: [np.zeros(len(mod.centers)), np.zeros(mod.centers.shape), np.zeros(len(mod.centers))]
            for m, mod in models.items()}
     for r in rows:
-        o = out[r["model"]]
-        j, d = r["cluster"], len(models[r["model"]].cols)
-        o[0][j] += r["n"]
-        o[1][j] += [r[f"s{i}"] for i in range(d)]
-        o[2][j] += r["cost"]
-        o[3] += int(r["changed"])
+        n, sums, cost = out[r["model"]]
+        j = r["cluster"]
+        n[j], cost[j] = r["n"], r["cost"]
+        sums[j] = [r[f"s{i}"] for i in range(sums.shape[1])]
     return out
 
 
-def _seed_pass(frame: DataFrame, names, id_col: str, runs: dict, seed: int, step: int) -> dict:
-    """One k-means++ draw per run: the row winning an exponential race with
-    weights equal to the squared distance to the run's chosen centres.
+def _seed_pass(frame: DataFrame, names, runs: dict, seed: int, step: int) -> dict:
+    """One k-means++ draw per run: the point winning an exponential race with
+    weights equal to its rows times the squared distance to the run's chosen centres.
 
     ``runs`` maps a run number to (feature columns, chosen centres, draw id).
     """
@@ -159,16 +148,13 @@ def _seed_pass(frame: DataFrame, names, id_col: str, runs: dict, seed: int, step
             xa = pdf[list(names)].to_numpy(dtype=np.float64)
             if len(xa) == 0:
                 continue
-            ids = pdf[id_col].to_numpy()
+            ids, weight = pdf["point"].to_numpy(), pdf["weight"].to_numpy(dtype=np.float64)
             for r, (cols, chosen, draw_id) in runs.items():
                 x = xa[:, list(cols)]
                 u = uniform_draw(ids, seed, draw_id, step)
-                if len(chosen) == 0:
-                    key = u
-                else:
-                    w = _sq_dist(x, chosen).min(axis=1)
-                    with np.errstate(divide="ignore"):
-                        key = np.where(w > 0, -np.log(u) / w, np.inf)
+                w = weight * _sq_dist(x, chosen).min(axis=1) if len(chosen) else weight
+                with np.errstate(divide="ignore"):
+                    key = np.where(w > 0, -np.log(u) / w, np.inf)
                 i = int(np.argmin(key))
                 if np.isfinite(key[i]) and (r not in best or key[i] < best[r][0]):
                     best[r] = (float(key[i]), *[float(v) for v in x[i]], *[0.0] * (dmax - len(cols)))
@@ -235,51 +221,45 @@ def inertia(df: DataFrame, model: KMeansModel) -> DataFrame:
     )
 
 
-def _prepare(df: DataFrame, names: Sequence[str], id_col: str) -> tuple[DataFrame, int, dict]:
-    """Persist the id and the features as doubles; count rows, reject missing
+def _prepare(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, dict]:
+    """Persist the distinct points with their ``weight``; count rows, reject missing
     features, and return each feature's population variance."""
-    frame = df.select(column(id_col).alias(id_col), *[column(f).cast("double").alias(f) for f in names])
-    # Every pass reads this frame, so it is dealt evenly, however the input is split.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frame = frame.repartition(partitions, column(id_col)).persist(StorageLevel.MEMORY_AND_DISK)
-    missing = None
+    rows = df.select(*[column(f).cast("double").alias(f) for f in names])
+    missing = F.lit(False)
     for f in names:
-        m = F.col(f).isNull() | F.isnan(F.col(f))
-        missing = m if missing is None else (missing | m)
-    row = frame.agg(
+        missing = missing | F.col(f).isNull() | F.isnan(F.col(f))
+    stats = rows.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("bad"),
         *[F.var_pop(F.col(f)).alias(f"v{i}") for i, f in enumerate(names)],
     ).first()
-    if row["bad"]:
-        frame.unpersist()
-        raise ValueError(f"{row['bad']} rows have missing features")
-    return frame, int(row["n"]), {f: float(row[f"v{i}"] or 0.0) for i, f in enumerate(names)}
+    if stats["bad"]:
+        raise ValueError(f"{stats['bad']} rows have missing features")
+    points = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("weight")).withColumn("point", F.xxhash64(*names))
+    # Every pass reads the points, so they are dealt evenly.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = points.repartition(partitions, "point").persist(StorageLevel.MEMORY_AND_DISK)
+    return points, int(stats["n"]), {f: float(stats[f"v{i}"] or 0.0) for i, f in enumerate(names)}
 
 
-def _run_lloyd(frame, names, starts: dict, max_iter: int, tols: dict) -> dict:
+def _run_lloyd(frame, names, starts: dict, max_iter: int, tols: dict) -> tuple[dict, dict]:
     """Advance every model together until each converges; returns final
     models and iteration counts."""
     models = dict(starts)
-    prev: dict = {}
-    iters = {m: 0 for m in starts}
+    iters = dict.fromkeys(starts, 0)
     active = set(starts)
     for _ in range(max_iter):
         if not active:
             break
-        stats = _lloyd_pass(frame, names, {m: models[m] for m in active}, {m: prev[m] for m in active if m in prev})
+        stats = _lloyd_pass(frame, names, {m: models[m] for m in active})
         for m in list(active):
-            n, s, _, changed = stats[m]
+            n, sums, _ = stats[m]
             old = models[m].centers
-            new = old.copy()
-            filled = n > 0
-            new[filled] = s[filled] / n[filled][:, None]
+            new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], old)
             iters[m] += 1
-            shift = float(((new - old) ** 2).sum())
-            prev[m] = old
             models[m] = _Model(models[m].cols, new)
-            if (iters[m] > 1 and changed == 0) or shift <= tols[m]:
+            if float(((new - old) ** 2).sum()) <= tols[m]:
                 active.discard(m)
-    return {"models": models, "iters": iters}
+    return models, iters
 
 
 @dataclass(frozen=True)
@@ -293,21 +273,25 @@ class FitSpec:
 
 def fit_specs(
     df: DataFrame,
-    id_col: str,
     specs: Sequence[FitSpec],
     seed: int = 42,
     n_init: int = 10,
     max_iter: int = 300,
     tol: float = 1e-4,
+    settle: bool = True,
 ) -> dict[tuple[str, int], KMeansModel]:
     """Best-of-``n_init`` k-means++ / Lloyd fits for every spec and k, all
-    sharing each scan. Returns ``{(label, k): model}``."""
+    sharing each scan. Returns ``{(label, k): model}``.
+
+    Without ``settle`` the best fits stop at ``tol`` as well, which is enough
+    where only the inertia counts.
+    """
     names: list[str] = []
     for sp in specs:
         for f in sp.features:
             if f not in names:
                 names.append(f)
-    frame, n, variances = _prepare(df, names, id_col)
+    frame, n, variances = _prepare(df, names)
     try:
         kmax = max(max(sp.ks) for sp in specs)
         if n < kmax:
@@ -322,70 +306,70 @@ def fit_specs(
             todo = {rid: (v[0], v[1], v[2]) for rid, v in runs.items() if len(v[1]) < v[3]}
             if not todo:
                 break
-            got = _seed_pass(frame, names, id_col, todo, seed, step)
+            got = _seed_pass(frame, names, todo, seed, step)
             for rid in todo:
                 chosen = runs[rid][1]
                 # Fewer distinct points than k: repeat the last centre.
                 pick = got[rid] if rid in got else chosen[-1]
                 runs[rid][1] = np.vstack([chosen, pick[None, :]])
-        starts, index, tols = {}, {}, {}
+        starts, index, tols, still = {}, {}, {}, {}
         for si, sp in enumerate(specs):
-            tol_abs = tol * float(np.mean([variances[f] for f in sp.features]))
+            variance = float(np.mean([variances[f] for f in sp.features]))
             for k in sp.ks:
                 for r in range(n_init):
                     m = len(starts)
                     cols, chosen = runs[si * n_init + r][0], runs[si * n_init + r][1]
                     starts[m] = _Model(cols, chosen[:k].copy())
                     index[m] = (sp, k, r)
-                    tols[m] = tol_abs
-        fitted = _run_lloyd(frame, names, starts, max_iter, tols)
-        ordered = {m: _Model(mod.cols, np.array(sorted(map(tuple, mod.centers))))
-                   for m, mod in fitted["models"].items()}
-        final = _lloyd_pass(frame, names, ordered)
-        best: dict[tuple[str, int], KMeansModel] = {}
-        for m, (cnt, _, cost, _) in final.items():
-            sp, k, r = index[m]
-            total = float(cost.sum())
-            key = (sp.label, k)
-            if key not in best or total < best[key].inertia:
-                best[key] = KMeansModel(tuple(sp.features), _plain(ordered[m].centers), tuple(int(v) for v in cnt),
-                                        total, fitted["iters"][m], {"run": r})
-        return best
+                    tols[m], still[m] = tol * variance, STILL * variance
+        models, iters = _run_lloyd(frame, names, starts, max_iter, tols)
+        costs = {m: float(cost.sum()) for m, (_, _, cost) in _lloyd_pass(frame, names, models).items()}
+        chosen: dict[tuple[str, int], int] = {}
+        for m in sorted(costs, key=costs.get):
+            chosen.setdefault((index[m][0].label, index[m][1]), m)
+        best = {m: models[m] for m in chosen.values()}
+        if settle:
+            best, more = _run_lloyd(frame, names, best, max_iter, still)
+            iters |= {m: iters[m] + more[m] for m in more}
+        best = {m: _Model(mod.cols, np.array(sorted(map(tuple, mod.centers)))) for m, mod in best.items()}
+        final = _lloyd_pass(frame, names, best)
+        return {
+            key: KMeansModel(tuple(index[m][0].features), _plain(best[m].centers), tuple(int(v) for v in final[m][0]),
+                             float(final[m][2].sum()), iters[m], {"run": index[m][2]})
+            for key, m in chosen.items()
+        }
     finally:
         frame.unpersist()
 
 
-def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], id_col: str,
-                    **kw) -> dict[int, KMeansModel]:
+def fit_kmeans_many(df: DataFrame, features: Sequence[str], ks: Sequence[int], **kw) -> dict[int, KMeansModel]:
     """Best-of-``n_init`` k-means for every k in ``ks``, sharing every scan."""
-    fits = fit_specs(df, id_col, [FitSpec("", tuple(features), tuple(sorted(set(int(k) for k in ks))))], **kw)
+    fits = fit_specs(df, [FitSpec("", tuple(features), tuple(sorted(set(int(k) for k in ks))))], **kw)
     return {k: m for (_, k), m in fits.items()}
 
 
-def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, id_col: str, **kw) -> KMeansModel:
+def fit_kmeans(df: DataFrame, features: Sequence[str], k: int, **kw) -> KMeansModel:
     """Best-of-``n_init`` k-means++ / Lloyd fit, centres numbered lexicographically."""
-    return fit_kmeans_many(df, features, [k], id_col, **kw)[k]
+    return fit_kmeans_many(df, features, [k], **kw)[k]
 
 
-def lloyd_from(df: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]], id_col: str,
+def lloyd_from(df: DataFrame, features: Sequence[str], centers: Sequence[Sequence[float]],
                max_iter: int = 300) -> KMeansModel:
-    """Lloyd steps from given centres until no row changes cluster (or
-    ``max_iter``); an empty cluster keeps its centre; numbering is kept."""
+    """Lloyd steps from given centres until they stand still (or ``max_iter``);
+    an empty cluster keeps its centre; numbering is kept."""
     names = list(features)
-    frame, _, _ = _prepare(df, names, id_col)
+    frame, _, variances = _prepare(df, names)
     try:
         start = {0: _Model(tuple(range(len(names))), np.array(centers, dtype=np.float64))}
-        fitted = _run_lloyd(frame, names, start, max_iter, {0: -1.0})
-        final = fitted["models"][0]
-        cnt, _, cost, _ = _lloyd_pass(frame, names, {0: final})[0]
-        return KMeansModel(tuple(names), _plain(final.centers), tuple(int(v) for v in cnt), float(cost.sum()),
-                           fitted["iters"][0])
+        models, iters = _run_lloyd(frame, names, start, max_iter, {0: STILL * float(np.mean(list(variances.values())))})
+        n, _, cost = _lloyd_pass(frame, names, models)[0]
+        return KMeansModel(tuple(names), _plain(models[0].centers), tuple(int(v) for v in n), float(cost.sum()), iters[0])
     finally:
         frame.unpersist()
 
 
-def elbow(df: DataFrame, features: Sequence[str], id_col: str, ks: Sequence[int] = range(2, 12), **kw) -> DataFrame:
+def elbow(df: DataFrame, features: Sequence[str], ks: Sequence[int] = range(2, 12), **kw) -> DataFrame:
     """``k, inertia`` of the best fit for every k."""
-    models = fit_kmeans_many(df, features, ks, id_col, **kw)
+    models = fit_kmeans_many(df, features, ks, settle=False, **kw)
     rows = [(k, float(models[k].inertia)) for k in sorted(models)]
     return df.sparkSession.createDataFrame(rows, "k int, inertia double")

@@ -14,6 +14,7 @@ SCALED_COLUMNS = ("age", "annual_income", "spending_score")
 SEGMENT_FEATURES = ("age", "spending_score")
 # Four segment centres (age, spending score) used to assign shoppers without a fit.
 GIVEN_CENTRES = ((25.0, 20.0), (25.0, 80.0), (45.0, 50.0), (55.0, 20.0))
+CLUSTER_COLUMNS = ("customer_id", "age", "spending_score", "age_scaled", "spending_score_scaled", "cluster")
 SEED = 42
 
 
@@ -81,14 +82,14 @@ def kmeans_inertia(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_lloyd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lloyd steps from the four given centres until no shopper changes segment."""
-    model = kmeans.lloyd_from(shoppers(spark, tables_dir), SEGMENT_FEATURES, GIVEN_CENTRES, "customer_id")
+    model = kmeans.lloyd_from(shoppers(spark, tables_dir), SEGMENT_FEATURES, GIVEN_CENTRES)
     rows = [(i, float(c[0]), float(c[1]), int(model.sizes[i]), float(model.inertia))
             for i, c in enumerate(model.centers)]
     return spark.createDataFrame(rows, "cluster int, age double, spending_score double, n bigint, inertia double")
 
 
 def fit_segments(df: DataFrame, features=SEGMENT_FEATURES, k: int = 4, **kw) -> kmeans.KMeansModel:
-    return kmeans.fit_kmeans(df, features, k, "customer_id", seed=SEED, **kw)
+    return kmeans.fit_kmeans(df, features, k, seed=SEED, **kw)
 
 
 def kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,14 +101,13 @@ def kmeans_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best inertia for k = 2 to 11 on raw age and spending score."""
-    return kmeans.elbow(shoppers(spark, tables_dir), SEGMENT_FEATURES, "customer_id", range(2, 12), seed=SEED)
+    return kmeans.elbow(shoppers(spark, tables_dir), SEGMENT_FEATURES, range(2, 12), seed=SEED)
 
 
 def segment_sizes_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every k of the raw elbow sweep (2 to 11): each cluster's size and
     centre, so a k can be chosen by balance as well as by inertia."""
-    models = kmeans.fit_kmeans_many(shoppers(spark, tables_dir), SEGMENT_FEATURES, range(2, 12), "customer_id",
-                                    seed=SEED)
+    models = kmeans.fit_kmeans_many(shoppers(spark, tables_dir), SEGMENT_FEATURES, range(2, 12), seed=SEED)
     rows = [(k, i, int(m.sizes[i]), float(c[0]), float(c[1]), float(m.inertia))
             for k, m in sorted(models.items()) for i, c in enumerate(m.centers)]
     return spark.createDataFrame(
@@ -129,7 +129,7 @@ def create_cluster_parts(df: DataFrame, k: int = 4):
     """
     scaled, scaler = scaled_shoppers(df)
     feats = [f"{c}_scaled" for c in SEGMENT_FEATURES]
-    model = kmeans.fit_kmeans(scaled, feats, k, "customer_id", seed=SEED)
+    model = kmeans.fit_kmeans(scaled, feats, k, seed=SEED)
     labelled = scaled.withColumn("cluster", label_with_prefix(model.cluster_expr(), "cluster_"))
     centres = [
         (i, *[float(c[j]) * scaler.scales[f] + scaler.means[f] for j, f in enumerate(SEGMENT_FEATURES)])
@@ -141,7 +141,7 @@ def create_cluster_parts(df: DataFrame, k: int = 4):
 def create_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every shopper with scaled age and spending score and its cluster label."""
     labelled, _, _, _ = create_cluster_parts(shoppers(spark, tables_dir))
-    return labelled.select("customer_id", "age", "spending_score", "age_scaled", "spending_score_scaled", "cluster")
+    return labelled.select(*CLUSTER_COLUMNS)
 
 
 def cluster_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def cluster_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = shoppers(spark, tables_dir)
     scaled, scaler = scaled_shoppers(df)
     feats = [f"{c}_scaled" for c in SEGMENT_FEATURES]
-    model = kmeans.fit_kmeans(scaled, feats, 4, "customer_id", seed=SEED)
+    model = kmeans.fit_kmeans(scaled, feats, 4, seed=SEED)
     withc = scaled.withColumn("cluster", model.cluster_expr())
     cells = profiling.scatter_density(withc, "age", "spending_score", "cluster", 10, names=("age_bin", "score_bin"))
     centres = spark.createDataFrame(
@@ -169,7 +169,7 @@ def raw_and_scaled_fits(df: DataFrame, k: int = 4):
     scaled, _ = scaled_shoppers(df)
     feats = [f"{c}_scaled" for c in SEGMENT_FEATURES]
     fits = kmeans.fit_specs(
-        scaled, "customer_id",
+        scaled,
         [kmeans.FitSpec("raw", SEGMENT_FEATURES, (k,)), kmeans.FitSpec("scaled", tuple(feats), (k,))],
         seed=SEED,
     )
@@ -206,6 +206,18 @@ def segment_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def segment_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The elbow sweep that goes with the segmentation: k = 2 to 11 on raw features."""
-    return kmeans_elbow(spark, tables_dir)
+def create_cluster_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The labelled shoppers with what is needed to label new ones: the centres in
+    original units and the fitted scaler."""
+    labelled, scaler, model, centres = create_cluster_parts(shoppers(spark, tables_dir))
+    fitted = [(c, float(scaler.means[c]), float(scaler.scales[c])) for c in SEGMENT_FEATURES]
+    return {
+        "shoppers": labelled.select(*CLUSTER_COLUMNS),
+        "centres": spark.createDataFrame(centres, "cluster int, age double, spending_score double"),
+        "scaler": spark.createDataFrame(fitted, "column_name string, mean double, deviation double"),
+    }
+
+
+def segment_customer_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The segment profiles with the elbow sweep that shows whether four is a good number."""
+    return {"segments": segment_customers(spark, tables_dir), "elbow": kmeans_elbow(spark, tables_dir)}

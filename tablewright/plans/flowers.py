@@ -53,14 +53,14 @@ def pairwise_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bloom_elbow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best inertia for k = 2 to 11 on the raw measurements."""
-    return kmeans.elbow(blooms(spark, tables_dir), MEASUREMENTS, "obs_id", range(2, 12), seed=SEED)
+    return kmeans.elbow(blooms(spark, tables_dir), MEASUREMENTS, range(2, 12), seed=SEED)
 
 
 def scaled_fit(df: DataFrame, features, k: int = 3):
     """z-score ``features``, fit k clusters on them; returns (scaled rows, model)."""
     scaler = fit_standard(df, features)
     scaled = scaler.transform(df, suffix="_z")
-    model = kmeans.fit_kmeans(scaled, [f"{c}_z" for c in features], k, "obs_id", seed=SEED)
+    model = kmeans.fit_kmeans(scaled, [f"{c}_z" for c in features], k, seed=SEED)
     return scaled, model
 
 
@@ -82,7 +82,7 @@ def cluster_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     needed = sorted({c for feats in families.values() for c in feats})
     scaled = fit_standard(df, needed).transform(df, suffix="_z")
     fits = kmeans.fit_specs(
-        scaled, "obs_id",
+        scaled,
         [kmeans.FitSpec(name, tuple(f"{c}_z" for c in feats), (3,)) for name, feats in families.items()],
         seed=SEED,
     )

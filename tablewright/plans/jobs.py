@@ -4,7 +4,8 @@
 
 The result is written as Parquet, replacing whatever was at ``OUT``, so a
 rerun after a failure or a change gives exactly one copy of the result.
-Keyed results are clustered by their key within each file.
+Keyed results are clustered by their key within each file. Jobs with several
+results write each to a folder of its own inside ``OUT``.
 """
 
 from __future__ import annotations
@@ -31,12 +32,21 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]] = {
     "summarize": (profiles.summarize, None),
     "nulls_by_column": (profiles.nulls_by_column, None),
     "prepare_customers": (customers.prepare_customers, "customer_id"),
-    "segment_customers": (customers.segment_customers, None),
     "cluster_measurements": (flowers.cluster_measurements, None),
 }
 
+# Jobs with several results, by name.
+TABLE_SETS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
+    "create_cluster": customers.create_cluster_tables,
+    "segment_customers": customers.segment_customer_tables,
+}
+
 
 def run(spark: SparkSession, job: str, tables_dir: str, output: str) -> None:
+    if job in TABLE_SETS:
+        for name, table in TABLE_SETS[job](spark, tables_dir).items():
+            table.write.mode("overwrite").parquet(f"{output}/{name}")
+        return
     fn, key = JOBS[job]
     out = fn(spark, tables_dir)
     if key:
@@ -46,7 +56,7 @@ def run(spark: SparkSession, job: str, tables_dir: str, output: str) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, *TABLE_SETS]))
     parser.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", required=True, help="folder the result is written to (replaced)")
     parser.add_argument("--master", default=None, help="Spark master; the cluster's default when omitted")

@@ -178,7 +178,7 @@ def test_standard_scaling_round_trip(spark):
 def test_lloyd_from_given_centres(spark):
     rows = [(0, 0.0, 0.0), (1, 0.0, 2.0), (2, 10.0, 0.0), (3, 10.0, 2.0)]
     df = spark.createDataFrame(rows, "id long, a double, b double")
-    m = kmeans.lloyd_from(df, ["a", "b"], [(0.0, 0.0), (10.0, 0.0)], "id")
+    m = kmeans.lloyd_from(df, ["a", "b"], [(0.0, 0.0), (10.0, 0.0)])
     assert [tuple(c) for c in m.centers] == [(0.0, 1.0), (10.0, 1.0)]
     assert m.inertia == 4.0 and list(m.sizes) == [2, 2]
 
@@ -188,7 +188,7 @@ def test_kmeans_fit_invariants(spark):
     rows = [(i, float(cx + (i % 7) * 0.1), float(cy + (i % 5) * 0.1))
             for i, (cx, cy) in enumerate([(0, 0), (50, 50), (0, 80)] * 40)]
     df = spark.createDataFrame(rows, "id long, a double, b double")
-    m = kmeans.fit_kmeans(df, ["a", "b"], 3, "id", seed=42)
+    m = kmeans.fit_kmeans(df, ["a", "b"], 3, seed=42)
     assert list(m.centers) == sorted(m.centers)
     labelled = m.predict(df)
     means = labelled.groupBy("cluster").agg(F.avg("a").alias("a"), F.avg("b").alias("b")).collect()
@@ -196,7 +196,7 @@ def test_kmeans_fit_invariants(spark):
         assert (r["a"], r["b"]) == pytest.approx(m.centers[r["cluster"]])
     direct = kmeans.inertia(df, m).first()["inertia"]
     assert direct == pytest.approx(m.inertia)
-    again = kmeans.fit_kmeans(df.repartition(3), ["a", "b"], 3, "id", seed=42)
+    again = kmeans.fit_kmeans(df.repartition(3), ["a", "b"], 3, seed=42)
     assert [v for c in again.centers for v in c] == pytest.approx([v for c in m.centers for v in c])
 
 
