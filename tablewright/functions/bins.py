@@ -70,15 +70,6 @@ def left_closed_edges(lo: float, hi: float, bins: int = 10) -> list[float]:
     return edges
 
 
-def right_closed_bin(c: Column, edges: Sequence[float]) -> Column:
-    """Index of the right-closed bin ``(e_i, e_i+1]`` holding ``c``; null outside."""
-    expr = None
-    for i in range(len(edges) - 1):
-        cond = (c > F.lit(edges[i])) & (c <= F.lit(edges[i + 1]))
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr
-
-
 def left_closed_bin(c: Column, edges: Sequence[float]) -> Column:
     """Index of the left-closed bin ``[e_i, e_i+1)`` holding ``c``; the last bin
     also holds its upper edge; null outside."""

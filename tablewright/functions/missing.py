@@ -43,11 +43,6 @@ def value_or_null(c: Column, dtype: DataType) -> Column:
     return F.when(~F.isnan(c), c) if is_floating(dtype) else c
 
 
-def as_double(c: Column, dtype: DataType) -> Column:
-    """Numeric ``c`` as double, NaN turned into null."""
-    return value_or_null(c.cast("double"), DoubleType())
-
-
 def field(df: DataFrame, name: str) -> StructField:
     for f in df.schema.fields:
         if f.name == name:
@@ -60,10 +55,6 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if is_numeric(f.dataType)]
 
 
-def missing_expr(df: DataFrame, name: str) -> Column:
-    return is_missing(column(name), field(df, name).dataType)
-
-
 def present_double(df: DataFrame, name: str) -> Column:
     """Column ``name`` as double with NaN as null."""
     dtype = field(df, name).dataType

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from tablewright.functions.missing import column, field, is_floating, is_missing, present_double, sql_missing
-from tablewright.operators.quantiles import wide_quantiles
+from tablewright.operators.quantiles import column_quartiles, wide_quantiles
 
 
 def iqr_bounds(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """``column_name, q1, median, q3, lower_bound, upper_bound`` per column, from
-    exact quartiles of all its non-missing values."""
-    q = wide_quantiles(df, columns, (0.25, 0.5, 0.75), ["q1", "median", "q3"]).drop("n")
+    exact quartiles of all its non-missing values; null for a column without any."""
+    q = column_quartiles(df, columns)
     iqr = F.col("q3") - F.col("q1")
     return q.select(
         "column_name", "q1", "median", "q3",

@@ -26,7 +26,7 @@ from tablewright.functions.missing import (
     sql_literal,
     sql_missing,
 )
-from tablewright.operators.quantiles import exact_quantiles, long_values, wide_quantiles
+from tablewright.operators.quantiles import column_quartiles, exact_quantiles, long_values, wide_quantiles
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -116,33 +116,11 @@ def nulls_by_row(df: DataFrame) -> DataFrame:
     )
 
 
-def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., column_name, count, mean, std, min, max)`` over non-missing values;
-    ``std`` is the sample deviation, null below two values.
-
-    Computed on the unpivoted ``(column_name, value)`` form: five aggregates
-    grouped by column keep the plan inside generated code however wide the
-    table is.
-    """
-    keys = [*by, "column_name"]
-    stats = long_values(df, columns, by).groupBy(*keys).agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-    )
-    if by:
-        return stats
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return F.broadcast(names).join(stats, "column_name", "left").select(
-        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean", "std", "min", "max"
-    )
-
-
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_COLUMNS = ["column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
-def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = (), exact: bool = True,
-             bounded_groups: bool | None = None) -> DataFrame:
+def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     ``exact=False`` keeps exact moments and uses bounded-error quartiles.
@@ -152,7 +130,7 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, by: Sequence[s
     if exact:
         # Moments come from the quantile engine's first pass: one scan less.
         q = wide_quantiles(df, columns, QUARTILES, ["p25", "p50", "p75"], by=by,
-                           bounded_groups=bounded_groups, with_moments=True)
+                           with_moments=True)
         q = q.withColumn("count", F.col("n").cast("bigint"))
         if by:
             return q.select(*by, *DESCRIBE_COLUMNS)
@@ -229,20 +207,6 @@ def _sql_num(x: float) -> str:
     return f"({float(x)!r}D)"
 
 
-def sql_bin(value: str, edges: Sequence[float], closed: str) -> str:
-    """SQL CASE giving the bin index of ``value`` over ``edges`` (null outside)."""
-    n = len(edges) - 1
-    arms = []
-    for i in range(n):
-        lo, hi = _sql_num(edges[i]), _sql_num(edges[i + 1])
-        if closed == "right":
-            cond = f"{value} > {lo} AND {value} <= {hi}"
-        else:
-            cond = f"{value} >= {lo} AND {value} {'<=' if i == n - 1 else '<'} {hi}"
-        arms.append(f"WHEN {cond} THEN {i}")
-    return f"(CASE {' '.join(arms)} END)"
-
-
 def _binned(df: DataFrame, columns: Sequence[str], bins: int, closed: str) -> DataFrame:
     """Counts per (column, bin) with every bin listed.
 
@@ -350,13 +314,13 @@ def quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float] = QU
 def group_quantiles(df: DataFrame, by: str, name: str, probs=QUARTILES, names=("q1", "median", "q3")) -> DataFrame:
     """Per non-null ``by``: ``n`` non-missing values of ``name`` and its exact quantiles."""
     base = df.filter(column(by).isNotNull())
-    return wide_quantiles(base, [name], probs, list(names), by=[by], bounded_groups=False).drop("column_name")
+    return wide_quantiles(base, [name], probs, list(names), by=[by]).drop("column_name")
 
 
 def boxplot_stats(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values on or inside the k-IQR fences) and
     the count of values outside the fences, per column."""
-    q = wide_quantiles(df, columns, QUARTILES, ["q1", "median", "q3"]).drop("n")
+    q = column_quartiles(df, columns)
     fences = q.withColumn("lf", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "uf", F.col("q3") + k * (F.col("q3") - F.col("q1"))
     )
@@ -459,7 +423,7 @@ def distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 __all__ = [
     "table_shape", "table_info", "nulls_by_column", "null_columns_above", "nulls_by_group", "nulls_by_row",
-    "moments", "describe", "summarize", "value_counts", "binned_counts", "histogram", "profile_value_counts",
+    "describe", "summarize", "value_counts", "binned_counts", "histogram", "profile_value_counts",
     "quantiles", "group_quantiles", "boxplot_stats", "pairwise_regression", "scatter_density", "group_mean",
     "distinct_counts", "exact_quantiles",
 ]

@@ -13,7 +13,8 @@ distinct value of a group in one final task, and ``percentile_approx`` /
 3. a window over each (group, column, p) bracket, which holds only the
    bracket's distinct values, walks the running count to the target ranks.
 
-Nothing proportional to the data reaches one task or the driver, and the
+A window partition holds the distinct values of one bracket, about
+``4 / accuracy`` of the column's rows at most. The
 bracket is checked: if a sketch ever missed its bound the query fails rather
 than return a wrong value.
 """
@@ -28,6 +29,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.missing import quote, sql_double, sql_literal
 
 DEFAULT_ACCURACY = 10_000
+# Parts into which the distinct values of one group are dealt.
+GROUP_PARTS = 32
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -47,15 +50,12 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     accuracy: int = DEFAULT_ACCURACY,
-    bounded_groups: bool | None = None,
     with_moments: bool = False,
 ) -> DataFrame:
     """Exact interpolated quantiles: ``(by..., column_name, p, n, value)``.
 
     One row per (group, column, p) for every group and column holding at
-    least one value. ``bounded_groups`` says the number of groups is small
-    enough to broadcast the per-group brackets; it defaults to True without
-    ``by``. ``with_moments`` adds ``mean``, ``std`` (sample), ``min`` and
+    least one value. ``with_moments`` adds ``mean``, ``std`` (sample), ``min`` and
     ``max`` from the same first pass.
     """
     by = list(by)
@@ -87,20 +87,27 @@ def exact_quantiles(
     brackets = brackets.selectExpr(
         "*", "floor(p * (n - 1)) AS r_lo", "ceil(p * (n - 1)) AS r_hi", "p * (n - 1) - floor(p * (n - 1)) AS frac"
     )
-    if bounded_groups is None:
-        bounded_groups = not by
-    if bounded_groups:
-        brackets = F.broadcast(brackets)
+    match = keys
+    if by:
+        # Equal values of a group are counted before they travel, and the group's
+        # brackets are met in several parts, so a large group is spread over tasks.
+        match = [*keys, "part"]
+        part = F.pmod(F.xxhash64("value"), F.lit(GROUP_PARTS)).cast("int").alias("part")
+        values = values.groupBy(*keys, "value").agg(F.count("*").alias("c")).select("*", part)
+        brackets = brackets.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUP_PARTS - 1))))
+    else:
+        # One row per column and probability.
+        values, brackets = values.withColumn("c", F.lit(1).cast("long")), F.broadcast(brackets)
 
     # Values below a bracket collapse into one null-valued group per bracket
     # before the shuffle; only the bracket's distinct values travel.
     inside = (
-        values.join(brackets, keys)
+        values.join(brackets, match)
         .where("value <= hi")
         .selectExpr(*qkeys, "p", "n", "r_lo", "r_hi", "frac", "mean", "std", "vmin", "vmax",
-                    "CASE WHEN value >= lo THEN value END AS v")
+                    "CASE WHEN value >= lo THEN value END AS v", "c")
         .groupBy(*keys, "p", "n", "r_lo", "r_hi", "frac", "mean", "std", "vmin", "vmax", "v")
-        .agg(F.count("*").alias("c"))
+        .agg(F.sum("c").alias("c"))
     )
     w = Window.partitionBy(*keys, "p").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -153,6 +160,13 @@ def wide_quantiles(
     )
 
 
+def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``column_name, q1, median, q3`` of every column, null where it has no values."""
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    quartiles = wide_quantiles(df, columns, (0.25, 0.5, 0.75), ["q1", "median", "q3"]).drop("n")
+    return names.join(quartiles, "column_name", "left")
+
+
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = DEFAULT_ACCURACY
 ) -> DataFrame:

@@ -79,12 +79,6 @@ def filter_in(df: DataFrame, name: str, values: Sequence) -> DataFrame:
     return df.filter(column(name).isin(list(values)))
 
 
-def filter_range(df: DataFrame, name: str, lo: float, hi: float, inside: bool = True) -> DataFrame:
-    """Rows strictly inside ``(lo, hi)``, or strictly outside it."""
-    c = column(name)
-    return df.filter((c > lo) & (c < hi) if inside else (c < lo) | (c > hi))
-
-
 def latest_order_key(date: Column, tiebreak: Column) -> Column:
     """Sort key under which the latest row is the greatest.
 

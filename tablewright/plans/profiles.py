@@ -109,7 +109,7 @@ def describe_by_landuse(spark: SparkSession, tables_dir: str) -> DataFrame:
     parcels = parcels_table(spark, tables_dir).filter(F.col("propertylandusetypeid").isNotNull())
     codes = parcels.select("propertylandusetypeid").distinct()
     stats = profiling.describe(
-        parcels, ["calculatedfinishedsquarefeet"], by=["propertylandusetypeid"], bounded_groups=False
+        parcels, ["calculatedfinishedsquarefeet"], by=["propertylandusetypeid"]
     ).drop("column_name")
     lookup = read_table(spark, tables_dir, "propertylandusetype")
     out = codes.join(stats, "propertylandusetypeid", "left").join(lookup, "propertylandusetypeid", "left")

@@ -15,7 +15,7 @@ from tablewright.functions.features import COUNTY_BY_FIPS, county, property_feat
 from tablewright.operators import cleaning, relational
 from tablewright.operators.preprocessing import fit_one_hot, split_three_way
 from tablewright.schemas import LOOKUPS, PARCEL_COLUMNS
-from tablewright.session import materialize
+from tablewright.session import stage
 from tablewright.sources.tables import read_table
 
 # Land-use code of single-family homes.
@@ -90,15 +90,6 @@ def acquire_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     return acquire(load_property_tables(spark, tables_dir))
 
 
-def sales_with_parcels(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every sale row, repeats included, left-joined to its parcel and the
-    lookups, where the parcel has coordinates. No reduction per parcel."""
-    parcels = relational.filter_present(tables["parcels"], ["latitude", "longitude"]).drop("id")
-    joined = tables["parcel_sales"].join(parcels, "parcelid", "inner")
-    joined = with_descriptions(joined, tables)
-    return joined.select("parcelid", *SALE_COLUMNS, *PARCEL_ATTRIBUTES, *DESCRIPTION_COLUMNS)
-
-
 def add_features(df: DataFrame) -> DataFrame:
     """Add county, age, age_bin, taxrate, acres, acres_bin, sqft_bin and
     bath_bed_ratio as one projection."""
@@ -126,7 +117,7 @@ def county_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def prepare(df: DataFrame) -> DataFrame:
     """Four single-unit land uses, size outliers removed (refitted column by
     column), sparse columns then rows dropped at 0.5, three fixed columns dropped."""
-    out = materialize(relational.filter_in(df, "propertylandusetypeid", SINGLE_UNIT_LAND_USES))
+    out = stage(relational.filter_in(df, "propertylandusetypeid", SINGLE_UNIT_LAND_USES))
     out = cleaning.remove_outliers(out, OUTLIER_COLUMNS, 1.5)
     out = cleaning.handle_missing(out, 0.5, 0.5)
     return relational.drop_columns(out, FIXED_DROP)
@@ -178,7 +169,7 @@ def wrangle(tables: dict[str, DataFrame]) -> DataFrame:
     per_parcel = relational.numeric_values(parcels, keep=["parcelid"]).join(
         sale_max, "parcelid", "inner"
     )
-    kept = materialize(relational.filter_in(per_parcel, "propertylandusetypeid", SINGLE_UNIT_LAND_USES))
+    kept = stage(relational.filter_in(per_parcel, "propertylandusetypeid", SINGLE_UNIT_LAND_USES))
     kept = cleaning.remove_outliers(kept, OUTLIER_COLUMNS, 1.5)
     kept = cleaning.drop_sparse_columns(kept, 0.5)
     kept = relational.drop_columns(kept, FIXED_DROP)
@@ -218,4 +209,3 @@ def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parcels by build year ascending, missing years last, ties by parcelid."""
     return relational.sort_rows(parcels_table(spark, tables_dir), "yearbuilt", ["parcelid"])
-
