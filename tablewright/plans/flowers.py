@@ -6,11 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators import kmeans, profiling
+from tablewright.operators import kmeans, profiling, relational
 from tablewright.operators.preprocessing import fit_standard
 from tablewright.sources.tables import read_table
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
+# Headers of the survey's own files, which hold dots, and the names used here.
+SURVEY_HEADERS = {
+    "Sepal.Length": "sepal_length",
+    "Sepal.Width": "sepal_width",
+    "Petal.Length": "petal_length",
+    "Petal.Width": "petal_width",
+}
 SEED = 42
 
 
@@ -18,6 +25,11 @@ def blooms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "blooms")
 
 
+def rename_columns(survey: DataFrame) -> DataFrame:
+    """A survey file's rows with plain names for its measurements."""
+    return relational.rename_columns(survey, SURVEY_HEADERS)
+
+
 def with_areas(df: DataFrame) -> DataFrame:
     """Add sepal_area and petal_area, each length times width."""
     return df.withColumns({
