@@ -5,7 +5,7 @@ in two exchanges, both of packed NumPy arrays:
 
 1. every document sends the hashes of a few anchors, chosen so that any two
    equal runs share at least one anchor at the same place, and learns which of
-   them another document has too;
+   them another document, or another place of its own, has too;
 2. only runs around such anchors are hashed whole, with two independent hashes,
    and compared; a run goes when an earlier document holds it.
 
@@ -66,7 +66,7 @@ def drop_repeated_runs(docs: DataFrame, runs: Runs) -> DataFrame:
         turn = itertools.count()
         for rows, items in _items(batches, runs):
             prints, at = runs.anchors(hash_words(items), items.first)
-            yield _messages(rows, items.first, prints, None, at, owners, next(turn), False)
+            yield _messages(rows, items.first, prints, None, at, owners, next(turn), runs.within)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = itertools.count()
@@ -76,10 +76,7 @@ def drop_repeated_runs(docs: DataFrame, runs: Runs) -> DataFrame:
             checks, _ = window_hashes(hash_words(items, 1), items.first, runs.size, 1)
             yield _messages(rows, items.first, prints[near], checks[near], at[near], owners, next(turn), runs.within)
 
-    def shared(table: pa.Table) -> pa.Table:
-        return _answers(table, False)
-
-    def later(table: pa.Table) -> pa.Table:
+    def repeats(table: pa.Table) -> pa.Table:
         return _answers(table, runs.within)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,8 +87,8 @@ def drop_repeated_runs(docs: DataFrame, runs: Runs) -> DataFrame:
         places = messages.groupBy("owner").applyInArrow(answer, "row_key long, place binary")
         return places.groupBy("row_key").agg(F.collect_list("place").alias("places"))
 
-    near = texts.join(found(texts.mapInArrow(anchors, _MESSAGE), shared), "row_key")
-    repeated = found(near.mapInArrow(windows, _MESSAGE), later)
+    near = texts.join(found(texts.mapInArrow(anchors, _MESSAGE), repeats), "row_key")
+    repeated = found(near.mapInArrow(windows, _MESSAGE), repeats)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return texts.join(repeated, "row_key", "left").mapInArrow(remove, f"doc_id {kind}, n_items long, n_removed long, text string")
 
@@ -117,9 +114,10 @@ def _judge(prints: np.ndarray, checks: np.ndarray | None, ids: np.ndarray, at: n
     """Order entries by hash; tell which are repeated, and which speak for their hash.
 
     Without ``checks`` the entries are anchors: all that two documents share are
-    repeated. With them they are runs: those after the first are.
+    repeated, and ``within`` a document all that stand at two of its places. With
+    them they are runs: those after the first are.
     """
-    order = np.lexsort((ids, prints) if checks is None else (at, ids, checks, prints))
+    order = np.lexsort((at, ids, prints) if checks is None else (at, ids, checks, prints))
     prints, ids, at = prints[order], ids[order], at[order]
     new = np.ones(len(order), bool)
     new[1:] = prints[1:] != prints[:-1]
@@ -128,10 +126,11 @@ def _judge(prints: np.ndarray, checks: np.ndarray | None, ids: np.ndarray, at: n
     starts = np.flatnonzero(new)
     group = np.cumsum(new) - 1
     lead = ids == ids[starts][group]
-    if checks is None:
-        return order, ids[starts][group] != ids[np.append(starts[1:], len(order))[group] - 1], lead
     if within:
         lead &= at == at[starts][group]
+    if checks is None:
+        alone = np.logical_and.reduceat(lead, starts) if len(starts) else lead
+        return order, ~alone[group], lead
     return order, ~lead, lead
 
 

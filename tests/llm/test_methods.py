@@ -94,6 +94,12 @@ def test_repeated_lines(docs):
     assert {r.doc_id: r[1:] for r in drop_repeated_lines(docs(rows)).collect()} == expected
 
 
+def test_lines_repeated_within_one_document(docs):
+    rows = [(1, "a\nb\nc\na\nb\nc"), (2, "d\ne\nf\ng"), (3, "h\ni\nj\nk\nh\ni\nj")]
+    found = {r.doc_id: (r.n_removed, r.text) for r in drop_repeated_lines(docs(rows)).collect()}
+    assert found == {1: (3, "a\nb\nc"), 2: (0, "d\ne\nf\ng"), 3: (3, "h\ni\nj\nk")}
+
+
 def fingerprint(text):
     words = text.lower().split()
     shingles = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
