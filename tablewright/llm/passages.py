@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.documents import read_documents
 from tablewright.llm.repeated_runs import Runs, drop_repeated_runs
-from tablewright.llm.words import find_words, window_hashes
+from tablewright.llm.words import Words, find_words, window_hashes
 
 # Perfect difference sets: every nonzero remainder is a difference of two members.
 COVERS = {
@@ -34,14 +34,15 @@ def repeated_passages(size: int) -> Runs:
     length = size - period + 1
     covered = np.isin(np.arange(period), COVERS[period])
 
-    def anchors(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def anchors(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        first = words.first
         prints, at = window_hashes(hashes, first, length)
         document = np.searchsorted(first, at, "right") - 1
         # A document shorter than a passage can't hold one.
         use = covered[(at - first[document]) % period] & (np.diff(first)[document] >= size)
         return prints[use], at[use]
 
-    return Runs(find_words, size, anchors, length, b" ", False)
+    return Runs(find_words, (size,), anchors, length, b" ", False)
 
 
 def drop_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:

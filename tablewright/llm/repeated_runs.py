@@ -37,17 +37,19 @@ _NO_ID = np.iinfo(np.int64).max
 class Runs(NamedTuple):
     """How texts are cut into items, and which runs of items count as repeated.
 
-    ``split`` finds the items, ``size`` is the length of a run, ``anchors``
+    ``split`` finds the items, ``sizes`` are the lengths of runs, ``anchors``
     returns ``(hashes, first items)`` of the anchors, each ``anchor_size`` items
     long. With ``within`` a run also goes when its own document holds it earlier.
+    ``chosen`` tells which runs of a length, given by their first items, to compare.
     """
 
     split: Callable[[np.ndarray, np.ndarray], Words]
-    size: int
-    anchors: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    sizes: tuple[int, ...]
+    anchors: Callable[[Words, np.ndarray], tuple[np.ndarray, np.ndarray]]
     anchor_size: int
     separator: bytes
     within: bool
+    chosen: Callable[[Words, int, np.ndarray], np.ndarray] = lambda items, size, at: np.ones(len(at), bool)
 
 
 def drop_repeated_runs(docs: DataFrame, runs: Runs) -> DataFrame:
@@ -65,23 +67,30 @@ def drop_repeated_runs(docs: DataFrame, runs: Runs) -> DataFrame:
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = itertools.count()
         for rows, items in _items(batches, runs):
-            prints, at = runs.anchors(hash_words(items), items.first)
-            yield _messages(rows, items.first, prints, None, at, owners, next(turn), runs.within)
+            prints, at = runs.anchors(items, hash_words(items))
+            yield _messages(rows, items.first, prints, None, at, np.zeros(len(at), np.int64), 1, owners, next(turn), runs.within)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = itertools.count()
         for rows, items in _items(batches, runs):
-            prints, at = window_hashes(hash_words(items), items.first, runs.size)
-            near = _cover(rows, items.first, runs.anchor_size - runs.size, 1)[at]
-            checks, _ = window_hashes(hash_words(items, 1), items.first, runs.size, 1)
-            yield _messages(rows, items.first, prints[near], checks[near], at[near], owners, next(turn), runs.within)
+            hashes, others = hash_words(items), hash_words(items, 1)
+            parts = []
+            for kind, size in enumerate(runs.sizes):
+                prints, at = window_hashes(hashes, items.first, size)
+                near = _cover(rows, items.first, runs.anchor_size - size, 1)[at] & runs.chosen(items, size, at)
+                checks, _ = window_hashes(others, items.first, size, 1)
+                parts.append((prints[near], checks[near], at[near], np.full(near.sum(), kind)))
+            yield _messages(rows, items.first, *map(np.concatenate, zip(*parts)), len(runs.sizes), owners, next(turn), runs.within)
 
     def repeats(table: pa.Table) -> pa.Table:
         return _answers(table, runs.within)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, items in _items(batches, runs):
-            yield _remaining(rows, items, _cover(rows, items.first, 0, runs.size), runs.separator)
+            gone = np.zeros(items.first[-1], bool)
+            for kind, size in enumerate(runs.sizes):
+                gone |= _cover(rows, items.first, 0, size, kind, len(runs.sizes))
+            yield _remaining(rows, items, gone, runs.separator)
 
     def found(messages: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
         places = messages.groupBy("owner").applyInArrow(answer, "row_key long, place binary")
@@ -99,12 +108,13 @@ def _items(batches: Iterator[pa.RecordBatch], runs: Runs) -> Iterator[tuple[pa.R
             yield rows, runs.split(data, offsets)
 
 
-def _cover(rows: pa.RecordBatch, first: np.ndarray, low: int, high: int) -> np.ndarray:
-    """Which items lie from ``low`` to below ``high`` of a place found in their document."""
+def _cover(rows: pa.RecordBatch, first: np.ndarray, low: int, high: int, kind: int = 0, kinds: int = 1) -> np.ndarray:
+    """Which items lie from ``low`` to below ``high`` of a place of this kind found in their document."""
     marks = np.zeros(first[-1] + 1, np.int32)
     for row, places in enumerate(rows.column("places").to_pylist()):
         if places:
-            at = np.frombuffer(b"".join(places), np.uint32).astype(np.int64) + first[row]
+            at = np.frombuffer(b"".join(places), np.uint32).astype(np.int64)
+            at = at[at % kinds == kind] // kinds + first[row]
             np.add.at(marks, np.maximum(at + low, first[row]), 1)
             np.add.at(marks, np.minimum(at + high, first[row + 1]), -1)
     return np.cumsum(marks[:-1]) > 0
@@ -134,15 +144,18 @@ def _judge(prints: np.ndarray, checks: np.ndarray | None, ids: np.ndarray, at: n
     return order, ~lead, lead
 
 
-def _messages(rows: pa.RecordBatch, first: np.ndarray, prints: np.ndarray, checks: np.ndarray | None, at: np.ndarray, owners: int, turn: int, within: bool) -> pa.RecordBatch:
-    """What a chunk of documents sends: one row per owner, and one of settled places."""
+def _messages(rows: pa.RecordBatch, first: np.ndarray, prints: np.ndarray, checks: np.ndarray | None, at: np.ndarray, kind: np.ndarray, kinds: int, owners: int, turn: int, within: bool) -> pa.RecordBatch:
+    """What a chunk of documents sends: one row per owner, and one of settled places.
+
+    A place is sent as its number in the document times ``kinds``, plus its kind.
+    """
     ids = rows.column("doc_id").cast(pa.int64()).fill_null(_NO_ID).to_numpy(zero_copy_only=False)
     keys = rows.column("row_key").to_numpy(zero_copy_only=False)
     document = np.searchsorted(first, at, "right") - 1
     fresh = np.zeros(len(keys), bool)
     fresh[np.unique(keys, return_index=True)[1]] = True
     use = fresh[document]
-    prints, at, document = prints[use], at[use], document[use]
+    prints, at, kind, document = prints[use], at[use], kind[use], document[use]
     checks = None if checks is None else checks[use]
     order, repeated, lead = _judge(prints, checks, ids[document], at, within)
     out = []
@@ -150,7 +163,7 @@ def _messages(rows: pa.RecordBatch, first: np.ndarray, prints: np.ndarray, check
     def add(owner: int, chosen: np.ndarray, hashed: bool) -> None:
         if len(chosen):
             here, index = np.unique(document[chosen], return_inverse=True)
-            place = (at[chosen] - first[document[chosen]]).astype(np.uint32)
+            place = ((at[chosen] - first[document[chosen]]) * kinds + kind[chosen]).astype(np.uint32)
             hashes = [prints[chosen].tobytes(), None if checks is None else checks[chosen].tobytes()] if hashed else [None, None]
             out.append([owner, *hashes, index.astype(np.uint32).tobytes(), place.tobytes(), ids[here].tobytes(), keys[here].tobytes()])
 

@@ -100,6 +100,25 @@ def test_lines_repeated_within_one_document(docs):
     assert found == {1: (3, "a\nb\nc"), 2: (0, "d\ne\nf\ng"), 3: (3, "h\ni\nj\nk")}
 
 
+def test_single_lines_and_pairs(docs):
+    rng = random.Random(6)
+    lines = ["", "one", "two", "two words", "other two", "now three words", "a line of five words"]
+    rows = [(i, "\n".join(rng.choices(lines, k=rng.randint(0, 5)) + [f"text {i}"] * (i % 3))) for i in range(80)]
+    seen, expected = set(), {}
+    for i, t in rows:
+        lines = t.split("\n")
+        gone = [False] * len(lines)
+        for k in range(len(lines)):
+            for size in range(1, min(3, len(lines) - k) + 1):
+                run = tuple(lines[k : k + size])
+                if size == 3 or len(" ".join(run).split()) >= 3:
+                    if run in seen:
+                        gone[k : k + size] = [True] * size
+                    seen.add(run)
+        expected[i] = (len(lines), sum(gone), "\n".join(x for x, g in zip(lines, gone) if not g))
+    assert {r.doc_id: r[1:] for r in drop_repeated_lines(docs(rows)).collect()} == expected
+
+
 def fingerprint(text):
     words = text.lower().split()
     shingles = [" ".join(words[k : k + 4]) for k in range(max(1, len(words) - 3))] if words else []
