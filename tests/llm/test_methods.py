@@ -229,6 +229,17 @@ def test_benchmark_matches(spark, docs):
     assert found == {0: (1, 1.0), 1: (1, 0.9), 2: (1, 0.8), 3: (1, 1.0)}
 
 
+def test_edits_that_leave_short_runs(spark, docs):
+    item = [f"w{i}" for i in range(40)]
+    extra = [x for k, w in enumerate(item) for x in ([w, "extra"] if k % 3 == 2 else [w])]
+    changed = ["changed" if k in (3, 7, 11) else f"v{k}" for k in range(15)]
+    short = "u0 u1 extra u2 u3 extra u4 u5 extra u6 u7 extra u8 u9".split()
+    texts = [" ".join(["before"] * 30 + x + ["after"] * 30) for x in (extra, changed, short)]
+    items = [(1, " ".join(item)), (2, " ".join(f"v{k}" for k in range(15))), (3, " ".join(f"u{k}" for k in range(10)))]
+    found = {(r.doc_id, r.item_id, round(r.similarity, 4)) for r in benchmark_matches(docs(enumerate(texts)), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found == {(0, 1, 0.8375), (1, 2, 0.8), (2, 3, 0.8)}
+
+
 def test_additive_model_learns_interactions():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(6000, 4))
