@@ -1,6 +1,6 @@
 """Find benchmark items that training documents hold, copied or edited.
 
-Items are looked up by n-grams that are rare in the corpus, short enough to stand in edited copies.
+Items are looked up by n-grams so short that every copy to be found holds one unchanged.
 Around every hit that has enough words of the item, the item is aligned with the document
 by Smith-Waterman, word by word. Case and ASCII punctuation don't matter.
 
@@ -106,37 +106,6 @@ def _hits(seeds: np.ndarray, prints: np.ndarray) -> np.ndarray:
     return maybe[seeds[at] == prints[maybe]]
 
 
-def _count_seeds(docs: DataFrame, items: Items) -> np.ndarray:
-    """How often each seed stands in the whole corpus."""
-    seeds = np.unique(items.seeds)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(seeds), np.int64)
-        for batch in batches:
-            for _, data, offsets in chunks(batch, fold_case=True):
-                words, hashes = _words(data, offsets)
-                prints, _, _ = _seeds(hashes, words.first, items.lengths)
-                total += np.bincount(np.searchsorted(seeds, prints[_hits(seeds, prints)]), minlength=len(seeds))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["seed", "n"])
-
-    sums = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
-    result = np.zeros(len(seeds), np.int64)
-    result[sums["seed"].to_numpy()] = sums["n"].to_numpy()
-    return result[np.searchsorted(seeds, items.seeds)]
-
-
-def _rare_seeds(docs: DataFrame, items: Items) -> Items:
-    """Without seeds over ten times as frequent as is usual for their item.
-
-    The measure is the item's own, so one that much of the corpus repeats keeps its seeds.
-    """
-    n = _count_seeds(docs, items)
-    usual = pd.Series(n).groupby(items.seed_item).transform("median").to_numpy()
-    rare = n <= 10 * usual + 10
-    return items._replace(seeds=items.seeds[rare], seed_item=items.seed_item[rare], seed_at=items.seed_at[rare])
-
-
 def align(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """Best local alignment score of each item (a row) with its passage.
 
@@ -211,13 +180,13 @@ def _matches(items: Items, words: Words, hashes: np.ndarray, similarity: float)
     return best["d"].to_numpy(), best["i"].to_numpy(), best["s"].to_numpy()
 
 
-def _blocks(docs: DataFrame, benchmark: DataFrame, similarity: float) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, similarity: float) -> Iterator[Items]:
     items = benchmark.where("text is not null").select("item_id", "text")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     for block in range(blocks):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         if len(table):
-            yield _rare_seeds(docs, _read_items(table, similarity))
+            yield _read_items(table, similarity)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -240,7 +209,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
         return run
 
-    found = [docs.select("doc_id", "text").mapInArrow(search(items), schema) for items in _blocks(docs, benchmark, similarity)]
+    found = [docs.select("doc_id", "text").mapInArrow(search(items), schema) for items in _blocks(benchmark, similarity)]
     return reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
@@ -256,7 +225,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float =
 
         return run
 
-    for items in list(_blocks(docs, benchmark, similarity)):
+    for items in list(_blocks(benchmark, similarity)):
         docs = docs.mapInArrow(clean(items), docs.schema)
     return docs
 

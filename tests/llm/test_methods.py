@@ -240,6 +240,16 @@ def test_edits_that_leave_short_runs(spark, docs):
     assert found == {(0, 1, 0.8375), (1, 2, 0.8), (2, 3, 0.8)}
 
 
+def test_copies_known_by_a_common_phrase_only(spark, docs):
+    stem = [f"stem{i}" for i in range(8)]
+    item = stem + [f"w{i}" for i in range(8, 24)]
+    edited = ["changed" if k in (8, 12, 16, 20) else w for k, w in enumerate(item)]
+    texts = [" ".join(edited)] + [" ".join([*stem, f"other{i}"]) for i in range(300)]
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = [(r.doc_id, round(r.similarity, 3)) for r in benchmark_matches(docs(enumerate(texts)), bench).collect()]
+    assert found == [(0, 0.833)]
+
+
 def test_additive_model_learns_interactions():
     rng = np.random.default_rng(0)
     x = rng.normal(size=(6000, 4))
