@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import read_documents
-from tablewright.llm.words import Words, chunks, distinct_words, find_words, lower
+from tablewright.llm.words import Words, chunks, distinct_words, find_words, lower, word_texts
 from tablewright.session import materialize
 
 #: Word counts that every task holds; rarer words are looked up by a join.
@@ -152,14 +152,6 @@ class ContextTrie:
         return result
 
 
-def _texts(words: Words, chosen: np.ndarray) -> pa.Array:
-    """The chosen words as strings."""
-    size = words.ends[chosen] - words.starts[chosen]
-    offsets = np.append(0, np.cumsum(size))
-    data = words.data[np.arange(offsets[-1]) + np.repeat(words.starts[chosen] - offsets[:-1], size)]
-    return pa.Array.from_buffers(pa.large_string(), len(chosen), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
 def _word_counts(docs: DataFrame) -> DataFrame:
     """``key`` (a hash), ``text`` and count ``n`` of every distinct word."""
 
@@ -183,7 +175,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
                 words = find_words(lower(data), offsets)
                 codes, hashes, seen = distinct_words(words)
                 n = np.bincount(codes, minlength=len(hashes))
-                held.append(pa.table({"key": hashes.view(np.int64), "text": _texts(words, seen), "n": n}))
+                held.append(pa.table({"key": hashes.view(np.int64), "text": word_texts(words, seen), "n": n}))
             if sum(map(len, held)) > GATHERED_WORDS:
                 yield from send()
         if held:

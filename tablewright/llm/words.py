@@ -102,6 +102,14 @@ def distinct_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, hashes, seen
 
 
+def word_texts(words: Words, chosen: np.ndarray) -> pa.Array:
+    """The chosen words as strings."""
+    size = words.ends[chosen] - words.starts[chosen]
+    offsets = np.append(0, np.cumsum(size))
+    data = words.data[np.arange(offsets[-1]) + np.repeat(words.starts[chosen] - offsets[:-1], size)]
+    return pa.Array.from_buffers(pa.large_string(), len(chosen), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def power_table(base: int, size: int) -> np.ndarray:
     """``base`` to the powers 0 to ``size - 1``, modulo 2**64."""
     powers = np.full(size, base, np.uint64)
