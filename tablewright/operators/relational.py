@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -51,6 +52,24 @@ def attach_columns(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right, list(key), how)
 
 
+def align(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Both tables side by side, a row for every ``key`` that either has.
+
+    Each side should hold a key at most once, so that no side multiplies the other.
+    Columns of the side that lacks the key are null; name clashes are refused. Null
+    keys match nothing and keep their rows.
+    """
+    shared = (set(left.columns) & set(right.columns)) - {key}
+    if shared:
+        raise ValueError(f"both sides have {', '.join(sorted(shared))}")
+    return left.join(right, key, "full_outer")
+
+
+def stack(tables: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all tables under each other by column name, copies kept."""
+    return functools.reduce(union_all, tables)
+
+
 def drop_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Drop the named columns; names not present are ignored."""
     present = [n for n in names if n in df.columns]

@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.plans import customers, flowers, profiles, properties, sales
+from tablewright.plans import customers, flowers, homes, profiles, properties, sales
 from tablewright.session import build_session
 
 # Jobs that write a table, with the key their rows are clustered by.
@@ -28,6 +28,9 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]] = {
     "wrangle_properties": (properties.wrangle_properties, "parcelid"),
     "ingest_parcel_sales": (sales.ingest_parcel_sales, "id"),
     "latest_per_key": (sales.latest_per_key, "parcelid"),
+    "parcel_sale_history": (sales.parcel_sale_history, "parcelid"),
+    "code_usage": (properties.code_usage, None),
+    "estimate_error_report": (homes.estimate_error_report, None),
     "describe": (profiles.describe, None),
     "summarize": (profiles.summarize, None),
     "nulls_by_column": (profiles.nulls_by_column, None),
@@ -39,6 +42,9 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]] = {
 TABLE_SETS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "create_cluster": customers.create_cluster_tables,
     "segment_customers": customers.segment_customer_tables,
+    "training_homes": homes.training_home_tables,
+    "segment_homes": homes.segment_home_tables,
+    "predict_estimate_error": homes.predict_estimate_error_tables,
 }
 
 

@@ -206,6 +206,25 @@ def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parcels.join(sales, "parcelid", "inner").select(*parcels.columns, "logerror", "transactiondate")
 
 
+def code_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many parcels use each code of the seven lookups.
+
+    Unused codes count zero; codes that only the parcels have lack a description.
+    The parcels are read once: each record gives up to seven codes, which are counted
+    before they travel.
+    """
+    codes = relational.stack([
+        read_table(spark, tables_dir, table).select(
+            F.lit(table).alias("lookup"), F.col(code).alias("code"), F.col(desc).alias("description"))
+        for table, code, desc in LOOKUPS
+    ])
+    cells = F.array(*[F.struct(F.lit(table).alias("lookup"), F.col(code).alias("code")) for table, code, _ in LOOKUPS])
+    used = parcels_table(spark, tables_dir).select(F.inline(cells)).where("code is not null")
+    counts = used.groupBy("lookup", "code").agg(F.count("*").alias("n"))
+    return relational.attach_columns(codes.where("code is not null"), counts, ["lookup", "code"], "full_outer").select(
+        "lookup", "code", "description", F.coalesce("n", F.lit(0)).alias("n"))
+
+
 def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parcels by build year ascending, missing years last, ties by parcelid."""
     return relational.sort_rows(parcels_table(spark, tables_dir), "yearbuilt", ["parcelid"])

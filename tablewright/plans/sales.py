@@ -67,6 +67,22 @@ def unmatched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.join(parcels, "parcelid", "left_anti").select("id", "parcelid", "logerror", "transactiondate")
 
 
+def parcel_sale_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every parcel on record or in the feed: its record, number of distinct sales,
+    known first and last sale date, and mean logerror.
+
+    Sales are reduced to one row per parcel before they meet the records, so a
+    parcel with very many of them adds one row to the join like any other.
+    """
+    history = distinct_sales(sales_table(spark, tables_dir)).groupBy("parcelid").agg(
+        F.count("*").alias("n_sales"), F.min("transactiondate").alias("first_sale"),
+        F.max("transactiondate").alias("last_sale"), F.avg("logerror").alias("mean_logerror"))
+    records = read_table(spark, tables_dir, "parcels").select("parcelid", F.col("id").alias("record_id"))
+    return relational.align(records, history, "parcelid").select(
+        "parcelid", "record_id", F.coalesce("n_sales", F.lit(0)).alias("n_sales"),
+        "first_sale", "last_sale", "mean_logerror")
+
+
 def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` sale rows by id (copies are separate rows)."""
     return relational.head_rows(sales_table(spark, tables_dir), ["id"], n)

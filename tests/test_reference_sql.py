@@ -9,7 +9,7 @@ import os
 import pytest
 
 from compare import duck, same_rows
-from tablewright.plans import customers, flowers, profiles, properties, reference_sql, sales
+from tablewright.plans import customers, flowers, homes, profiles, properties, reference_sql, sales
 
 JOBS = {
     "acquire_properties": properties.acquire_properties,
@@ -26,6 +26,9 @@ JOBS = {
     "sales_per_parcel_counts": sales.sales_per_parcel_counts,
     "repeated_sale_rows": sales.repeated_sale_rows,
     "unmatched_sales": sales.unmatched_sales,
+    "parcel_sale_history": sales.parcel_sale_history,
+    "code_usage": properties.code_usage,
+    "estimate_error_report": homes.estimate_error_report,
     "head_rows": sales.head_rows,
     "table_shape": profiles.table_shape,
     "table_info": profiles.table_info,
