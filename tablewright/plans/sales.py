@@ -6,13 +6,15 @@ parcels that are not on record, and carries late and undated rows.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators import relational
 from tablewright.plans.properties import SALE_COLUMNS, latest_sale_per_parcel
+from tablewright.session import materialize
+from tablewright.sources.manifest import Manifests
 from tablewright.sources.tables import read_table
 
 
@@ -91,46 +93,60 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
 class LatestSalesTable:
     """A stored table of each parcel's latest sale, kept current by merging batches.
 
-    Every merge writes a new version, a folder of plain Parquet files with one row
-    per parcel; Spark marks it with ``_SUCCESS`` when it is whole. The version
-    being read is never overwritten, and one left unfinished by a stop is passed
-    over, so the batch can simply be merged again. The latest-sale rule is
-    associative and idempotent: any batch split or order gives the same table, and
-    merging a batch twice changes nothing. One writer at a time; earlier versions
-    stay until the table's owner retires them.
+    Parcels are dealt to buckets by a hash of their number. A merge reads and rewrites
+    only the buckets that its batch touches, in a folder of its own, and then commits a
+    manifest that names the folder of every bucket. A merge that was stopped leaves
+    the table as it was, so its batch can simply be merged again. The latest-sale rule
+    is associative and idempotent: any batch split or order gives the same table, and
+    merging a batch twice changes nothing. One writer at a time.
+
+    ``buckets`` counts when the table is made; afterwards it keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _versions(self) -> dict[int, bool]:
-        """Version numbers in the folder, and whether each is whole."""
-        jvm = self.spark._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.path)
-        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not files.exists(folder):
-            return {}
-        found = [s.getPath() for s in files.listStatus(folder) if s.getPath().getName().startswith("version-")]
-        done = jvm.org.apache.hadoop.fs.Path
-        return {int(p.getName()[8:]): files.exists(done(p, "_SUCCESS")) for p in found}
-
-    def current_path(self) -> str | None:
-        """The folder of the newest whole version; none before the first merge."""
-        whole = [n for n, done in self._versions().items() if done]
-        return os.path.join(self.path, f"version-{max(whole):09d}") if whole else None
+    SCHEMA = "parcelid bigint, id bigint, logerror double, transactiondate date"
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark, self.path, self.buckets = spark, path, buckets
+        self.manifests = Manifests(spark, path)
+
+    def _state(self) -> dict:
+        return self.manifests.read() or {"buckets": self.buckets, "folders": {}}
+
+    def _read(self, folders: dict[str, str]) -> DataFrame:
+        """The rows of the given buckets, each in its folder."""
+        if not folders:
+            return self.spark.createDataFrame([], self.SCHEMA)
+        paths = [f"{self.path}/{folder}/bucket={bucket}" for bucket, folder in sorted(folders.items())]
+        return self.spark.read.schema(self.SCHEMA).parquet(*paths)
 
     def current(self) -> DataFrame:
-        path = self.current_path()
-        schema = "parcelid bigint, id bigint, logerror double, transactiondate date"
-        return self.spark.read.schema(schema).parquet(path) if path else self.spark.createDataFrame([], schema)
+        return self._read(self._state()["folders"])
+
+    def unused(self) -> list[str]:
+        """Bucket folders that the table no longer reads.
+
+        Their owner may remove them once no query that began before the last merge is running.
+        """
+        used = {f"{folder}/bucket={bucket}" for bucket, folder in self._state()["folders"].items()}
+        files, path = self.manifests._files()
+        found = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(path, "merge-*/bucket=*")) or []
+        names = [f"{s.getPath().getParent().getName()}/{s.getPath().getName()}" for s in found]
+        return sorted(f"{self.path}/{name}" for name in names if name not in used)
 
     def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of sale rows into a new version of the table."""
-        rows = self.current().unionByName(batch.select("parcelid", *SALE_COLUMNS))
-        latest = latest_sale_per_parcel(rows).select("parcelid", *SALE_COLUMNS)
-        number = max(self._versions(), default=0) + 1
-        latest.write.parquet(os.path.join(self.path, f"version-{number:09d}"))
+        """Merge one batch of sale rows into the buckets of its parcels."""
+        state = self._state()
+        bucket = F.pmod(F.xxhash64("parcelid"), F.lit(state["buckets"])).cast("int").alias("bucket")
+        # Read twice, for its buckets and its rows.
+        batch = materialize(latest_sale_per_parcel(batch.select("parcelid", *SALE_COLUMNS)))
+        touched = [str(r["bucket"]) for r in batch.select(bucket).distinct().collect()]
+        if not touched:
+            return
+        old = self._read({b: f for b, f in state["folders"].items() if b in touched})
+        latest = latest_sale_per_parcel(old.unionByName(batch)).select("parcelid", *SALE_COLUMNS, bucket)
+        folder = f"merge-{uuid.uuid4().hex}"
+        latest.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.path}/{folder}")
+        self.manifests.commit(state | {"folders": state["folders"] | dict.fromkeys(touched, folder)})
 
 
 def upsert_latest_sales(spark: SparkSession, table_path: str, batches: list[DataFrame]) -> DataFrame:

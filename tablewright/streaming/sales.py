@@ -10,6 +10,7 @@ losing or doubling rows:
 * ``start_latest``: keep each parcel's latest sale as streaming aggregate
   state and write the parcels that changed in each micro-batch to the
   latest-sale table;
+* ``start_errors``: running errors of the price estimates by county and month;
 * ``start_nulls``: running count and share of missing values per column.
 
 ``run_available`` processes everything that has landed and stops, which is
@@ -19,14 +20,17 @@ how a scheduled job or a test drives a stream to completion.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablewright.functions.features import county
 from tablewright.operators.relational import latest_per_key
 from tablewright.plans.sales import LatestSalesTable
 from tablewright.schemas import PARCEL_SALES
+from tablewright.sources.manifest import Manifests
 from tablewright.sources.tables import conform
 
 SALE_FIELDS = ["id", "parcelid", "logerror", "transactiondate"]
@@ -120,6 +124,60 @@ def start_nulls(spark: SparkSession, source_dir: str, result_dir: str, checkpoin
     return writer.start()
 
 
+def start_errors(spark: SparkSession, source_dir: str, parcels: DataFrame, result_dir: str, checkpoint_dir: str,
+                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running number of sales and sums of their estimate errors, by county and month.
+
+    A stream can't aggregate what it has deduplicated unless a watermark drops late
+    rows. So the stream itself only lets each sale id through once, however late, and
+    every micro-batch adds its few group sums to the stored ones. The commit names the
+    micro-batch: one that is replayed after a stop isn't added again. Sums are
+    decimals, so they don't depend on the order of arrival.
+
+    ``parcels`` is a fixed table with ``parcelid``, at most once each, and ``fips``.
+    """
+    feed = read_feed(spark, source_dir, max_files_per_trigger)
+    manifests = Manifests(spark, result_dir)
+    error = F.col("logerror").cast("decimal(28,18)")
+    keys = ["county", "month"]
+    counties = parcels.select("parcelid", county(F.col("fips")).alias("county"))
+
+    def add(sales: DataFrame, batch_id: int) -> None:
+        state = manifests.read()
+        if state and state["batch"] >= batch_id:
+            # Counted before the stop, but the stream still has to learn these ids.
+            sales.write.format("noop").mode("overwrite").save()
+            return
+        month = F.trunc("transactiondate", "month").alias("month")
+        fresh = sales.join(counties, "parcelid", "left").select("county", month, F.lit(1).cast("long").alias("n_sales"), error.alias("error"), F.abs(error).alias("abs_error"))
+        rows = fresh.unionByName(_read_sums(spark, result_dir, state))
+        folder = f"sums-{uuid.uuid4().hex}"
+        sums = [F.sum(c).cast(t).alias(c) for c, t in _SUMS.items()]
+        rows.groupBy(*keys).agg(*sums).coalesce(1).write.parquet(f"{result_dir}/{folder}")
+        manifests.commit({"batch": batch_id, "folder": folder})
+
+    writer = feed.dropDuplicates(["id"]).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+_SUMS = {"n_sales": "bigint", "error": "decimal(38,18)", "abs_error": "decimal(38,18)"}
+
+
+def _read_sums(spark: SparkSession, result_dir: str, state: dict | None) -> DataFrame:
+    schema = ", ".join(["county string", "month date", *[f"{c} {t}" for c, t in _SUMS.items()]])
+    if state is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{result_dir}/{state['folder']}")
+
+
+def read_errors(spark: SparkSession, result_dir: str) -> DataFrame:
+    """Sales, mean error and mean absolute error by county and month, as of the last micro-batch."""
+    sums = _read_sums(spark, result_dir, Manifests(spark, result_dir).read())
+    mean = lambda c: (F.col(c).cast("double") / F.col("n_sales"))
+    return sums.select("county", "month", "n_sales", mean("error").alias("mean_logerror"), mean("abs_error").alias("mean_abs_logerror"))
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination()

@@ -93,5 +93,5 @@ def test_quantile_jobs_at_larger_scale(spark, data_root, name):
 
 def test_every_sql_file_has_a_job_or_is_tested_elsewhere():
     elsewhere = {"upsert_latest_sales", "stream_ingest_sales", "stream_latest_sale_per_parcel",
-                 "stream_nulls_by_column", "scan_jdbc_table", "scan_sql_query"}
+                 "stream_nulls_by_column", "stream_estimate_error", "scan_jdbc_table", "scan_sql_query"}
     assert set(reference_sql.available()) <= set(JOBS) | elsewhere
