@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,7 +94,7 @@ def drop_repeated_runs(docs: DataFrame, runs: Runs) -> DataFrame:
             yield _remaining(rows, items, gone, runs.separator)
 
     def found(messages: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-        places = messages.groupBy("owner").applyInArrow(answer, "row_key long, place binary")
+        places = messages.groupBy("owner").applyInArrow(answer, "row_key long, place int")
         return places.groupBy("row_key").agg(F.collect_list("place").alias("places"))
 
     near = texts.join(found(texts.mapInArrow(anchors, _MESSAGE), repeats), "row_key")
@@ -111,12 +112,12 @@ def _items(batches: Iterator[pa.RecordBatch], runs: Runs) -> Iterator[tuple[pa.R
 def _cover(rows: pa.RecordBatch, first: np.ndarray, low: int, high: int, kind: int = 0, kinds: int = 1) -> np.ndarray:
     """Which items lie from ``low`` to below ``high`` of a place of this kind found in their document."""
     marks = np.zeros(first[-1] + 1, np.int32)
-    for row, places in enumerate(rows.column("places").to_pylist()):
-        if places:
-            at = np.frombuffer(b"".join(places), np.uint32).astype(np.int64)
-            at = at[at % kinds == kind] // kinds + first[row]
-            np.add.at(marks, np.maximum(at + low, first[row]), 1)
-            np.add.at(marks, np.minimum(at + high, first[row + 1]), -1)
+    places = rows.column("places")
+    at = places.flatten().to_numpy().view(np.uint32).astype(np.int64)
+    row = np.repeat(np.arange(len(places)), pc.fill_null(pc.list_value_length(places), 0).to_numpy())
+    row, at = row[at % kinds == kind], at[at % kinds == kind] // kinds
+    np.add.at(marks, np.maximum(at + first[row] + low, first[row]), 1)
+    np.add.at(marks, np.minimum(at + first[row] + high, first[row + 1]), -1)
     return np.cumsum(marks[:-1]) > 0
 
 
@@ -180,7 +181,7 @@ def _messages(rows: pa.RecordBatch, first: np.ndarray, prints: np.ndarray, check
 
 
 def _answers(table: pa.Table, within: bool) -> pa.Table:
-    """The repeated places among what one owner was sent, by row key."""
+    """The repeated places among what one owner was sent, a row for each."""
     keys, places, asked = [], [], []
     for batch in table.select(["prints", "checks", "document", "place", "ids", "row_keys"]).to_batches():
         for prints, checks, document, place, ids, row_keys in zip(*([x.as_buffer() for x in column] for column in batch.columns)):
@@ -198,12 +199,9 @@ def _answers(table: pa.Table, within: bool) -> pa.Table:
         keys.append(key[order[repeated]])
         places.append(at[order[repeated]])
     key, at = np.concatenate(keys), np.concatenate(places)
+    # Places of one document lie together, where they compress well.
     order = np.argsort(key, kind="stable")
-    distinct, starts = np.unique(key[order], return_index=True)
-    offsets = (np.append(starts, len(key)) * 4).astype(np.int64)
-    data = pa.py_buffer(at[order].tobytes())
-    packed = pa.Array.from_buffers(pa.large_binary(), len(distinct), [None, pa.py_buffer(offsets), data]).cast(pa.binary())
-    return pa.table({"row_key": pa.array(distinct, pa.int64()), "place": packed})
+    return pa.table({"row_key": key[order], "place": at[order].view(np.int32)})
 
 
 def _remaining(rows: pa.RecordBatch, items: Words, gone: np.ndarray, separator: bytes) -> pa.RecordBatch:
