@@ -10,12 +10,15 @@ distinct value of a group in one final task, and ``percentile_approx`` /
    about ``4 * n / accuracy`` values;
 2. one pass counts the values below each bracket and the count of every
    distinct value inside it;
-3. a window over each (group, column, p) bracket, which holds only the
+3. while a bracket may hold more distinct values than one task should walk, they
+   are cut into slices of similar size, and only the slices that hold a target
+   rank are kept;
+4. a window over each (group, column, p) bracket, which holds only the
    bracket's distinct values, walks the running count to the target ranks.
 
-A window partition holds the distinct values of one bracket, about
-``4 / accuracy`` of the column's rows at most. The
-bracket is checked: if a sketch ever missed its bound the query fails rather
+The first bracket holds about ``4 / accuracy`` of a column's rows, and each
+narrowing leaves a small part of that, so no window partition grows with the table.
+The bracket is checked: if a sketch ever missed its bound the query fails rather
 than return a wrong value.
 """
 
@@ -27,10 +30,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.missing import quote, sql_double, sql_literal
+from tablewright.session import materialize
 
 DEFAULT_ACCURACY = 10_000
 # Parts into which the distinct values of one group are dealt.
 GROUP_PARTS = 32
+# Distinct values that one task may walk.
+WALKED_VALUES = 200_000
+# Slices into which a narrowing cuts a bracket.
+SLICES = 100
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -44,6 +52,36 @@ def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -
     return df.selectExpr(*[quote(b) for b in by], f"inline(array({cells}))").where("value IS NOT NULL")
 
 
+def _narrowings(values: float) -> int:
+    """How often a bracket of so many values is to be narrowed. At most two slices
+    are left each time, and slices may be somewhat uneven."""
+    rounds = 0
+    while values > WALKED_VALUES:
+        values, rounds = values * 4 / SLICES, rounds + 1
+    return rounds
+
+
+def _narrow(inside: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of each bracket whose slice holds a target rank.
+
+    ``inside`` has a row with count ``c`` for every distinct value ``v`` and one without
+    ``v`` for all values below. Slices below the target join that row; those above go.
+    """
+    cuts = [i / SLICES for i in range(1, SLICES)]
+    slices = inside.groupBy(*keys).agg(F.percentile_approx("v", cuts, 10 * SLICES).alias("_cuts"))
+    number = "CASE WHEN v IS NULL THEN -1 ELSE size(filter(_cuts, x -> x < v)) END AS _slice"
+    sliced = inside.join(slices, list(keys)).selectExpr(*map(quote, inside.columns), number)
+    up_to = Window.partitionBy(*keys).orderBy("_slice")
+    sums = sliced.groupBy(*keys, "_slice").agg(F.sum("c").alias("c"), F.first("r_lo").alias("r_lo"), F.first("r_hi").alias("r_hi"))
+    sums = sums.withColumn("cum", F.sum("c").over(up_to))
+    wanted = sums.groupBy(*keys).agg(F.min(F.expr("CASE WHEN cum > r_lo THEN _slice END")).alias("_first"),
+                                     F.min(F.expr("CASE WHEN cum > r_hi THEN _slice END")).alias("_last"))
+    others = [c for c in inside.columns if c not in (*keys, "v", "c")]
+    kept = sliced.join(wanted, list(keys)).where("_slice <= _last")
+    kept = kept.withColumn("v", F.expr("CASE WHEN _slice >= _first THEN v END"))
+    return kept.groupBy(*keys, *others, "v").agg(F.sum("c").alias("c"))
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
@@ -109,6 +147,9 @@ def exact_quantiles(
         .groupBy(*keys, "p", "n", "r_lo", "r_hi", "frac", "mean", "std", "vmin", "vmax", "v")
         .agg(F.sum("c").alias("c"))
     )
+    for _ in range(_narrowings(df.count() * 2 * delta)):
+        # Each narrowing reads its brackets three times.
+        inside = _narrow(materialize(inside), [*keys, "p"])
     w = Window.partitionBy(*keys, "p").orderBy(F.col("v").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablewright.operators.cleaning import handle_missing
 from tablewright.operators.regression import fit_linear
 from tablewright.plans import homes
 from tablewright.plans.properties import MEDIAN_FILL, MODE_FILL
@@ -105,3 +106,15 @@ def test_dependent_and_constant_features(spark):
     df = spark.createDataFrame(rows, "a double, b double, c double, y double")
     model = fit_linear(df, ["a", "b", "c"], "y")
     assert all(abs(r.p - r.y) < 1e-9 for r in df.withColumn("p", model.predict()).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("columns, rows", [(0.5, 0.5), (0.9, 0.95), (0.0, 1.0)])
+def test_sparse_columns_then_rows_go(spark, data_root, folder, columns, rows):
+    tables_dir = os.path.join(data_root, folder)
+    want = pd.read_parquet(f"{tables_dir}/parcels.parquet")
+    want = want.loc[:, want.notna().sum() >= round(columns * len(want))]
+    want = want[want.notna().sum(axis=1) >= round(rows * len(want.columns))]
+    got = handle_missing(spark.read.parquet(f"{tables_dir}/parcels.parquet"), columns, rows)
+    assert got.columns == list(want.columns)
+    assert sorted(r[0] for r in got.select("parcelid").collect()) == sorted(want["parcelid"])
