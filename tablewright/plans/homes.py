@@ -17,6 +17,7 @@ from tablewright.functions.features import (ACRES_EDGES, AGE_EDGES, SQFT_EDGES,
 from tablewright.functions.missing import column, field, value_or_null
 from tablewright.operators import kmeans, relational
 from tablewright.operators.cleaning import ImputerModel, fit_imputer
+from tablewright.operators.neighbours import nearest
 from tablewright.operators.preprocessing import fit_standard, split_three_way
 from tablewright.operators.regression import fit_linear
 from tablewright.plans.properties import MEDIAN_FILL, MODE_FILL, SINGLE_FAMILY
@@ -184,3 +185,13 @@ def predict_estimate_error_tables(spark: SparkSession, tables_dir: str, seed: in
         "errors": homes.groupBy("split").agg(F.count("*").alias("n"), error("predicted"), error("baseline")),
         "model": spark.createDataFrame(fitted, "kind string, column_name string, value double"),
     }
+
+
+def nearest_homes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Every home's nearest other homes, and how far their price estimates missed."""
+    homes = stage(acquired_homes(spark, tables_dir, ["latitude", "longitude"], placeholders=False))
+    # The records hold millionths of a degree.
+    degrees = homes.select(F.col("parcelid").alias("id"), *[(F.col(c) / 1e6).alias(c) for c in ("latitude", "longitude")])
+    errors = homes.select(F.col("parcelid").alias("neighbour_id"), F.col("logerror").alias("neighbour_logerror"))
+    return nearest(degrees, k).join(errors, "neighbour_id").select(
+        F.col("id").alias("parcelid"), "rank", "neighbour_id", "distance_m", "neighbour_logerror")

@@ -31,6 +31,7 @@ JOBS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str | None]] = {
     "parcel_sale_history": (sales.parcel_sale_history, "parcelid"),
     "code_usage": (properties.code_usage, None),
     "estimate_error_report": (homes.estimate_error_report, None),
+    "nearest_homes": (homes.nearest_homes, "parcelid"),
     "describe": (profiles.describe, None),
     "summarize": (profiles.summarize, None),
     "nulls_by_column": (profiles.nulls_by_column, None),
