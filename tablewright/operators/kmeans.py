@@ -2,10 +2,11 @@
 
 Rows with equal features always share a cluster, so a fit works on the distinct
 points, each weighted by its number of rows. The points stay on the executors,
-persisted once per fit. Each pass ships only the current centres of every model
-still running: one task per partition computes, with NumPy on Arrow batches, the
-nearest centre of each of its points under every model and emits per-(model,
-cluster) partial sums; a grouped sum combines them and only those k-by-d sums
+persisted once per fit, in blocks of neighbours that know their bounds, mean and
+scatter. Each pass ships only the current centres of every model still running. Most
+blocks lie wholly with one centre and are added to it at once; NumPy finds the nearest
+centre of each point in the others. Every partition emits per-(model, cluster)
+partial sums; a grouped sum combines them and only those k-by-d sums
 come back to the driver. All restarts, every k of an elbow sweep and every
 feature set of a comparison (say raw and z-scored) advance in the same passes, so
 a sweep costs about as many scans as its slowest single fit.
@@ -45,6 +46,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Centres that move less than this share of the mean feature variance stand still;
 #: sums differ by about as much when their parts are added in another order.
 STILL = 1e-22
+#: Points of a block, and distances computed at a time.
+BLOCK_POINTS = 64
+CELLS = 1 << 22
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -87,25 +91,85 @@ def _groups(models: dict) -> list[tuple[list, tuple, np.ndarray]]:
     return [(ids, key[1], np.stack([models[m].centers for m in ids])) for key, ids in by.items()]
 
 
+def _pack(batches: Iterator[pd.DataFrame], names) -> Iterator[pd.DataFrame]:
+    """Blocks of neighbouring points, each with its weight, bounds, mean and scatter."""
+    for pdf in batches:
+        x, weight = pdf[list(names)].to_numpy(dtype=np.float64), pdf["weight"].to_numpy(dtype=np.float64)
+        ids, todo, rows = pdf["point"].to_numpy(), [np.arange(len(pdf))] if len(pdf) else [], []
+        while todo:
+            part = todo.pop()
+            if len(part) > BLOCK_POINTS:
+                # Halved where it is widest, in units of the whole batch.
+                axis = (np.ptp(x[part], axis=0) / np.maximum(np.ptp(x, axis=0), 1e-300)).argmax()
+                order = part[np.argsort(x[part, axis], kind="stable")]
+                todo += [order[: len(order) // 2], order[len(order) // 2 :]]
+                continue
+            own, w = x[part], weight[part]
+            mean = w @ own / w.sum()
+            shape = np.concatenate([[w.sum()], own.min(axis=0), own.max(axis=0), mean, w @ (own - mean) ** 2])
+            rows.append((len(part), shape.tobytes(), np.column_stack([own, w]).tobytes(), ids[part].tobytes()))
+        if rows:
+            yield pd.DataFrame(rows, columns=["size", "shape", "points", "ids"])
+
+
+def _unpack(blocks: pd.DataFrame, features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and weights of all points in the blocks."""
+    points = np.frombuffer(b"".join(blocks["points"]), np.float64).reshape(-1, features + 1)
+    return points[:, :-1], points[:, -1]
+
+
+def _settled(lo: np.ndarray, hi: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per block and model, whether one centre is nearest to all of its points, and which.
+
+    A centre is out of the question if even the nearest place within the block's
+    bounds is farther from it than the farthest place is from another centre.
+    """
+    g, k, d = cents.shape
+    near, far = np.zeros((len(lo), g, k)), np.zeros((len(lo), g, k))
+    for j in range(d):
+        above, below = cents[None, :, :, j] - lo[:, None, None, j], hi[:, None, None, j] - cents[None, :, :, j]
+        near += np.maximum(np.maximum(-above, -below), 0) ** 2
+        far += np.maximum(above, below) ** 2
+    possible = near <= far.min(axis=2, keepdims=True) * (1 + 1e-12)
+    return possible.sum(axis=2) == 1, possible.argmax(axis=2)
+
+
 def _partial_sums(batches: Iterator[pd.DataFrame], names, models) -> Iterator[pd.DataFrame]:
-    """Per (model, cluster): row count, feature sums and squared distances."""
+    """Per (model, cluster): row count, feature sums and squared distances.
+
+    Blocks that lie with one centre are added as a whole; distances are computed for
+    the points of the others only.
+    """
     groups = _groups(models)
     dmax = max(len(mod.cols) for mod in models.values())
     acc = [np.zeros((2 + len(cols), cents.shape[0] * cents.shape[1])) for _, cols, cents in groups]
-    for pdf in batches:
-        xa = pdf[list(names)].to_numpy(dtype=np.float64)
-        weight = pdf["weight"].to_numpy(dtype=np.float64)
-        for (_, cols, cents), sums in zip(groups, acc):
-            x = xa[:, list(cols)]
+    step = max(1, CELLS // (BLOCK_POINTS * max(c.shape[0] * c.shape[1] for _, _, c in groups)))
+    for pdf in (pdf.iloc[i : i + step] for pdf in batches for i in range(0, len(pdf), step)):
+        shape = np.frombuffer(b"".join(pdf["shape"]), np.float64).reshape(len(pdf), -1)
+        total, (lo, hi, mean, scatter) = shape[:, 0], np.split(shape[:, 1:], 4, axis=1)
+        found = [_settled(lo[:, list(cols)], hi[:, list(cols)], cents) for _, cols, cents in groups]
+        unsettled = np.flatnonzero(~np.all([one.all(axis=1) for one, _ in found], axis=0))
+        xa, weight = _unpack(pdf.iloc[unsettled], len(names))
+        block = np.repeat(unsettled, pdf["size"].to_numpy()[unsettled])
+        for (_, cols, cents), sums, (one, label) in zip(groups, acc, found):
             g, k, d = cents.shape
-            dist = _sq_dist(x, cents.reshape(g * k, d)).reshape(len(x), g, k)
-            lab = np.argmin(dist, axis=2)
-            flat = (lab + (np.arange(g) * k)[None, :]).ravel()
-            best = np.take_along_axis(dist, lab[:, :, None], axis=2)[:, :, 0]
-            sums[0] += np.bincount(flat, np.repeat(weight, g), g * k)
-            sums[1] += np.bincount(flat, (best * weight[:, None]).ravel(), g * k)
-            for j in range(d):
-                sums[2 + j] += np.bincount(flat, np.repeat(x[:, j] * weight, g), g * k)
+            b, m = np.nonzero(one)
+            c = label[b, m]
+            cost, values = np.zeros(len(b)), []
+            for j, col in enumerate(cols):
+                cost += scatter[b, col] + total[b] * (mean[b, col] - cents[m, c, j]) ** 2
+                values.append(mean[b, col] * total[b])
+            parts = [(m * k + c, total[b], cost, values)]
+            i, m = np.nonzero(~one[block])
+            dist = np.zeros((len(i), k))
+            for j, col in enumerate(cols):
+                dist += (xa[i, col, None] - cents[m, :, j]) ** 2
+            c = dist.argmin(axis=1)
+            w = weight[i]
+            parts.append((m * k + c, w, dist[np.arange(len(i)), c] * w, [xa[i, col] * w for col in cols]))
+            for flat, w, cost, values in parts:
+                for row, value in enumerate([w, cost, *values]):
+                    sums[row] += np.bincount(flat, value, g * k)
     out = []
     for (ids, cols, cents), sums in zip(groups, acc):
         k = cents.shape[1]
@@ -144,11 +208,9 @@ def _seed_pass(frame: DataFrame, names, runs: dict, seed: int, step: int) -> dic
 
     def fn(batches):
         best = {}
-        for pdf in batches:
-            xa = pdf[list(names)].to_numpy(dtype=np.float64)
-            if len(xa) == 0:
-                continue
-            ids, weight = pdf["point"].to_numpy(), pdf["weight"].to_numpy(dtype=np.float64)
+        for pdf in (pdf.iloc[i : i + 1024] for pdf in batches for i in range(0, len(pdf), 1024)):
+            xa, weight = _unpack(pdf, len(names))
+            ids = np.frombuffer(b"".join(pdf["ids"]), np.int64)
             for r, (cols, chosen, draw_id) in runs.items():
                 x = xa[:, list(cols)]
                 u = uniform_draw(ids, seed, draw_id, step)
@@ -222,8 +284,8 @@ def inertia(df: DataFrame, model: KMeansModel) -> DataFrame:
 
 
 def _prepare(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, dict]:
-    """Persist the distinct points with their ``weight``; count rows, reject missing
-    features, and return each feature's population variance."""
+    """Persist the distinct points in blocks; count rows, reject missing features,
+    and return each feature's population variance."""
     rows = df.select(*[column(f).cast("double").alias(f) for f in names])
     missing = F.lit(False)
     for f in names:
@@ -237,7 +299,9 @@ def _prepare(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, dict]
     points = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("weight")).withColumn("point", F.xxhash64(*names))
     # Every pass reads the points, so they are dealt evenly.
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    points = points.repartition(partitions, "point").persist(StorageLevel.MEMORY_AND_DISK)
+    pack = lambda batches: _pack(batches, names)
+    blocks = points.repartition(partitions, "point").mapInPandas(pack, "size int, shape binary, points binary, ids binary")
+    points = blocks.persist(StorageLevel.MEMORY_AND_DISK)
     return points, int(stats["n"]), {f: float(stats[f"v{i}"] or 0.0) for i, f in enumerate(names)}
 
 
@@ -279,12 +343,15 @@ def fit_specs(
     max_iter: int = 300,
     tol: float = 1e-4,
     settle: bool = True,
+    still: float = STILL,
 ) -> dict[tuple[str, int], KMeansModel]:
     """Best-of-``n_init`` k-means++ / Lloyd fits for every spec and k, all
     sharing each scan. Returns ``{(label, k): model}``.
 
     Without ``settle`` the best fits stop at ``tol`` as well, which is enough
-    where only the inertia counts.
+    where only the inertia counts. Otherwise they stop at ``still``; where most points
+    differ, the last few change cluster for hundreds of passes before the centres
+    stand still by its default.
     """
     names: list[str] = []
     for sp in specs:
@@ -312,7 +379,7 @@ def fit_specs(
                 # Fewer distinct points than k: repeat the last centre.
                 pick = got[rid] if rid in got else chosen[-1]
                 runs[rid][1] = np.vstack([chosen, pick[None, :]])
-        starts, index, tols, still = {}, {}, {}, {}
+        starts, index, tols, rest = {}, {}, {}, {}
         for si, sp in enumerate(specs):
             variance = float(np.mean([variances[f] for f in sp.features]))
             for k in sp.ks:
@@ -321,7 +388,7 @@ def fit_specs(
                     cols, chosen = runs[si * n_init + r][0], runs[si * n_init + r][1]
                     starts[m] = _Model(cols, chosen[:k].copy())
                     index[m] = (sp, k, r)
-                    tols[m], still[m] = tol * variance, STILL * variance
+                    tols[m], rest[m] = tol * variance, still * variance
         models, iters = _run_lloyd(frame, names, starts, max_iter, tols)
         costs = {m: float(cost.sum()) for m, (_, _, cost) in _lloyd_pass(frame, names, models).items()}
         chosen: dict[tuple[str, int], int] = {}
@@ -329,7 +396,7 @@ def fit_specs(
             chosen.setdefault((index[m][0].label, index[m][1]), m)
         best = {m: models[m] for m in chosen.values()}
         if settle:
-            best, more = _run_lloyd(frame, names, best, max_iter, still)
+            best, more = _run_lloyd(frame, names, best, max_iter, rest)
             iters |= {m: iters[m] + more[m] for m in more}
         best = {m: _Model(mod.cols, np.array(sorted(map(tuple, mod.centers)))) for m, mod in best.items()}
         final = _lloyd_pass(frame, names, best)

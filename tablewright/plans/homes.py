@@ -104,6 +104,8 @@ def training_home_tables(spark: SparkSession, tables_dir: str) -> dict[str, Data
 
 
 SEGMENT_FEATURES = ("latitude", "longitude", "age")
+# Segments are done when their centres move by less than a ten-thousandth of a deviation.
+STILL = 1e-8
 
 
 def _segments(spark: SparkSession, tables_dir: str, k: int, seed: int):
@@ -114,7 +116,7 @@ def _segments(spark: SparkSession, tables_dir: str, k: int, seed: int):
     scaler = fit_standard(aged, SEGMENT_FEATURES)
     scaled = [f"{c}_scaled" for c in SEGMENT_FEATURES]
     # Centres are ordered by their scaled coordinates, which is the order of the members' means.
-    model = kmeans.fit_kmeans(scaler.transform(aged, suffix="_scaled"), scaled, k, seed=seed)
+    model = kmeans.fit_kmeans(scaler.transform(aged, suffix="_scaled"), scaled, k, seed=seed, still=STILL)
     cluster = F.when(F.col("age").isNotNull(), model.cluster_expr())
     return scaler.transform(homes, suffix="_scaled").withColumn("cluster", cluster).drop(*scaled), scaler
 
