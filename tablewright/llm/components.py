@@ -40,12 +40,15 @@ def keep_documents(docs: DataFrame, decisions: DataFrame, text_key: Column) -> D
     row for every row of ``docs``; the column ``text_key`` gives the same key for
     ``docs``. Of kept rows that repeat both id and text one stays.
     """
+    # Longer than any column of docs, so the names are free.
+    free = "_" * max(map(len, docs.columns))
+    own_id, own_key = f"{free}id", f"{free}key"
     groups = decisions.groupBy("doc_id", "text_key").agg(F.max("kept").alias("kept"), F.count("*").alias("copies"))
-    changed = materialize(groups.where("not kept or copies > 1").withColumnsRenamed({"doc_id": "__id", "text_key": "__key"}))
-    same = docs["doc_id"].eqNullSafe(F.col("__id")) & (text_key == F.col("__key"))
+    changed = materialize(groups.where("not kept or copies > 1").select(F.col("doc_id").alias(own_id), F.col("text_key").alias(own_key), F.col("kept").alias(f"{free}kept")))
+    same = docs["doc_id"].eqNullSafe(F.col(own_id)) & (text_key == F.col(own_key))
     single = docs.join(changed, same, "left_anti")
-    repeated = changed.where("kept")
+    repeated = changed.where(F.col(f"{free}kept"))
     if repeated.isEmpty():
         return single
-    copies = docs.join(repeated, same, "left_semi").withColumn("__key", text_key)
-    return single.unionByName(copies.dropDuplicates(["doc_id", "__key"]).drop("__key"))
+    copies = docs.join(repeated, same, "left_semi").withColumn(own_key, text_key)
+    return single.unionByName(copies.dropDuplicates(["doc_id", own_key]).drop(own_key))

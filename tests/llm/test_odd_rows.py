@@ -65,6 +65,7 @@ def test_one_row_for_each_row(spark, docs, name):
 def test_filters_keep_columns(spark, docs, name):
     operator = operators(spark)[1][name]
     extra = docs(ODD).withColumn("print", F.lit(1)).withColumn("row", F.lit("x")).withColumn("score", F.lit(2)).withColumn("keep_id", F.lit(3))
+    extra = extra.withColumn("__id", F.lit(4)).withColumn("__key", F.lit("y")).withColumn("kept", F.lit(False)).withColumn("text_key", F.lit(5))
     kept = operator(extra)
     assert kept.columns == extra.columns
     assert set(kept.collect()) <= set(extra.collect())
