@@ -110,10 +110,10 @@ def test_latest_sales_survive_separate_calls_replays_and_stops(spark, data_root,
     feed = sales.sales_table(spark, tables_dir)
     batches = [feed.filter(F.pmod(F.col("id"), F.lit(3)) == i) for i in range(3)]
     sales.upsert_latest_sales(spark, path, batches[:2])
-    # A merge that stopped while writing leaves a folder without its mark.
-    os.makedirs(os.path.join(path, "version-000000003"))
+    # A merge that stopped while writing leaves a folder that no manifest names.
+    os.makedirs(os.path.join(path, "merge-stopped", "bucket=1"))
     sales.upsert_latest_sales(spark, path, [batches[2], batches[0]])
-    stored = spark.read.parquet(sales.LatestSalesTable(spark, path).current_path())
+    stored = sales.LatestSalesTable(spark, path).current()
     assert same_rows(stored.collect(), sales.latest_per_key(spark, tables_dir).collect()) is None
 
 
