@@ -1,25 +1,24 @@
 """Score documents by prediction by partial matching (PPM).
 
-A trie of byte contexts is counted over the words of the training documents. A byte
-is coded in the longest context that the trie holds; an unseen byte escapes to the
-next shorter one, where the bytes that the longer context would have coded are
-excluded. Contexts start at the space before a word.
-
-Frequent words are symbols of their own above the trie, with the mass of all other
-words as their escape. The trie thus spells new words only: it counts every distinct
-word once, and the words that are symbols are excluded from it. While a document is
-read, the model also adapts to it: the words it has used so far, and those that
-followed the last word, gain probability. How much they gain is averaged over a few
-weights, so a document picks the ones that suit it.
-
-A text is coded as its lower-cased words and an end. A word-unigram score is
-returned beside it as a baseline.
+A trie of byte contexts is counted over the running text of the training documents.
+A byte is coded in the longest context that the trie holds; an unseen byte escapes to
+the next shorter one, where the bytes that the longer context would have coded are
+excluded. A text is coded as its lower-cased words, each closed by a space, and an end.
+
+While a document is read, the model also adapts to it: the words it has used so far,
+and those that followed the last word, gain probability. How much they gain is averaged
+over a few weights, so a document picks the ones that suit it.
+
+The trie is never held as a whole. Documents are dealt into blocks of bounded size,
+and each block asks for the contexts and words it contains. Contexts that share their
+last bytes are priced together, and every block is scored with the answers.
+
+A word-unigram score is returned beside the model's as a baseline.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,39 +27,47 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.documents import read_documents
-from tablewright.llm.words import Words, chunks, distinct_words, find_words, lower, word_texts
+from tablewright.llm.words import Words, chunks, find_words, hash_words, lower
 from tablewright.session import materialize
 
-#: Word counts that every task holds; rarer words are looked up by a join.
-FREQUENT_WORDS = 1 << 20
-#: Trie nodes kept, most frequent first. Fewer nodes only shorten contexts.
-MODEL_NODES = 1 << 20
-#: Distinct words a task gathers before it sends their counts on.
-GATHERED_WORDS = 1_000_000
-CACHED_WORDS = 1_000_000
+#: Bytes of text that are scored together, on average.
+BLOCK_BYTES = 32 << 20
+#: Distinct contexts that are priced together, on average.
+PRICED_KEYS = 1 << 20
 
 ORDER = 5
-_SPACE = 32
+#: Contexts of up to this many bytes are known to every task: at most 256 ** 3 nodes.
+TOP_ORDER = 2
+_SPACE, _END = 32, 10
 _SMOOTH = 0.1
 #: Weights of the words a document has used, and of those that followed its last word.
 _USED, _FOLLOWED = (0.01, 0.1, 0.4), (0.03, 0.3, 0.9)
 
 
-def _spell(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes to code in the chosen words: eight-byte lanes, context sizes, word bounds.
+def _running_text(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes to code, as ``_key`` of full contexts, with the bounds and kinds of tokens.
 
-    A lane ends in the byte to code; below it lie the bytes before. Each word is
-    preceded by one space and closed by another.
+    Tokens are the words, each closed by a space, and one end after each document. The
+    first bytes of a document have ends as their context.
     """
-    size = words.ends[chosen] - words.starts[chosen]
-    bounds = np.append(0, np.cumsum(size + 1))
-    inside = np.arange(bounds[-1]) - np.repeat(bounds[:-1], size + 1)
-    source = np.repeat(words.starts[chosen], size + 1) + inside
-    last = inside == np.repeat(size, size + 1)
-    text = np.full(len(inside) + 8, _SPACE, np.uint8)
-    text[8:][~last] = words.data[source[~last]]
-    lanes = np.ndarray(len(inside), np.uint64, buffer=text, offset=1, strides=(1,)).copy()
-    return lanes, np.minimum(inside + 1, ORDER), bounds
+    ends = words.first[1:] + np.arange(len(words.first) - 1)
+    is_end = np.zeros(len(words.starts) + len(ends), bool)
+    is_end[ends] = True
+    size = np.full(len(is_end), ORDER)
+    size[~is_end] = words.ends - words.starts + 1
+    source = np.zeros(len(is_end), np.int64)
+    source[~is_end] = words.starts
+    bounds = np.append(0, np.cumsum(size))
+    inside = np.arange(bounds[-1]) - np.repeat(bounds[:-1], size)
+    of_end = np.repeat(is_end, size)
+    letter = ~of_end & (inside < np.repeat(size - 1, size))
+    text = np.full(len(inside) + 8, _END, np.uint8)
+    text[8:][~of_end] = _SPACE
+    text[8:][letter] = words.data[(np.repeat(source, size) + inside)[letter]]
+    # A lane ends in the byte to code; below it lie the bytes before.
+    lanes = np.ndarray(len(inside), np.uint64, buffer=text, offset=1, strides=(1,))
+    coded = ~of_end | (inside == 0)
+    return _key(lanes[coded], ORDER), np.append(0, np.cumsum(np.where(is_end, 1, size))), is_end
 
 
 def _key(lanes: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -119,13 +126,6 @@ class ContextTrie:
         self.log_first = self.log_count - self.log_whole[of]
         self.log_unseen = -np.log10(256 - (distinct[0] if len(distinct) else 0))
 
-    @classmethod
-    def from_tables(cls, tables: dict) -> ContextTrie:
-        """A trie from the ``vars`` of another one, as tasks receive it."""
-        trie = cls.__new__(cls)
-        vars(trie).update(tables)
-        return trie
-
     def score(self, lanes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """log10 probability of every byte after its context."""
         if not len(self.keys):
@@ -152,164 +152,123 @@ class ContextTrie:
         return result
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """``key`` (a hash), ``text`` and count ``n`` of every distinct word."""
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.Table] = []
-
-        def send() -> Iterator[pa.RecordBatch]:
-            table = pa.concat_tables(held)
-            held.clear()
-            codes, keys = pd.factorize(table["key"].to_numpy())
-            first = np.zeros(len(keys), np.int64)
-            first[codes[::-1]] = np.arange(len(codes))[::-1]
-            n = np.bincount(codes, table["n"].to_numpy(), len(keys)).astype(np.int64)
-            for at in range(0, len(keys), 1 << 16):
-                part = slice(at, at + (1 << 16))
-                texts = table["text"].take(pa.array(first[part])).combine_chunks().cast(pa.string())
-                yield pa.RecordBatch.from_arrays([pa.array(keys[part]), texts, pa.array(n[part])], ["key", "text", "n"])
-
-        for batch in batches:
-            for _, data, offsets in chunks(batch):
-                words = find_words(lower(data), offsets)
-                codes, hashes, seen = distinct_words(words)
-                n = np.bincount(codes, minlength=len(hashes))
-                held.append(pa.table({"key": hashes.view(np.int64), "text": word_texts(words, seen), "n": n}))
-            if sum(map(len, held)) > GATHERED_WORDS:
-                yield from send()
-        if held:
-            yield from send()
-
-    return docs.select("text").mapInArrow(gather, "key long, text string, n long").groupBy("key", "text").agg(F.sum("n").alias("n"))
+def _sum(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    codes, distinct = pd.factorize(keys)
+    return distinct, np.bincount(codes, n, len(distinct)).astype(np.int64)
 
 
-def _spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``_spell`` of a table that has one word in each row."""
-    for batch in batches:
-        for rows, data, offsets in chunks(batch):
-            yield _spell(find_words(data, offsets), np.arange(len(rows)))
+def _contents(docs: DataFrame) -> DataFrame:
+    """What each block contains: ``block``, ``word`` (or else a context and byte), ``key``, ``n``.
 
+    ``n`` counts the occurrences in training documents and may be zero.
+    """
 
-def _trie_counts(words: DataFrame) -> DataFrame:
-    """``key`` and ``n`` of every node: in how many places of distinct words it stands."""
+    def gather(table: pa.Table) -> pa.Table:
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        found = {True: none, False: none}
+        for batch in table.to_batches():
+            for rows, data, offsets in chunks(batch):
+                words = find_words(lower(data), offsets)
+                training = ~rows.column("held_out").to_numpy(zero_copy_only=False)
+                keys, bounds, _ = _running_text(words)
+                tokens = np.diff(words.first)
+                bytes_of = np.diff(bounds[np.append(0, np.cumsum(tokens + 1))])
+                for word, new, n in [(True, hash_words(words), tokens), (False, keys, bytes_of)]:
+                    part = _sum(new, np.repeat(training, n))
+                    found[word] = _sum(*map(np.concatenate, zip(found[word], part)))
+        parts = [[np.full(len(keys), word), keys.view(np.int64), n] for word, (keys, n) in found.items()]
+        word, keys, n = map(np.concatenate, zip(*parts))
+        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py()), "word": word, "key": keys, "n": n})
 
-    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lanes, sizes, _ in _spelled(batches):
-            keys, n = _sum(_key(lanes, sizes), np.ones(len(lanes)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+    return docs.groupBy("block").applyInArrow(gather, "block long, word boolean, key long, n long")
 
-    deep = words.select("text").mapInArrow(longest, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    orders = [_column_key(F.col("key"), drop) for drop in range(ORDER + 1)]
-    return deep.select(F.explode(F.array_compact(F.array(*orders))).alias("key"), "n").groupBy("key").agg(F.sum("n").alias("n"))
 
+def _prices(counts: DataFrame) -> DataFrame:
+    """``key`` and log10 probability ``value`` of every context and byte in ``counts``.
 
-def _sum(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes, distinct = pd.factorize(keys)
-    return distinct, np.bincount(codes, n, len(distinct)).astype(np.int64)
+    Contexts with the same last bytes are priced in one task, which so knows all longer
+    nodes it needs; those above them are few and known to all.
+    """
+    top = counts.where("n > 0").groupBy(_column_key(F.col("key"), ORDER - TOP_ORDER).alias("key")).agg(F.sum("n").alias("n"))
+    top = top.select(F.explode(F.array(*[_column_key(F.col("key"), drop) for drop in range(TOP_ORDER + 1)])).alias("key"), "n")
+    top = top.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast((top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()))
 
+    def price(table: pa.Table) -> pa.Table:
+        keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        nodes = [shared.value, (keys[n > 0], n[n > 0])]
+        for _ in range(ORDER - TOP_ORDER - 1):
+            nodes.append(_sum(_shorter(nodes[-1][0]), nodes[-1][1]))
+        trie = ContextTrie(*map(np.concatenate, zip(*nodes)))
+        return pa.table({"key": table["key"], "value": trie.score(keys << np.uint64(56 - 8 * ORDER), np.full(len(keys), ORDER))})
 
-def _most_frequent(counts: DataFrame, most: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """At most ``most`` keys with their counts: all that occur at least so often."""
-    level = F.floor(F.log2("n") * 8)
-    sizes = counts.groupBy(level.alias("level")).agg(F.count("*").alias("keys"), F.min("n").alias("least")).toPandas()
-    sizes = sizes.sort_values("level", ascending=False)
-    fits = sizes[sizes["keys"].cumsum() <= most]
-    least = int(fits["least"].min()) if len(fits) else np.iinfo(np.int64).max
-    found = counts.where(F.col("n") >= least).select("key", "n").toArrow()
-    return least, found["key"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    last_bytes = F.shiftright("key", 8 * (ORDER - TOP_ORDER - 1)).bitwiseAND(F.lit((1 << 8 * (TOP_ORDER + 1)) - 1))
+    group = F.pmod(F.xxhash64(last_bytes), F.lit(counts.count() // PRICED_KEYS + 1))
+    return counts.select(group.alias("group"), "key", "n").groupBy("group").applyInArrow(price, "key long, value double")
 
 
-def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """PPM and unigram log10 probabilities of every row of ``docs``.
 
     The models learn from rows where ``held_out`` is false. Columns: ``doc_id``,
     ``held_out``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (unigrams with 0.1 added to every
-    count) and ``score`` (PPM). A null text is empty and scores as an end alone.
+    count) and ``score`` (PPM). A null text is empty and scores as an end alone; an
+    empty table gives an empty result. ``block_bytes`` changes no score.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    spark = docs.sparkSession
-    training = docs.where("not held_out")
-    words = materialize(_word_counts(training))
-    ends = training.count()
-    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    size, total, once, twice = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), once, twice).first()
-    total, size = total + ends, size + (ends > 0)
-    log_total = float(np.log10(total + _SMOOTH * (size + 1)))
-
-    _, keys, n = _most_frequent(materialize(_trie_counts(words)), MODEL_NODES)
-    tables = spark.sparkContext.broadcast(vars(ContextTrie(keys, n)))
-    least, frequent, times = _most_frequent(words, FREQUENT_WORDS)
-    order = np.argsort(frequent)
-    model = spark.sparkContext.broadcast((frequent[order], times[order].astype(float)))
-
-    def listed_mass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = ContextTrie.from_tables(tables.value)
-        for lanes, sizes, bounds in _spelled(batches):
-            mass = 10 ** np.add.reduceat(trie.score(lanes, sizes), bounds[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array([float(mass.sum())])], ["mass"])
-
-    listed = words.where(F.col("n") >= least).select("text").mapInArrow(listed_mass, "mass double")
-    unlisted = 1 - (listed.agg(F.sum("mass")).first()[0] or 0.0)
-    # What every symbol gives to the escape, estimated from the words seen once and twice.
-    discount = once / (once + 2 * twice) if once and twice else 0.5
-    # One more end is counted than was seen.
-    end = (ends + 0.5) / (total + 1)
-    escape = (1 - end - float((times - discount).sum()) / (total + 1)) / unlisted
+    size, ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
+    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)))
+
+    contents = materialize(_contents(docs))
+    counts = materialize(contents.groupBy("word", "key").agg(F.sum("n").alias("n")))
+    words = counts.where("word")
+    distinct, total = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    total, distinct = total + ends, distinct + (ends > 0)
+    log_total = float(np.log10(total + _SMOOTH * (distinct + 1)))
     log_end = float(np.log10(ends + _SMOOTH))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, times = model.value
-        trie = ContextTrie.from_tables(tables.value)
-        known: dict[int, int] = {}
-        base, chance = np.zeros(0), np.zeros(0)
-        for batch in batches:
+    prices = _prices(counts.where("not word")).select(F.lit(False).alias("word"), "key", "value")
+    values = prices.union(words.select("word", "key", F.col("n").cast("double")))
+    answers = contents.select("block", "word", "key").join(values, ["word", "key"])
+
+    def score(table: pa.Table, answers: pa.Table) -> pa.Table:
+        is_word = answers["word"].to_numpy()
+        keys, values = answers["key"].to_numpy().view(np.uint64), answers["value"].to_numpy()
+        tables = []
+        for chosen in (is_word, ~is_word):
+            order = np.argsort(keys[chosen])
+            tables.append((keys[chosen][order], values[chosen][order]))
+        (known, times), (contexts, prices) = tables
+        scored = []
+        for batch in table.to_batches():
             for rows, data, offsets in chunks(batch):
                 words = find_words(lower(data), offsets)
-                codes, hashes, seen = distinct_words(words)
-                if len(known) > CACHED_WORDS:
-                    known, base, chance = {}, np.zeros(0), np.zeros(0)
-                listed = hashes.tolist()
-                new = np.array([i for i, h in enumerate(listed) if h not in known], np.int64)
-                if len(new):
-                    known.update(zip(hashes[new].tolist(), range(len(known), len(known) + len(new))))
-                    at = _find(frequent, hashes[new])
-                    n = np.where(at >= 0, times[at] if len(times) else 0, 0)
-                    base = np.append(base, np.where(at >= 0, np.log10(n + _SMOOTH), np.nan))
-                    lanes, sizes, bounds = _spell(words, seen[new])
-                    spelled = 10 ** np.add.reduceat(trie.score(lanes, sizes), bounds[:-1])
-                    chance = np.append(chance, np.where(at >= 0, (n - discount) / (total + 1), escape * spelled))
-                index = np.fromiter(map(known.__getitem__, listed), np.int64, len(listed))
-                logs_here = base[index][codes]
-                rare = np.isnan(logs_here)
-                sums = [np.append(0, np.cumsum(x))[words.first] for x in (np.where(rare, np.log10(_SMOOTH), logs_here), rare)]
-                base_sum, rare_sum = map(np.diff, sums)
+                codes, hashes = pd.factorize(hash_words(words))
+                n = times[_find(known, hashes)][codes]
                 tokens = np.diff(words.first) + 1
-                rest = pa.ListArray.from_arrays(pa.array(sums[1].astype(np.int32)), pa.array(hashes[codes[rare]].view(np.int64)))
-                columns = [
-                    rows.column("doc_id"), rows.column("held_out"), pa.array(tokens), pa.array((tokens - 1 - rare_sum + (ends > 0)).astype(np.int64)),
-                    pa.array(base_sum + log_end - tokens * log_total), pa.array(_adapted(chance[index][codes], codes, words.first, end)), rest,
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+                base, seen = (np.diff(np.append(0, np.cumsum(x))[words.first]) for x in (np.log10(n + _SMOOTH), n > 0))
+                spelled, bounds, is_end = _running_text(words)
+                places, spelled = pd.factorize(spelled)
+                chance = np.add.reduceat(prices[_find(contexts, spelled)][places], bounds[:-1])
+                scored.append(pa.table({
+                    "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"), "n_tokens": tokens,
+                    "n_known": seen + (ends > 0), "train_tokens": np.full(len(tokens), total),
+                    "base_score": base + log_end - tokens * log_total,
+                    "score": _adapted(chance[~is_end], codes, words.first, chance[is_end]),
+                }))
+        return pa.concat_tables(scored)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.mapInArrow(score, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>")
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare = scored.select("row", F.explode("rare").alias("key")).join(words.where(F.col("n") < least), "key")
-    gain = F.log10(F.col("n") + _SMOOTH) - float(np.log10(_SMOOTH))
-    rare = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(gain).alias("gain"))
-    return scored.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"),
-        "score",
-    )
-
-
-def _adapted(chance: np.ndarray, codes: np.ndarray, first: np.ndarray, end: float) -> np.ndarray:
-    """log10 probability of every document, blended with what it has said so far."""
+    schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+
+
+def _adapted(chance: np.ndarray, codes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """log10 probability of every document, blended with what it has said so far.
+
+    ``chance`` and ``end`` are the trie's log10 probabilities of words and ends.
+    """
     count = np.diff(first)
     document = np.repeat(np.arange(len(count)), count)
     place = np.arange(len(codes)) - first[document]
@@ -323,14 +282,17 @@ def _adapted(chance: np.ndarray, codes: np.ndarray, first: np.ndarray, end: floa
     next_share = followed / np.maximum(last_used, 1)
     trust = last_used / (last_used + 2)
     at_end = np.append(used, 0)[first[1:] - 1] * (count > 0)
+    repeated, plain = used > 0, 10**chance
     scores = []
     for by_use, by_last in itertools.product(_USED, _FOLLOWED):
-        mixed = chance + by_use * (place > 0) * (share - chance)
-        mixed += by_last * trust * (next_share - mixed)
-        # A word of thousands of letters can be less likely than the smallest number.
-        sums = np.append(0, np.cumsum(np.log10(np.maximum(mixed, np.finfo(float).tiny))))[first]
-        last = end * (1 - by_use * (count > 0)) * (1 - by_last * at_end / (at_end + 2))
-        scores.append(np.diff(sums) + np.log10(last))
+        kept = (1 - by_use * (place > 0)) * (1 - by_last * trust)
+        gained = by_use * share * (1 - by_last * trust) + by_last * trust * next_share
+        # New words stay logarithms: long ones can be less likely than the smallest number.
+        logs = np.log10(kept) + chance
+        logs[repeated] = np.log10((kept * plain + gained)[repeated])
+        sums = np.append(0, np.cumsum(logs))[first]
+        last = (1 - by_use * (count > 0)) * (1 - by_last * at_end / (at_end + 2))
+        scores.append(np.diff(sums) + np.log10(last) + end)
     best = np.max(scores, axis=0)
     return best + np.log10(np.mean(10 ** (scores - best), axis=0))
 
