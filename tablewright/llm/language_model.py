@@ -19,6 +19,8 @@ A word-unigram score is returned beside the model's as a baseline.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,12 +30,14 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.documents import read_documents
 from tablewright.llm.words import Words, chunks, find_words, hash_words, lower
-from tablewright.session import materialize
+from tablewright.session import stage
 
 #: Bytes of text that are scored together, on average.
 BLOCK_BYTES = 32 << 20
 #: Distinct contexts that are priced together, on average.
 PRICED_KEYS = 1 << 20
+#: Bytes of running text whose contexts are looked up at once.
+PIECE_BYTES = 1 << 20
 
 ORDER = 5
 #: Contexts of up to this many bytes are known to every task: at most 256 ** 3 nodes.
@@ -44,30 +48,47 @@ _SMOOTH = 0.1
 _USED, _FOLLOWED = (0.01, 0.1, 0.4), (0.03, 0.3, 0.9)
 
 
-def _running_text(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes to code, as ``_key`` of full contexts, with the bounds and kinds of tokens.
+class RunningText(NamedTuple):
+    """Texts as the model reads them: words closed by a space, and an end after each document.
 
-    Tokens are the words, each closed by a space, and one end after each document. The
-    first bytes of a document have ends as their context.
+    ``coded`` marks the bytes to code. The others are further ends, so that the first
+    bytes of a document have ends as their context. ``bounds`` cuts the coded bytes into
+    tokens; ``is_end`` tells which of these are ends.
     """
-    ends = words.first[1:] + np.arange(len(words.first) - 1)
-    is_end = np.zeros(len(words.starts) + len(ends), bool)
-    is_end[ends] = True
-    size = np.full(len(is_end), ORDER)
-    size[~is_end] = words.ends - words.starts + 1
-    source = np.zeros(len(is_end), np.int64)
-    source[~is_end] = words.starts
-    bounds = np.append(0, np.cumsum(size))
-    inside = np.arange(bounds[-1]) - np.repeat(bounds[:-1], size)
-    of_end = np.repeat(is_end, size)
-    letter = ~of_end & (inside < np.repeat(size - 1, size))
-    text = np.full(len(inside) + 8, _END, np.uint8)
-    text[8:][~of_end] = _SPACE
-    text[8:][letter] = words.data[(np.repeat(source, size) + inside)[letter]]
-    # A lane ends in the byte to code; below it lie the bytes before.
-    lanes = np.ndarray(len(inside), np.uint64, buffer=text, offset=1, strides=(1,))
-    coded = ~of_end | (inside == 0)
-    return _key(lanes[coded], ORDER), np.append(0, np.cumsum(np.where(is_end, 1, size))), is_end
+
+    text: np.ndarray
+    coded: np.ndarray
+    bounds: np.ndarray
+    is_end: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words) -> RunningText:
+        edges = np.zeros(len(words.data) + 1, np.int8)
+        edges[words.starts] = 1
+        edges[words.ends + 1] -= 1
+        text = words.data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
+        size = words.ends - words.starts + 1
+        closed = np.append(0, np.cumsum(size))
+        text[closed[1:] - 1] = _SPACE
+        after = np.repeat(closed[words.first[1:]], ORDER)
+        coded = np.insert(np.ones(len(text), bool), after, np.arange(len(after)) % ORDER == 0)
+        is_end = np.insert(np.zeros(len(size), bool), words.first[1:], True)
+        bounds = np.append(0, np.cumsum(np.insert(size, words.first[1:], 1)))
+        return cls(np.insert(text, after, _END), coded, bounds, is_end)
+
+    def keys(self) -> Iterator[np.ndarray]:
+        """``_key`` of the coded bytes after full contexts, in pieces of bounded size."""
+        padded = np.concatenate([np.full(8, _END, np.uint8), self.text])
+        # A lane ends in the byte to code; below it lie the bytes before.
+        lanes = np.ndarray(len(self.text), np.uint64, buffer=padded, offset=1, strides=(1,))
+        for at in range(0, len(lanes), PIECE_BYTES):
+            piece = slice(at, at + PIECE_BYTES)
+            yield _key(lanes[piece][self.coded[piece]], ORDER)
+
+
+def _word_keys(words: Words) -> np.ndarray:
+    """Hashes of words, with the top bit set to tell them from contexts."""
+    return hash_words(words) | np.uint64(1 << 63)
 
 
 def _key(lanes: np.ndarray, size: np.ndarray | int) -> np.ndarray:
@@ -158,29 +179,28 @@ def _sum(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contents(docs: DataFrame) -> DataFrame:
-    """What each block contains: ``block``, ``word`` (or else a context and byte), ``key``, ``n``.
+    """What each block contains: ``block``, ``key`` of a word or of a context and byte, ``n``.
 
     ``n`` counts the occurrences in training documents and may be zero.
     """
 
     def gather(table: pa.Table) -> pa.Table:
-        none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        found = {True: none, False: none}
+        found = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in table.to_batches():
             for rows, data, offsets in chunks(batch):
                 words = find_words(lower(data), offsets)
                 training = ~rows.column("held_out").to_numpy(zero_copy_only=False)
-                keys, bounds, _ = _running_text(words)
-                tokens = np.diff(words.first)
-                bytes_of = np.diff(bounds[np.append(0, np.cumsum(tokens + 1))])
-                for word, new, n in [(True, hash_words(words), tokens), (False, keys, bytes_of)]:
-                    part = _sum(new, np.repeat(training, n))
-                    found[word] = _sum(*map(np.concatenate, zip(found[word], part)))
-        parts = [[np.full(len(keys), word), keys.view(np.int64), n] for word, (keys, n) in found.items()]
-        word, keys, n = map(np.concatenate, zip(*parts))
-        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py()), "word": word, "key": keys, "n": n})
+                running, tokens = RunningText.of(words), np.diff(words.first)
+                counted = np.repeat(np.repeat(training, tokens + 1), np.diff(running.bounds))
+                parts, at = [found, _sum(_word_keys(words), np.repeat(training, tokens))], 0
+                for keys in running.keys():
+                    parts.append(_sum(keys, counted[at : at + len(keys)]))
+                    at += len(keys)
+                found = _sum(*map(np.concatenate, zip(*parts)))
+        keys, n = found
+        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py()), "key": keys.view(np.int64), "n": n})
 
-    return docs.groupBy("block").applyInArrow(gather, "block long, word boolean, key long, n long")
+    return docs.groupBy("block").applyInArrow(gather, "block long, key long, n long")
 
 
 def _prices(counts: DataFrame) -> DataFrame:
@@ -220,37 +240,34 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     size, ends = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1)))
 
-    contents = materialize(_contents(docs))
-    counts = materialize(contents.groupBy("word", "key").agg(F.sum("n").alias("n")))
-    words = counts.where("word")
+    contents = stage(_contents(docs))
+    counts = stage(contents.groupBy("key").agg(F.sum("n").alias("n")))
+    words = counts.where("key < 0")
     distinct, total = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
     total, distinct = total + ends, distinct + (ends > 0)
     log_total = float(np.log10(total + _SMOOTH * (distinct + 1)))
     log_end = float(np.log10(ends + _SMOOTH))
 
-    prices = _prices(counts.where("not word")).select(F.lit(False).alias("word"), "key", "value")
-    values = prices.union(words.select("word", "key", F.col("n").cast("double")))
-    answers = contents.select("block", "word", "key").join(values, ["word", "key"])
+    values = _prices(counts.where("key > 0")).union(words.select("key", F.col("n").cast("double")))
+    answers = contents.select("block", "key").join(values, "key")
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        is_word = answers["word"].to_numpy()
-        keys, values = answers["key"].to_numpy().view(np.uint64), answers["value"].to_numpy()
-        tables = []
-        for chosen in (is_word, ~is_word):
-            order = np.argsort(keys[chosen])
-            tables.append((keys[chosen][order], values[chosen][order]))
-        (known, times), (contexts, prices) = tables
+        known = answers["key"].to_numpy().view(np.uint64)
+        order = np.argsort(known)
+        known, values = known[order], answers["value"].to_numpy()[order]
         scored = []
         for batch in table.to_batches():
             for rows, data, offsets in chunks(batch):
                 words = find_words(lower(data), offsets)
-                codes, hashes = pd.factorize(hash_words(words))
-                n = times[_find(known, hashes)][codes]
+                codes, distinct = pd.factorize(_word_keys(words))
+                n = values[_find(known, distinct)][codes]
                 tokens = np.diff(words.first) + 1
                 base, seen = (np.diff(np.append(0, np.cumsum(x))[words.first]) for x in (np.log10(n + _SMOOTH), n > 0))
-                spelled, bounds, is_end = _running_text(words)
-                places, spelled = pd.factorize(spelled)
-                chance = np.add.reduceat(prices[_find(contexts, spelled)][places], bounds[:-1])
+                running, logs = RunningText.of(words), []
+                for keys in running.keys():
+                    places, keys = pd.factorize(keys)
+                    logs.append(values[_find(known, keys)][places])
+                chance, is_end = np.add.reduceat(np.concatenate(logs), running.bounds[:-1]), running.is_end
                 scored.append(pa.table({
                     "doc_id": rows.column("doc_id"), "held_out": rows.column("held_out"), "n_tokens": tokens,
                     "n_known": seen + (ends > 0), "train_tokens": np.full(len(tokens), total),
