@@ -35,7 +35,7 @@ from tablewright.session import stage
 #: Bytes of text that are scored together, on average.
 BLOCK_BYTES = 32 << 20
 #: Distinct contexts that are priced together, on average.
-PRICED_KEYS = 1 << 20
+PRICED_KEYS = 1 << 18
 #: Bytes of running text whose contexts are looked up at once.
 PIECE_BYTES = 1 << 20
 
