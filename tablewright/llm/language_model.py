@@ -36,7 +36,7 @@ from tablewright.session import stage
 BLOCK_BYTES = 32 << 20
 #: Distinct contexts that are priced together, on average.
 PRICED_KEYS = 1 << 18
-#: Bytes of running text whose contexts are looked up at once.
+#: Bytes of text that are read, and whose contexts are looked up, at once.
 PIECE_BYTES = 1 << 20
 
 ORDER = 5
@@ -174,8 +174,11 @@ class ContextTrie:
 
 
 def _sum(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes, distinct = pd.factorize(keys)
-    return distinct, np.bincount(codes, n, len(distinct)).astype(np.int64)
+    """Distinct keys in order, and the sum of ``n`` of each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    return keys[starts], np.add.reduceat(n[order], starts, dtype=np.int64) if len(keys) else np.zeros(0, np.int64)
 
 
 def _contents(docs: DataFrame) -> DataFrame:
@@ -184,21 +187,28 @@ def _contents(docs: DataFrame) -> DataFrame:
     ``n`` counts the occurrences in training documents and may be zero.
     """
 
-    def gather(table: pa.Table) -> pa.Table:
-        found = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        for batch in table.to_batches():
-            for rows, data, offsets in chunks(batch):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, parts, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), [], 0
+        for batch in batches:
+            block = batch.column("block")[0].as_py()
+            for rows, data, offsets in chunks(batch, size=PIECE_BYTES):
                 words = find_words(lower(data), offsets)
                 training = ~rows.column("held_out").to_numpy(zero_copy_only=False)
                 running, tokens = RunningText.of(words), np.diff(words.first)
                 counted = np.repeat(np.repeat(training, tokens + 1), np.diff(running.bounds))
-                parts, at = [found, _sum(_word_keys(words), np.repeat(training, tokens))], 0
+                parts.append(_sum(_word_keys(words), np.repeat(training, tokens)))
+                at = 0
                 for keys in running.keys():
                     parts.append(_sum(keys, counted[at : at + len(keys)]))
                     at += len(keys)
-                found = _sum(*map(np.concatenate, zip(*parts)))
-        keys, n = found
-        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py()), "key": keys.view(np.int64), "n": n})
+                    waiting += len(parts[-1][0])
+                # Merged when they have grown by half, so every key is merged a few times only.
+                if 2 * waiting > len(found[0]):
+                    found, parts, waiting = _sum(*map(np.concatenate, zip(found, *parts))), [], 0
+        keys, n = _sum(*map(np.concatenate, zip(found, *parts)))
+        for at in range(0, len(keys), PIECE_BYTES // 8):
+            piece = slice(at, at + PIECE_BYTES // 8)
+            yield pa.record_batch({"block": np.full(len(keys[piece]), block), "key": keys[piece].view(np.int64), "n": n[piece]})
 
     return docs.groupBy("block").applyInArrow(gather, "block long, key long, n long")
 
@@ -257,7 +267,7 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
         known, values = known[order], answers["value"].to_numpy()[order]
         scored = []
         for batch in table.to_batches():
-            for rows, data, offsets in chunks(batch):
+            for rows, data, offsets in chunks(batch, size=PIECE_BYTES):
                 words = find_words(lower(data), offsets)
                 codes, distinct = pd.factorize(_word_keys(words))
                 n = values[_find(known, distinct)][codes]

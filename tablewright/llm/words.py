@@ -36,8 +36,8 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def chunks(batch: pa.RecordBatch, fold_case: bool = False) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut a batch into ``(rows, bytes, offsets)``; a null text is empty.
+def chunks(batch: pa.RecordBatch, fold_case: bool = False, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut a batch into ``(rows, bytes, offsets)`` of about ``size`` bytes; a null text is empty.
 
     A newline is appended to every text, so the last word of one document never
     touches the first word of the next. With ``fold_case`` the bytes are those of
@@ -51,7 +51,7 @@ def chunks(batch: pa.RecordBatch, fold_case: bool = False) -> Iterator[tuple[pa.
     row = 0
     while row < len(text):
         done = sizes[row - 1] if row else 0
-        stop = max(row + 1, int(np.searchsorted(sizes, done + CHUNK_BYTES, "right")))
+        stop = max(row + 1, int(np.searchsorted(sizes, done + size, "right")))
         part = pc.binary_join_element_wise(text.slice(row, stop - row), _EMPTY, _NEWLINE)
         offsets = np.frombuffer(part.buffers()[1], np.int64)[part.offset : part.offset + len(part) + 1]
         data = np.frombuffer(part.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
