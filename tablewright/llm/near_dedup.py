@@ -21,10 +21,13 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.components import components, keep_documents
 from tablewright.llm.documents import read_documents
+from tablewright.llm.groups import join_groups
 from tablewright.llm.words import chunks, find_words, lower
 from tablewright.session import materialize
 
 BITS = 64
+#: A lead is the smallest fingerprint after these bits are flipped, so each picks another one.
+_LEADS = [xxhash.xxh64_intdigest(bytes([i])) >> 1 for i in range(8)]
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -110,17 +113,47 @@ def _ball(segment: int, key: Column, width: int, radius: int) -> Column:
     return F.transform(masks, lambda mask: F.struct(F.lit(segment).alias("segment"), key.bitwiseXOR(mask).alias("key")))
 
 
-def links(prints: DataFrame, max_bits: int, distinct: int) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct fingerprints, ``a < b``, at most ``max_bits`` bits apart."""
+def _tables(distinct: int, max_bits: int) -> tuple[Column, Column]:
+    """Rows ``(segment, key)`` under which a fingerprint is listed, and those it looks up."""
     tables, balls = [], []
     for number, (low, width, radius) in enumerate(_segments(distinct, max_bits)):
         key = F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << width) - 1))
         tables.append(F.struct(F.lit(number).alias("segment"), key.alias("key")))
         balls.append(_ball(number, key, width, radius))
-    table = prints.select(F.col("fingerprint").alias("b"), F.inline(F.array(*tables)))
-    probe = prints.select(F.col("fingerprint").alias("a"), F.inline(F.flatten(F.array(*balls))))
-    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return probe.join(table, ["segment", "key"]).where(near).select("a", "b")
+    return F.inline(F.array(*tables)), F.inline(F.flatten(F.array(*balls)))
+
+
+def lead_links(prints: DataFrame, max_bits: int, distinct: int) -> DataFrame:
+    """Some of the links: from each fingerprint to a few leads among those that share a segment.
+
+    Their number grows with the rows alone, and they hold most of a large group of near
+    copies together.
+    """
+    table = prints.select("fingerprint", _tables(distinct, max_bits)[0])
+    leads = F.array_distinct(F.array(*[F.min(F.col("fingerprint").bitwiseXOR(F.lit(x))).bitwiseXOR(F.lit(x)) for x in _LEADS]))
+    leads = table.groupBy("segment", "key").agg(leads.alias("leads"), F.count("*").alias("n")).where("n > 1").drop("n")
+    near = F.filter("leads", lambda x: (x != F.col("fingerprint")) & (F.bit_count(x.bitwiseXOR(F.col("fingerprint"))) <= max_bits))
+    return table.join(leads, ["segment", "key"]).select(F.col("fingerprint").alias("a"), F.explode(near).alias("b"))
+
+
+def links(prints: DataFrame, max_bits: int, distinct: int) -> DataFrame:
+    """Pairs ``(a, b)`` of groups that hold fingerprints at most ``max_bits`` bits apart.
+
+    ``prints`` has distinct fingerprints and the ``root`` of the group each is known to
+    belong to. Pairs within a group are not made.
+    """
+    listed, looked_up = _tables(distinct, max_bits)
+    table = prints.select(F.col("fingerprint").alias("there"), F.col("root").alias("b"), listed)
+    probe = prints.select(F.col("fingerprint").alias("here"), F.col("root").alias("a"), looked_up)
+    # Each pair is looked up from its smaller fingerprint.
+    wanted = (F.col("here") < F.col("there")) & (F.col("a") != F.col("b")) & (F.bit_count(F.col("here").bitwiseXOR(F.col("there"))) <= max_bits)
+    return probe.join(table, ["segment", "key"]).where(wanted).select("a", "b")
+
+
+def _rooted(prints: DataFrame, stars: DataFrame, node: str) -> DataFrame:
+    """``prints`` with the ``root`` that ``stars`` gives to column ``node``, or else that column."""
+    found = stars.select(F.col("node").alias(node), F.col("root").alias("found"))
+    return prints.join(found, node, "left").withColumn("root", F.coalesce("found", node)).drop("found")
 
 
 def _text_key() -> Column:
@@ -132,10 +165,16 @@ def _grouped(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     prints = materialize(fingerprints(docs, shingle_words))
     row = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(row).alias("lead")))
-    stars = components(materialize(links(distinct, max_bits, max(distinct.count(), 1))))
-    rooted = distinct.join(stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    leads = rooted.groupBy("root").agg(F.min("lead").alias("lead"))
-    return prints.join(rooted.select("fingerprint", "root").join(leads, "root"), "fingerprint")
+    count = max(distinct.count(), 1)
+    # Large groups are joined by few links first, so the full search links only what is still apart.
+    rooted = materialize(_rooted(distinct, components(materialize(lead_links(distinct, max_bits, count))), "fingerprint"))
+    between = components(materialize(links(rooted, max_bits, count).distinct()))
+    groups = rooted.groupBy("root").agg(F.min("lead").alias("lead"), F.count("*").alias("copies"))
+    groups = _rooted(groups.withColumnRenamed("root", "part"), between, "part")
+    whole = groups.groupBy("root").agg(F.min("lead").alias("lead"))
+    groups = materialize(groups.drop("lead").join(whole, "root").select(F.col("part").alias("root"), "lead", "copies"))
+    leads = join_groups(rooted.select("fingerprint", "root"), groups, "root", F.col("fingerprint"))
+    return prints.join(leads.select("fingerprint", F.col("group.lead").alias("lead")), "fingerprint")
 
 
 def near_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -16,7 +16,8 @@ from tablewright.llm.decontaminate import benchmark_matches
 from tablewright.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
 from tablewright.llm.language_model import ContextTrie, score_documents
 from tablewright.llm.lines import drop_repeated_lines
-from tablewright.llm.near_dedup import links, near_groups
+from tablewright.llm.components import components
+from tablewright.llm.near_dedup import _rooted, lead_links, links, near_groups
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.passages import COVERS, drop_repeated_passages
 from tablewright.llm.sharding import assign_shards
@@ -149,10 +150,23 @@ def test_links_miss_nothing(spark, distinct):
     values = {centre ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for _ in range(60)}
     signed = sorted(v - 2**64 if v >> 63 else v for v in values)
     expected = {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 4}
-    frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    frame = spark.createDataFrame([(v, v) for v in signed], "fingerprint long, root long")
     assert {tuple(r) for r in links(frame, 4, distinct).collect()} == expected
 
 
+def test_large_groups_get_few_links(spark):
+    rng = random.Random(4)
+    centre = rng.getrandbits(63)
+    values = {centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 3))) for _ in range(1500)}
+    frame = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    first = lead_links(frame, 4, len(values))
+    rooted = _rooted(frame, components(first), "fingerprint")
+    rest = links(rooted, 4, len(values))
+    pairs = sum((a ^ b).bit_count() <= 4 for a in values for b in values if a < b)
+    assert rest.count() < 2 * len(values)
+    assert first.count() + rest.count() < pairs / 10
+
+
 def encoded(corpus):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     return {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in corpus}
