@@ -5,17 +5,22 @@ points, each weighted by its number of rows. The points stay on the executors,
 persisted once per fit, in blocks of neighbours that know their bounds, mean and
 scatter. Each pass ships only the current centres of every model still running. Most
 blocks lie wholly with one centre and are added to it at once; NumPy finds the nearest
-centre of each point in the others. Every partition emits per-(model, cluster)
-partial sums; a grouped sum combines them and only those k-by-d sums
-come back to the driver. All restarts, every k of an elbow sweep and every
-feature set of a comparison (say raw and z-scored) advance in the same passes, so
-a sweep costs about as many scans as its slowest single fit.
+centre of each point in the others.
+
+One pass serves many Lloyd steps. As centres move, only points near a border between
+two clusters can change sides. So each partition sends a model those of its points that
+lie nearest to a border, the sums of all others, and how far the centres may move before
+any of the others could change. One task for each model then takes steps until it
+converges or a centre has moved that far. The steps are those that full passes would
+take. All restarts, every k of an elbow sweep and every feature set of a comparison (say
+raw and z-scored) advance in the same passes.
 
 Seeding is k-means++ (D-squared sampling). Each draw is an exponential race
 whose random numbers are a hash of (seed, run, step, point), so the chosen
 points do not depend on how the rows are partitioned. The first k centres of
 a run are a valid k-means++ start for every smaller k, so a sweep seeds once
-with its largest k.
+with its largest k. A point can only fall back in later races, as centres come nearer to
+it; so the leaders of all coming races are found in one pass, and mostly decide them.
 
 A run stops when the centres move less than ``tol`` times the mean feature
 variance in total, or after ``max_iter`` steps. The best run then goes on until
@@ -49,6 +54,11 @@ STILL = 1e-22
 #: Points of a block, and distances computed at a time.
 BLOCK_POINTS = 64
 CELLS = 1 << 22
+#: Points near a border that a model gets in a pass at most, and all models together.
+BORDER_POINTS = 1 << 17
+ALL_BORDER_POINTS = 1 << 21
+#: Leaders of a race, over all tasks.
+LEADERS = 1 << 10
 
 
 def _mix64(x: np.ndarray) -> np.ndarray:
@@ -198,35 +208,145 @@ def _lloyd_pass(frame: DataFrame, names, models: dict) -> dict:
     return out
 
 
-def _seed_pass(frame: DataFrame, names, runs: dict, seed: int, step: int) -> dict:
-    """One k-means++ draw per run: the point winning an exponential race with
-    weights equal to its rows times the squared distance to the run's chosen centres.
+def _room(lo: np.ndarray, hi: np.ndarray, cents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per block, how far all centres may move before any of its points could leave the
+    centre that is nearest now, and which that is. Negative if points may be apart now."""
+    near, far = np.zeros((len(lo), len(cents))), np.zeros((len(lo), len(cents)))
+    for j in range(cents.shape[1]):
+        above, below = cents[:, j] - lo[:, j, None], hi[:, j, None] - cents[:, j]
+        near += np.maximum(np.maximum(-above, -below), 0) ** 2
+        far += np.maximum(above, below) ** 2
+    return _gap(far, near)
+
+
+def _gap(own: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Half of what is between the smallest of ``own`` and the smallest of the other
+    columns in ``others``, both squared distances, and the column of the former."""
+    label, rows = own.argmin(axis=1), np.arange(len(own))
+    first, others = own[rows, label], others.copy()
+    others[rows, label] = np.inf
+    # A little less, for rounding.
+    return (np.sqrt(others.min(axis=1)) - np.sqrt(first) * (1 + 1e-12)) / 2, label
+
+
+def _border_points(batches: Iterator[pd.DataFrame], names, models: dict, keep: int) -> Iterator[pd.DataFrame]:
+    """Per model, the ``keep`` points that lie nearest to a border, and the weights and
+    sums of all others, which stay with their centres until one has moved by ``room``."""
+    sums = {m: np.zeros((1 + len(mod.cols), len(mod.centers))) for m, mod in models.items()}
+    # Columns: room, label, weight, features.
+    loose = {m: np.zeros((0, 3 + len(mod.cols))) for m, mod in models.items()}
+    rooms = dict.fromkeys(models, np.inf)
+    step = max(1, CELLS // (BLOCK_POINTS * max(len(mod.centers) for mod in models.values())))
+
+    def add(m, label, weight, values):
+        for row, value in enumerate([weight, *values]):
+            sums[m][row] += np.bincount(label, value, sums[m].shape[1])
+
+    for pdf in (pdf.iloc[i : i + step] for pdf in batches for i in range(0, len(pdf), step)):
+        shape = np.frombuffer(b"".join(pdf["shape"]), np.float64).reshape(len(pdf), -1)
+        total, (lo, hi, mean, _) = shape[:, 0], np.split(shape[:, 1:], 4, axis=1)
+        xa, weight = _unpack(pdf, len(names))
+        for m, mod in models.items():
+            cols = list(mod.cols)
+            room, label = _room(lo[:, cols], hi[:, cols], mod.centers)
+            whole = (room >= rooms[m]) & (room > 0)
+            add(m, label[whole], total[whole], (mean[whole][:, cols] * total[whole, None]).T)
+            open_ = np.repeat(~whole, pdf["size"].to_numpy())
+            x = xa[open_][:, cols]
+            dist = _sq_dist(x, mod.centers)
+            found = np.concatenate([loose[m], np.column_stack([*_gap(dist, dist), weight[open_], x])])
+            if len(found) > keep:
+                found = found[np.argpartition(found[:, 0], keep)]
+                rest = found[keep:]
+                rooms[m] = min(rooms[m], rest[0, 0])
+                add(m, rest[:, 1].astype(np.int64), rest[:, 2], (rest[:, 3:] * rest[:, 2:3]).T)
+            loose[m] = found[:keep]
+    rows = [(m, rooms[m], sums[m].tobytes(), loose[m][:, 2:].tobytes()) for m in models]
+    yield pd.DataFrame(rows, columns=["model", "room", "sums", "points"])
+
+
+def _steps(parts: pd.DataFrame, centers: np.ndarray, tol: float, most: int) -> tuple[np.ndarray, int, bool]:
+    """Lloyd steps from ``centers`` for as long as ``parts`` tell them: the new centres,
+    the number of steps, and whether the last one was within ``tol``."""
+    k, d = centers.shape
+    fixed = sum(np.frombuffer(b, np.float64).reshape(1 + d, k) for b in parts["sums"])
+    points = np.frombuffer(b"".join(parts["points"]), np.float64).reshape(-1, 1 + d)
+    weight, x, start = points[:, 0], points[:, 1:], centers
+    for step in range(1, most + 1):
+        label = _sq_dist(x, centers).argmin(axis=1)
+        n, *sums = (row + np.bincount(label, value, k) for row, value in zip(fixed, [weight, *(x * weight[:, None]).T]))
+        old, centers = centers, np.where(n[:, None] > 0, np.column_stack(sums) / np.maximum(n, 1)[:, None], centers)
+        still = float(((centers - old) ** 2).sum()) <= tol
+        if still or np.sqrt(((centers - start) ** 2).sum(axis=1)).max() >= parts["room"].min():
+            break
+    return centers, step, still
+
+
+def _leaders(batches: Iterator[pd.DataFrame], names, runs: dict, seed: int, keep: int) -> Iterator[pd.DataFrame]:
+    """Per run and coming draw, the ``keep`` points that lead its race by the centres chosen
+    so far, and the best time of all others.
 
-    ``runs`` maps a run number to (feature columns, chosen centres, draw id).
+    ``runs`` maps a run number to (feature columns, chosen centres, draw id, centres wanted).
     """
-    dmax = max(len(cols) for cols, _, _ in runs.values())
+    # Columns: time by the centres so far, time over distance, features.
+    best = {(r, s): np.zeros((0, 2 + len(cols))) for r, (cols, chosen, _, k) in runs.items()
+            for s in range(len(chosen), k if len(chosen) else 1)}
+    others = dict.fromkeys(best, np.inf)
+    for pdf in (pdf.iloc[i : i + 1024] for pdf in batches for i in range(0, len(pdf), 1024)):
+        xa, weight = _unpack(pdf, len(names))
+        ids = np.frombuffer(b"".join(pdf["ids"]), np.int64)
+        far = {r: _sq_dist(xa[:, list(cols)], chosen).min(axis=1) if len(chosen) else np.ones(len(xa))
+               for r, (cols, chosen, _, _) in runs.items()}
+        for (r, s), found in best.items():
+            cols, _, draw_id, _ = runs[r]
+            time = -np.log(uniform_draw(ids, seed, draw_id, s)) / weight
+            with np.errstate(divide="ignore"):
+                key = np.where(far[r] > 0, time / far[r], np.inf)
+            # Only those that would be kept.
+            lead = np.argpartition(key, keep)[: keep + 1] if len(key) > keep else np.arange(len(key))
+            lead = lead[np.isfinite(key[lead])]
+            found = np.concatenate([found, np.column_stack([key[lead], time[lead], xa[lead][:, list(cols)]])])
+            found = found[np.argsort(found[:, 0], kind="stable")]
+            others[r, s] = min(others[r, s], found[keep, 0] if len(found) > keep else np.inf)
+            best[r, s] = found[:keep]
+    rows = [(r, s, others[r, s], found[:, 1:].tobytes()) for (r, s), found in best.items()]
+    yield pd.DataFrame(rows, columns=["run", "step", "others", "points"])
+
+
+def _draw(parts: pd.DataFrame, chosen: np.ndarray) -> np.ndarray:
+    """The chosen centres and those that the leaders in ``parts`` decide."""
+    for _, race in parts.groupby("step"):
+        points = np.frombuffer(b"".join(race["points"]), np.float64).reshape(-1, 1 + chosen.shape[1])
+        time, x = points[:, 0], points[:, 1:]
+        with np.errstate(divide="ignore"):
+            key = time / _sq_dist(x, chosen).min(axis=1) if len(chosen) else time
+        if key.min(initial=np.inf) > race["others"].min():
+            break
+        # Fewer distinct points than centres: the last one is repeated.
+        pick = x[key.argmin()] if np.isfinite(key.min(initial=np.inf)) else chosen[-1]
+        chosen = np.vstack([chosen, pick[None, :]])
+    return chosen
 
-    def fn(batches):
-        best = {}
-        for pdf in (pdf.iloc[i : i + 1024] for pdf in batches for i in range(0, len(pdf), 1024)):
-            xa, weight = _unpack(pdf, len(names))
-            ids = np.frombuffer(b"".join(pdf["ids"]), np.int64)
-            for r, (cols, chosen, draw_id) in runs.items():
-                x = xa[:, list(cols)]
-                u = uniform_draw(ids, seed, draw_id, step)
-                w = weight * _sq_dist(x, chosen).min(axis=1) if len(chosen) else weight
-                with np.errstate(divide="ignore"):
-                    key = np.where(w > 0, -np.log(u) / w, np.inf)
-                i = int(np.argmin(key))
-                if np.isfinite(key[i]) and (r not in best or key[i] < best[r][0]):
-                    best[r] = (float(key[i]), *[float(v) for v in x[i]], *[0.0] * (dmax - len(cols)))
-        yield pd.DataFrame([(r, *v) for r, v in best.items()], columns=["run", "key", *[f"x{j}" for j in range(dmax)]])
-
-    schema = ", ".join(["run int", "key double", *[f"x{j} double" for j in range(dmax)]])
-    win = frame.mapInPandas(fn, schema).groupBy("run").agg(
-        F.min_by(F.struct(*[F.col(f"x{j}") for j in range(dmax)]), F.col("key")).alias("p")
-    )
-    return {r["run"]: np.array([r["p"][f"x{j}"] for j in range(len(runs[r["run"]][0]))]) for r in win.collect()}
+
+def _seed(frame: DataFrame, tasks: int, names, runs: dict, seed: int) -> dict:
+    """The k-means++ centres of every run: each draw takes the point that wins an exponential
+    race with weights equal to its rows times the squared distance to the centres before."""
+    keep = -(-LEADERS // tasks)
+    runs = dict(runs)
+    while todo := {r: run for r, run in runs.items() if len(run[1]) < run[3]}:
+
+        def lead(batches):
+            return _leaders(batches, names, todo, seed, keep)
+
+        def draw(parts):
+            r = int(parts["run"].iloc[0])
+            return pd.DataFrame({"run": [r], "chosen": [_draw(parts, todo[r][1]).tobytes()]})
+
+        parts = frame.mapInPandas(lead, "run int, step int, others double, points binary").repartition(len(todo), "run")
+        for r, chosen in parts.groupBy("run").applyInPandas(draw, "run int, chosen binary").collect():
+            cols, _, draw_id, k = runs[r]
+            runs[r] = (cols, np.frombuffer(bytes(chosen), np.float64).reshape(-1, len(cols)), draw_id, k)
+    return {r: run[1] for r, run in runs.items()}
 
 
 def _plain(centers) -> tuple:
@@ -283,9 +403,9 @@ def inertia(df: DataFrame, model: KMeansModel) -> DataFrame:
     )
 
 
-def _prepare(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, dict]:
-    """Persist the distinct points in blocks; count rows, reject missing features,
-    and return each feature's population variance."""
+def _prepare(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, int, dict]:
+    """Persist the distinct points in blocks; reject missing features, and return the
+    number of tasks that hold the blocks, that of rows, and each feature's population variance."""
     rows = df.select(*[column(f).cast("double").alias(f) for f in names])
     missing = F.lit(False)
     for f in names:
@@ -298,30 +418,38 @@ def _prepare(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, dict]
         raise ValueError(f"{stats['bad']} rows have missing features")
     points = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("weight")).withColumn("point", F.xxhash64(*names))
     # Every pass reads the points, so they are dealt evenly.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pack = lambda batches: _pack(batches, names)
-    blocks = points.repartition(partitions, "point").mapInPandas(pack, "size int, shape binary, points binary, ids binary")
+    blocks = points.repartition(tasks, "point").mapInPandas(pack, "size int, shape binary, points binary, ids binary")
     points = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    return points, int(stats["n"]), {f: float(stats[f"v{i}"] or 0.0) for i, f in enumerate(names)}
+    return points, tasks, int(stats["n"]), {f: float(stats[f"v{i}"] or 0.0) for i, f in enumerate(names)}
 
 
-def _run_lloyd(frame, names, starts: dict, max_iter: int, tols: dict) -> tuple[dict, dict]:
+def _run_lloyd(frame, tasks: int, names, starts: dict, max_iter: int, tols: dict) -> tuple[dict, dict]:
     """Advance every model together until each converges; returns final
     models and iteration counts."""
     models = dict(starts)
     iters = dict.fromkeys(starts, 0)
-    active = set(starts)
-    for _ in range(max_iter):
-        if not active:
-            break
-        stats = _lloyd_pass(frame, names, {m: models[m] for m in active})
-        for m in list(active):
-            n, sums, _ = stats[m]
-            old = models[m].centers
-            new = np.where(n[:, None] > 0, sums / np.maximum(n, 1)[:, None], old)
-            iters[m] += 1
-            models[m] = _Model(models[m].cols, new)
-            if float(((new - old) ** 2).sum()) <= tols[m]:
+    active = set(starts) if max_iter > 0 else set()
+    while active:
+        running = {m: (models[m], tols[m], max_iter - iters[m]) for m in active}
+        keep = -(-min(BORDER_POINTS, ALL_BORDER_POINTS // len(active)) // tasks)
+
+        def borders(batches):
+            return _border_points(batches, names, {m: mod for m, (mod, _, _) in running.items()}, keep)
+
+        def advance(parts):
+            m = int(parts["model"].iloc[0])
+            mod, tol, most = running[m]
+            centers, steps, still = _steps(parts, mod.centers, tol, most)
+            return pd.DataFrame({"model": [m], "centers": [centers.tobytes()], "steps": [steps], "still": [still]})
+
+        parts = frame.mapInPandas(borders, "model int, room double, sums binary, points binary").repartition(len(active), "model")
+        for m, centers, steps, still in parts.groupBy("model").applyInPandas(
+                advance, "model int, centers binary, steps int, still boolean").collect():
+            models[m] = _Model(models[m].cols, np.frombuffer(bytes(centers), np.float64).reshape(models[m].centers.shape))
+            iters[m] += steps
+            if still or iters[m] >= max_iter:
                 active.discard(m)
     return models, iters
 
@@ -358,7 +486,7 @@ def fit_specs(
         for f in sp.features:
             if f not in names:
                 names.append(f)
-    frame, n, variances = _prepare(df, names)
+    frame, tasks, n, variances = _prepare(df, names)
     try:
         kmax = max(max(sp.ks) for sp in specs)
         if n < kmax:
@@ -368,35 +496,26 @@ def fit_specs(
         for si, sp in enumerate(specs):
             cols = tuple(names.index(f) for f in sp.features)
             for r in range(n_init):
-                runs[si * n_init + r] = [cols, np.zeros((0, len(cols))), r, max(sp.ks)]
-        for step in range(kmax):
-            todo = {rid: (v[0], v[1], v[2]) for rid, v in runs.items() if len(v[1]) < v[3]}
-            if not todo:
-                break
-            got = _seed_pass(frame, names, todo, seed, step)
-            for rid in todo:
-                chosen = runs[rid][1]
-                # Fewer distinct points than k: repeat the last centre.
-                pick = got[rid] if rid in got else chosen[-1]
-                runs[rid][1] = np.vstack([chosen, pick[None, :]])
+                runs[si * n_init + r] = (cols, np.zeros((0, len(cols))), r, max(sp.ks))
+        seeds = _seed(frame, tasks, names, runs, seed)
         starts, index, tols, rest = {}, {}, {}, {}
         for si, sp in enumerate(specs):
             variance = float(np.mean([variances[f] for f in sp.features]))
             for k in sp.ks:
                 for r in range(n_init):
                     m = len(starts)
-                    cols, chosen = runs[si * n_init + r][0], runs[si * n_init + r][1]
+                    cols, chosen = runs[si * n_init + r][0], seeds[si * n_init + r]
                     starts[m] = _Model(cols, chosen[:k].copy())
                     index[m] = (sp, k, r)
                     tols[m], rest[m] = tol * variance, still * variance
-        models, iters = _run_lloyd(frame, names, starts, max_iter, tols)
+        models, iters = _run_lloyd(frame, tasks, names, starts, max_iter, tols)
         costs = {m: float(cost.sum()) for m, (_, _, cost) in _lloyd_pass(frame, names, models).items()}
         chosen: dict[tuple[str, int], int] = {}
         for m in sorted(costs, key=costs.get):
             chosen.setdefault((index[m][0].label, index[m][1]), m)
         best = {m: models[m] for m in chosen.values()}
         if settle:
-            best, more = _run_lloyd(frame, names, best, max_iter, rest)
+            best, more = _run_lloyd(frame, tasks, names, best, max_iter, rest)
             iters |= {m: iters[m] + more[m] for m in more}
         best = {m: _Model(mod.cols, np.array(sorted(map(tuple, mod.centers)))) for m, mod in best.items()}
         final = _lloyd_pass(frame, names, best)
@@ -425,10 +544,10 @@ def lloyd_from(df: DataFrame, features: Sequence[str], centers: Sequence[Sequenc
     """Lloyd steps from given centres until they stand still (or ``max_iter``);
     an empty cluster keeps its centre; numbering is kept."""
     names = list(features)
-    frame, _, variances = _prepare(df, names)
+    frame, tasks, _, variances = _prepare(df, names)
     try:
         start = {0: _Model(tuple(range(len(names))), np.array(centers, dtype=np.float64))}
-        models, iters = _run_lloyd(frame, names, start, max_iter, {0: STILL * float(np.mean(list(variances.values())))})
+        models, iters = _run_lloyd(frame, tasks, names, start, max_iter, {0: STILL * float(np.mean(list(variances.values())))})
         n, _, cost = _lloyd_pass(frame, names, models)[0]
         return KMeansModel(tuple(names), _plain(models[0].centers), tuple(int(v) for v in n), float(cost.sum()), iters[0])
     finally:

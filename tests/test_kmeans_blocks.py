@@ -35,3 +35,48 @@ def test_blocks_add_up_to_their_points(monkeypatch, spread):
             assert np.allclose(found.loc[(m, c)].to_numpy()[: len(sums)], sums)
     share = np.mean(np.concatenate([one.ravel() for one, _ in settled]))
     assert share > 0.3
+
+
+@pytest.fixture(scope="module")
+def parts():
+    """Blocks of made-up points, as two tasks hold them, with all points and their weights."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(rng.choice([0, 3, 5], (4000, 1)), 1.0, (4000, 2))
+    frame = pd.DataFrame(x, columns=list("ab")).assign(weight=rng.integers(1, 4, len(x)), point=rng.integers(0, 1 << 60, len(x)))
+    return [pd.concat(kmeans._pack([half], "ab")) for half in (frame.iloc[:2500], frame.iloc[2500:])], frame
+
+
+@pytest.mark.parametrize("keep, most_passes", [(5000, 1), (300, 25)])
+def test_border_points_give_the_steps_of_full_passes(parts, keep, most_passes):
+    blocks, frame = parts
+    x, w = frame[["a", "b"]].to_numpy(), frame["weight"].to_numpy()
+    found = plain = x[:5]
+    steps = passes = 0
+    still = False
+    while not still:
+        models = {7: kmeans._Model((0, 1), found)}
+        sent = pd.concat([p for b in blocks for p in kmeans._border_points([b], "ab", models, keep)])
+        found, more, still = kmeans._steps(sent, found, 1e-20, 300)
+        steps, passes = steps + more, passes + 1
+        for _ in range(more):
+            label = ((x[:, None] - plain) ** 2).sum(axis=2).argmin(axis=1)
+            plain = np.array([np.average(x[label == c], axis=0, weights=w[label == c]) for c in range(5)])
+        assert np.allclose(found, plain, rtol=0, atol=1e-9)
+    assert steps > 25 and passes <= most_passes
+
+
+def test_leaders_decide_the_draws_of_single_races(parts):
+    blocks, frame = parts
+    x, w, ids = frame[["a", "b"]].to_numpy(), frame["weight"].to_numpy(), frame["point"].to_numpy()
+    plain = np.zeros((0, 2))
+    for step in range(6):
+        far = ((x[:, None] - plain) ** 2).sum(axis=2).min(axis=1) if step else np.ones(len(x))
+        with np.errstate(divide="ignore"):
+            plain = np.vstack([plain, x[(-np.log(kmeans.uniform_draw(ids, 42, 3, step)) / (w * far)).argmin()]])
+    for keep in (1, 200):
+        chosen, passes = np.zeros((0, 2)), 0
+        while len(chosen) < 6:
+            runs = {0: ((0, 1), chosen, 3, 6)}
+            chosen = kmeans._draw(pd.concat([p for b in blocks for p in kmeans._leaders([b], "ab", runs, 42, keep)]), chosen)
+            passes += 1
+        assert np.array_equal(chosen, plain) and (keep == 1 or passes == 2)
