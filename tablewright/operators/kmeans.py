@@ -54,6 +54,8 @@ STILL = 1e-22
 #: Points of a block, and distances computed at a time.
 BLOCK_POINTS = 64
 CELLS = 1 << 22
+#: Distinct points of a task.
+TASK_POINTS = 1 << 14
 #: Points near a border that a model gets in a pass at most, and all models together.
 BORDER_POINTS = 1 << 17
 ALL_BORDER_POINTS = 1 << 21
@@ -412,13 +414,14 @@ def _prepare(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, int, int,
         missing = missing | F.col(f).isNull() | F.isnan(F.col(f))
     stats = rows.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(missing).alias("bad"),
+        F.approx_count_distinct(F.xxhash64(*names)).alias("points"),
         *[F.var_pop(F.col(f)).alias(f"v{i}") for i, f in enumerate(names)],
     ).first()
     if stats["bad"]:
         raise ValueError(f"{stats['bad']} rows have missing features")
     points = rows.groupBy(*names).agg(F.count(F.lit(1)).alias("weight")).withColumn("point", F.xxhash64(*names))
-    # Every pass reads the points, so they are dealt evenly.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Every pass reads the points, so they are dealt evenly, to no more tasks than they are worth.
+    tasks = int(stats["points"]) // TASK_POINTS + 1
     pack = lambda batches: _pack(batches, names)
     blocks = points.repartition(tasks, "point").mapInPandas(pack, "size int, shape binary, points binary, ids binary")
     points = blocks.persist(StorageLevel.MEMORY_AND_DISK)

@@ -80,3 +80,10 @@ def test_leaders_decide_the_draws_of_single_races(parts):
             chosen = kmeans._draw(pd.concat([p for b in blocks for p in kmeans._leaders([b], "ab", runs, 42, keep)]), chosen)
             passes += 1
         assert np.array_equal(chosen, plain) and (keep == 1 or passes == 2)
+
+
+def test_few_points_make_few_tasks(spark):
+    df = spark.range(5000).selectExpr("id % 70 AS a", "id % 9 AS b")
+    frame, tasks, n, _ = kmeans._prepare(df, ["a", "b"])
+    assert (frame.rdd.getNumPartitions(), tasks, n) == (1, 1, 5000)
+    frame.unpersist()
