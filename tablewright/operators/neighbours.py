@@ -13,6 +13,7 @@ once, and only its few smallest ids can be anyone's neighbours.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ EARTH_RADIUS = 6_371_000.0
 CELL_SPOTS = 1000
 MOST_CELLS = 1 << 14
 SAMPLED_SPOTS = 200_000
+#: Spots that look for other cells at a time.
+VISITORS = 1 << 14
 
 
 def _unit(latitude: np.ndarray, longitude: np.ndarray) -> np.ndarray:
@@ -58,6 +61,41 @@ def _halve(points: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return axes, cuts
 
 
+def _boxes(cells: np.ndarray, depth: int) -> np.ndarray:
+    """Lowest and highest coordinates below each node of the tree, from those of its cells."""
+    boxes = np.repeat([[np.inf] * 3 + [-np.inf] * 3], 2 << depth, axis=0)
+    boxes[cells[:, 0].astype(np.int64)] = cells[:, 1:]
+    for node in range((1 << depth) - 1, 0, -1):
+        left, right = boxes[2 * node], boxes[2 * node + 1]
+        boxes[node] = np.append(np.minimum(left[:3], right[:3]), np.maximum(left[3:], right[3:]))
+    return boxes
+
+
+def _reached(unit: np.ndarray, chord: np.ndarray, boxes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``unit`` and the cells that come within ``chord`` of them, in pieces.
+
+    The tree is walked from its root, so cells far away are never looked at.
+    """
+    todo = [(np.arange(len(unit)), np.ones(len(unit), np.int64))]
+    while todo:
+        row, node = todo.pop()
+        if len(row) > 2 * VISITORS:
+            half = len(row) // 2
+            todo += [(row[half:], node[half:]), (row[:half], node[:half])]
+            continue
+        box = boxes[node]
+        gap = np.maximum(np.maximum(box[:, :3] - unit[row], unit[row] - box[:, 3:]), 0)
+        near = (gap**2).sum(axis=1) <= chord[row] ** 2
+        row, node = row[near], node[near]
+        if not len(row):
+            continue
+        # All nodes of a piece are equally deep.
+        if 2 * node[0] >= len(boxes):
+            yield row, node
+        else:
+            todo.append((np.repeat(row, 2), np.column_stack([2 * node, 2 * node + 1]).ravel()))
+
+
 def _search(spots: pd.DataFrame, points: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` nearest of ``points`` to each of ``spots``, ties to the smaller id."""
     points = points.sort_values("neighbour_id", ignore_index=True)
@@ -102,7 +140,7 @@ def nearest(df: DataFrame, k: int) -> DataFrame:
 
     points = materialize(points.mapInPandas(locate, "neighbour_id long, latitude double, longitude double, cell long, x double, y double, z double"))
     # One row for each cell.
-    boxes = points.groupBy("cell").agg(*[f(c) for f in (F.min, F.max) for c in "xyz"]).toPandas().to_numpy(dtype=float)
+    boxes = _boxes(points.groupBy("cell").agg(*[f(c) for f in (F.min, F.max) for c in "xyz"]).toPandas().to_numpy(dtype=float), depth)
     result = "latitude double, longitude double, neighbour_id long, distance_m long"
 
     def meet(visits: DataFrame) -> DataFrame:
@@ -116,12 +154,11 @@ def nearest(df: DataFrame, k: int) -> DataFrame:
             # Half a metre was lost to rounding, at most, on either side.
             angle = np.minimum((part["reach"].fillna(np.inf).to_numpy() + 1) / EARTH_RADIUS, np.pi)
             chord = 2 * np.sin(angle / 2) + 1e-12
-            for start in range(0, len(part), 1024):
-                here = slice(start, start + 1024)
-                gap = np.maximum(np.maximum(boxes[:, 1:4] - unit[here, None], unit[here, None] - boxes[:, 4:7]), 0)
-                row, box = np.nonzero((gap**2).sum(axis=2) <= chord[here, None] ** 2)
-                visits = part[["latitude", "longitude", "cell"]].iloc[start + row].assign(own=lambda v: v["cell"], cell=boxes[box, 0].astype(np.int64))
-                yield visits[visits["cell"] != visits["own"]][["latitude", "longitude", "cell"]]
+            for start in range(0, len(part), VISITORS):
+                here = slice(start, start + VISITORS)
+                for row, cell in _reached(unit[here], chord[here], boxes):
+                    visits = part[["latitude", "longitude", "cell"]].iloc[start + row].assign(own=lambda v: v["cell"], cell=cell)
+                    yield visits[visits["cell"] != visits["own"]][["latitude", "longitude", "cell"]]
 
     spots = points.select("cell", *place, "x", "y", "z").distinct()
     own = materialize(meet(spots.select("cell", *place)))

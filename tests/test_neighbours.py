@@ -2,7 +2,9 @@
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from tablewright.operators import neighbours
@@ -42,3 +44,27 @@ def test_nearest_homes(spark, data_root):
     found = homes.nearest_homes(spark, tables_dir).collect()
     assert sorted(r[:4] for r in found) == plain([(r.parcelid, r.latitude / 1e6, r.longitude / 1e6) for r in known], 5)
     assert all(errors[r.neighbour_id] == r.neighbour_logerror for r in found)
+
+
+def test_cells_in_reach_are_found_without_comparing_all(monkeypatch):
+    monkeypatch.setattr(neighbours, "VISITORS", 512)
+    rng, depth = np.random.default_rng(0), 13
+    unit = neighbours._unit(rng.normal(34, 0.5, 40_000), rng.normal(-118, 0.5, 40_000))
+    axes, cuts = neighbours._halve(unit, depth)
+    node = np.ones(len(unit), np.int64)
+    for _ in range(depth):
+        node = 2 * node + (unit[np.arange(len(unit)), axes[node]] > cuts[node])
+    order, (ids, first) = np.argsort(node, kind="stable"), np.unique(np.sort(node), return_index=True)
+    lo, hi = (f.reduceat(unit[order], first) for f in (np.minimum, np.maximum))
+    spots, chord = unit[:2000], rng.uniform(0, 1e-3, 2000)
+    boxes = neighbours._boxes(np.column_stack([ids, lo, hi]), depth)
+    tracemalloc.start()
+    found = {(int(r), int(c)) for rows, cells in neighbours._reached(spots, chord, boxes) for r, c in zip(rows, cells)}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    plain = set()
+    for r, (spot, reach) in enumerate(zip(spots, chord)):
+        gap = np.maximum(np.maximum(lo - spot, spot - hi), 0)
+        plain |= {(r, int(c)) for c in ids[(gap**2).sum(axis=1) <= reach**2]}
+    # One number for each spot and cell would take 131 MB.
+    assert found == plain and peak < 30e6
