@@ -33,7 +33,7 @@ from tablewright.llm.words import Words, chunks, find_words, hash_words, lower
 from tablewright.session import stage
 
 #: Bytes of text that are scored together, on average.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 #: Distinct contexts that are priced together, on average.
 PRICED_KEYS = 1 << 18
 #: Bytes of text that are read, and whose contexts are looked up, at once.
@@ -206,6 +206,7 @@ def _contents(docs: DataFrame) -> DataFrame:
                 if 2 * waiting > len(found[0]):
                     found, parts, waiting = _sum(*map(np.concatenate, zip(found, *parts))), [], 0
         keys, n = _sum(*map(np.concatenate, zip(found, *parts)))
+        pa.default_memory_pool().release_unused()
         for at in range(0, len(keys), PIECE_BYTES // 8):
             piece = slice(at, at + PIECE_BYTES // 8)
             yield pa.record_batch({"block": np.full(len(keys[piece]), block), "key": keys[piece].view(np.int64), "n": n[piece]})
@@ -284,6 +285,8 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
                     "base_score": base + log_end - tokens * log_total,
                     "score": _adapted(chance[~is_end], codes, words.first, chance[is_end]),
                 }))
+        # Workers wait for their next task with what they hold.
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(scored)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
