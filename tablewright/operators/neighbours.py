nearest_homes: shuffle only the homes near a cell's border again

Symptom: nearest_homes shuffled about three times as much data as it read.
Evidence: On 0.11 GB of input it wrote and read 317 MB of shuffle data. Every home's list of neighbours was shuffled three times: by place, by home and by neighbour, the last to look up the neighbour's error.
Fix: The neighbours' errors travel with the points. A home whose circle of neighbours stays within its own cell is final after the first search; only the others are merged with what they find in other cells. Homes beyond the first six at one spot take over the sixth one's list. The sample that shapes the cells is cut before it is gathered, so its size no longer grows with the number of partitions.
Effect: at 1 GB of input CPU 1295 -> 888 s, shuffle 3.26 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.24 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 386 -> 168 MB; at 6 GB of input CPU 6284 -> 4739 s, shuffle 19.24 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 7.76 GB, longest task 186 -> 226 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 1058 -> 928 s, shuffle 3.26 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 1.24 GB, longest task 29 -> 36 s, peak JVM execution memory of a task 386 -> 168 MB.

@@ -3,8 +3,9 @@
 Points are dealt to the cells of a tree that halves them again and again, so cells
 hold similar numbers wherever people live. Each point first meets its own cell; its
 worst neighbour there then tells which other cells could hold a nearer one, and it
-visits only those. The tree is drawn from a sample of fixed size, which affects how
-even the cells are, never the result.
+visits only those. Most points have none to visit, so their neighbours are final and
+are not shuffled again. The tree is drawn from a sample of limited size, which affects
+how even the cells are, never the result.
 
 Points at one spot share their distances to all others. So a spot is searched for
 once, and only its few smallest ids can be anyone's neighbours.
@@ -17,16 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.session import materialize
+from tablewright.session import materialize, stage
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EARTH_RADIUS = 6_371_000.0
-#: Spots a cell should hold, the most cells there are, and the spots that shape them.
+PLACE = ["latitude", "longitude"]
+#: Spots a cell should hold, the most cells there are, and about the most spots that shape them.
 CELL_SPOTS = 1000
 MOST_CELLS = 1 << 14
 SAMPLED_SPOTS = 200_000
@@ -96,20 +99,42 @@ def _reached(unit: np.ndarray, chord: np.ndarray, boxes: np.ndarray) -> Iterator
             todo.append((np.repeat(row, 2), np.column_stack([2 * node, 2 * node + 1]).ravel()))
 
 
-def _search(spots: pd.DataFrame, points: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` nearest of ``points`` to each of ``spots``, ties to the smaller id."""
-    points = points.sort_values("neighbour_id", ignore_index=True)
-    k, found = min(k, len(points)), []
-    step = max(1, (1 << 21) // max(len(points), 1))
-    for start in range(0, len(spots) if k else 0, step):
-        part = spots.iloc[start : start + step]
-        order = _metres(part, points) * len(points) + np.arange(len(points))
-        order = np.sort(np.partition(order, k - 1, axis=1)[:, :k], axis=1).ravel()
-        rows = part.loc[part.index.repeat(k), ["latitude", "longitude"]]
-        ids = points["neighbour_id"].to_numpy()[order % len(points)]
-        found.append(rows.assign(neighbour_id=ids, distance_m=order // len(points)))
-    columns = ["latitude", "longitude", "neighbour_id", "distance_m"]
-    return pd.concat(found)[columns] if found else pd.DataFrame({c: [] for c in columns})
+def _search(seekers: pd.DataFrame, points: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The ``k`` nearest others of ``seekers`` among ``points``, ties to the smaller id.
+
+    ``seeker`` and ``point`` are positions in the two tables. Each spot is searched for once.
+    """
+    spots, spot = np.unique(seekers[PLACE].to_numpy(), axis=0, return_inverse=True)
+    spots = pd.DataFrame(spots, columns=PLACE)
+    by_id = points["id"].to_numpy().argsort(kind="stable")
+    points, size = points.iloc[by_id], len(points)
+    # One more than asked for, as a seeker may find itself.
+    most = min(k + 1, size)
+    found = [np.zeros((0, most), np.int64)]
+    step = max(1, (1 << 21) // size)
+    for start in range(0, len(spots), step):
+        order = _metres(spots.iloc[start : start + step], points) * size + np.arange(size)
+        found.append(np.sort(np.partition(order, most - 1, axis=1)[:, :most], axis=1))
+    order = np.concatenate(found)[spot.ravel()]
+    other = points["id"].to_numpy()[order % size] != seekers["id"].to_numpy()[:, None]
+    rank = np.cumsum(other, axis=1)
+    seeker, column = np.nonzero(other & (rank <= k))
+    order = order[seeker, column]
+    return pd.DataFrame({"seeker": seeker, "rank": rank[seeker, column], "point": by_id[order % size], "distance_m": order // size})
+
+
+def _pairs(seekers: pa.Table, points: pa.Table, found: pd.DataFrame, extra: list[str]) -> pa.Table:
+    """What was found as a table: both ids, rank, distance and the neighbours' ``extra`` columns."""
+    near = points.select(["id", *extra]).take(pa.array(found["point"]))
+    ids = seekers["id"].take(pa.array(found["seeker"]))
+    values = [ids, pa.array(found["rank"], pa.int32()), near["id"], pa.array(found["distance_m"], pa.int64()), *near.columns[1:]]
+    return pa.table(values, ["id", "rank", "neighbour_id", "distance_m", *(f"neighbour_{c}" for c in extra)])
+
+
+def _chord(reach: np.ndarray) -> np.ndarray:
+    """Straight distances on the unit sphere that cover ``reach`` metres."""
+    # Half a metre was lost to rounding, at most, on either side.
+    return 2 * np.sin(np.minimum((reach + 1) / EARTH_RADIUS, np.pi) / 2) + 1e-12
 
 
 def nearest(df: DataFrame, k: int) -> DataFrame:
@@ -117,55 +142,72 @@ def nearest(df: DataFrame, k: int) -> DataFrame:
 
     ``df`` has a unique whole-number ``id`` and ``latitude`` and ``longitude`` in
     degrees, none missing. Distances are whole metres; ties go to the smaller id.
-    With ``k`` rows or fewer, each lists all others.
+    With ``k`` rows or fewer, each lists all others. Any other column of ``df`` is
+    added as the neighbour's, named ``neighbour_`` and its name.
     """
-    place = ["latitude", "longitude"]
-    df = df.select("id", *place)
-    by_id = Window.partitionBy(*place).orderBy("id")
-    # One more than asked for, as a row may find itself.
-    points = df.withColumn("_n", F.row_number().over(by_id)).where(F.col("_n") <= k + 1).select(F.col("id").alias("neighbour_id"), *place)
-    points = materialize(points)
-    spots = points.select(*place).distinct()
-    sample = spots.orderBy(F.xxhash64(*place)).limit(SAMPLED_SPOTS).toPandas()
-    cells = min(MOST_CELLS, spots.count() // CELL_SPOTS)
+    extra = [c for c in df.columns if c not in ("id", *PLACE)]
+    df = df.select(F.col("id").cast("long").alias("id"), *PLACE, *extra)
+    share = df.count() // SAMPLED_SPOTS + 1
+    sample = df.select(*PLACE).where(F.pmod(F.xxhash64(*PLACE), F.lit(share)) == 0).distinct().toPandas()
+    cells = min(MOST_CELLS, len(sample) * share // CELL_SPOTS)
     depth = max(cells, 1).bit_length() - 1
     axes, cuts = _halve(_unit(sample["latitude"], sample["longitude"]), depth)
 
     def locate(batches):
         for part in batches:
-            unit, node = _unit(part["latitude"], part["longitude"]), np.ones(len(part), np.int64)
+            unit, node = _unit(*(part[c].to_numpy() for c in PLACE)), np.ones(len(part), np.int64)
             for _ in range(depth):
                 node = 2 * node + (unit[np.arange(len(part)), axes[node]] > cuts[node])
-            yield part.assign(cell=node, x=unit[:, 0], y=unit[:, 1], z=unit[:, 2])
-
-    points = materialize(points.mapInPandas(locate, "neighbour_id long, latitude double, longitude double, cell long, x double, y double, z double"))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(node)], [*part.schema.names, "cell"])
+
+    ddl = lambda columns, prefix="": "".join(f", `{prefix}{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
+    by_id = Window.partitionBy(*PLACE).orderBy("id")
+    points = df.withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k + 1)
+    points = materialize(points.mapInArrow(locate, f"id long{ddl([*PLACE, *extra])}, nth int, cell long"))
+    a, b = (F.radians(c) for c in PLACE)
+    unit = [F.cos(a) * F.cos(b), F.cos(a) * F.sin(b), F.sin(a)]
     # One row for each cell.
-    boxes = _boxes(points.groupBy("cell").agg(*[f(c) for f in (F.min, F.max) for c in "xyz"]).toPandas().to_numpy(dtype=float), depth)
-    result = "latitude double, longitude double, neighbour_id long, distance_m long"
-
-    def meet(visits: DataFrame) -> DataFrame:
-        search = lambda spots, points: _search(spots, points, k + 1)
-        return visits.groupBy("cell").cogroup(points.select("cell", "neighbour_id", *place).groupBy("cell")).applyInPandas(search, result)
-
-    def others(batches):
-        """The other cells that reach into the circle around a spot that its neighbours so far lie in."""
+    boxes = _boxes(points.groupBy("cell").agg(*[f(c) for f in (F.min, F.max) for c in unit]).toPandas().to_numpy(dtype=float), depth)
+
+    def settle(points: pa.Table) -> pa.Table:
+        """Neighbours within a cell. Points that may have nearer ones elsewhere get a ``reach`` and a row without a rank."""
+        frame = points.select(["id", *PLACE]).to_pandas()
+        found = _search(frame, frame, k)
+        reach, last = np.full(len(frame), np.inf), found[found["rank"] == k]
+        reach[last["seeker"]] = last["distance_m"]
+        settled = np.ones(len(frame), bool)
+        for row, cell in _reached(_unit(frame["latitude"], frame["longitude"]), _chord(reach), boxes):
+            settled[row[cell != points["cell"][0].as_py()]] = False
+        reach = pa.array(reach, mask=settled)
+        pairs = _pairs(points, points, found, extra).append_column("reach", reach.take(pa.array(found["seeker"])))
+        seekers = points.select(["id", *PLACE, "cell"]).append_column("reach", reach).filter(pa.array(~settled))
+        return pa.concat_tables([pairs, seekers], promote_options="default")
+
+    def visit(batches):
+        """The other cells that reach into the circle around a point that its neighbours so far lie in."""
         for part in batches:
-            unit = part[["x", "y", "z"]].to_numpy()
-            # Half a metre was lost to rounding, at most, on either side.
-            angle = np.minimum((part["reach"].fillna(np.inf).to_numpy() + 1) / EARTH_RADIUS, np.pi)
-            chord = 2 * np.sin(angle / 2) + 1e-12
+            unit, chord = _unit(part["latitude"], part["longitude"]), _chord(part["reach"].to_numpy())
             for start in range(0, len(part), VISITORS):
                 here = slice(start, start + VISITORS)
                 for row, cell in _reached(unit[here], chord[here], boxes):
-                    visits = part[["latitude", "longitude", "cell"]].iloc[start + row].assign(own=lambda v: v["cell"], cell=cell)
-                    yield visits[visits["cell"] != visits["own"]][["latitude", "longitude", "cell"]]
-
-    spots = points.select("cell", *place, "x", "y", "z").distinct()
-    own = materialize(meet(spots.select("cell", *place)))
-    reach = own.groupBy(*place).agg(F.when(F.count("*") > k, F.max("distance_m")).cast("double").alias("reach"))
-    near = own.unionByName(meet(spots.join(reach, place).mapInPandas(others, "latitude double, longitude double, cell long")))
-    best = Window.partitionBy(*place).orderBy("distance_m", "neighbour_id")
-    near = near.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).drop("_n")
+                    visits = part.iloc[start + row].assign(own=lambda v: v["cell"], cell=cell)
+                    yield visits[visits["cell"] != visits["own"]].drop(columns="own")
+
+    def meet(visits: pa.Table, points: pa.Table) -> pa.Table:
+        frame = visits.to_pandas()
+        found = _search(frame, points.select(["id", *PLACE]).to_pandas(), k)
+        return _pairs(visits, points, found[found["distance_m"].to_numpy() <= frame["reach"].to_numpy()[found["seeker"]]], extra)
+
+    columns = ["id", "rank", "neighbour_id", "distance_m", *(f"neighbour_{c}" for c in extra)]
+    pair = f"id long, rank int, neighbour_id long, distance_m long{ddl(extra, 'neighbour_')}"
+    own = stage(points.groupBy("cell").applyInArrow(settle, f"{pair}, reach double, latitude double, longitude double, cell long"))
+    visits = own.where("rank is null").select("id", *PLACE, "cell", "reach").mapInPandas(visit, "id long, latitude double, longitude double, cell long, reach double")
+    met = visits.groupBy("cell").cogroup(points.groupBy("cell")).applyInArrow(meet, pair)
     ranked = Window.partitionBy("id").orderBy("distance_m", "neighbour_id")
-    pairs = df.join(near, place).where("id != neighbour_id").withColumn("rank", F.row_number().over(ranked))
-    return pairs.where(F.col("rank") <= k).select("id", "rank", "neighbour_id", "distance_m")
+    met = met.unionByName(own.where("rank is not null and reach is not null").select(*columns)).withColumn("rank", F.row_number().over(ranked))
+    near = own.where("rank is not null and reach is null").select(*columns).unionByName(stage(met.where(F.col("rank") <= k)))
+
+    # All further rows of a spot have the neighbours of the last one that was searched for.
+    last = stage(points.where(F.col("nth") == k + 1).select("id", *PLACE))
+    shared = stage(near.join(last, "id").withColumnRenamed("id", "last"))
+    return near.unionByName(df.select("id", *PLACE).join(shared, PLACE).where("id > last").select(*columns))

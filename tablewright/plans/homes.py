@@ -193,7 +193,5 @@ def nearest_homes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
     """Every home's nearest other homes, and how far their price estimates missed."""
     homes = stage(acquired_homes(spark, tables_dir, ["latitude", "longitude"], placeholders=False))
     # The records hold millionths of a degree.
-    degrees = homes.select(F.col("parcelid").alias("id"), *[(F.col(c) / 1e6).alias(c) for c in ("latitude", "longitude")])
-    errors = homes.select(F.col("parcelid").alias("neighbour_id"), F.col("logerror").alias("neighbour_logerror"))
-    return nearest(degrees, k).join(errors, "neighbour_id").select(
-        F.col("id").alias("parcelid"), "rank", "neighbour_id", "distance_m", "neighbour_logerror")
+    degrees = homes.select(F.col("parcelid").alias("id"), *[(F.col(c) / 1e6).alias(c) for c in ("latitude", "longitude")], "logerror")
+    return nearest(degrees, k).withColumnRenamed("id", "parcelid")

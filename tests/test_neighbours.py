@@ -37,6 +37,25 @@ def test_nearest(spark, monkeypatch, size, k):
     assert sorted(map(tuple, found.collect())) == plain(rows, k)
 
 
+def test_other_columns_come_from_the_neighbour(spark):
+    rows = [(1, 34.0, -118.0, None), (2, 34.0, -118.0, math.nan), (3, 34.1, -118.0, 0.5), *((i, 34.2, -118.0, float(i)) for i in range(4, 20))]
+    found = nearest(spark.createDataFrame(rows, "id long, latitude double, longitude double, error double"), 3)
+    errors = {i: repr(e) for i, *_, e in rows}
+    assert found.columns == ["id", "rank", "neighbour_id", "distance_m", "neighbour_error"]
+    found = found.collect()
+    assert sorted(r[:4] for r in found) == plain([r[:3] for r in rows], 3)
+    assert all(repr(r.neighbour_error) == errors[r.neighbour_id] for r in found)
+
+
+def test_neighbours_found_in_the_own_cell_are_not_shuffled_again(spark, data_root):
+    found = homes.nearest_homes(spark, f"{data_root}/sf0.001")
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_no_homes(spark):
+    assert nearest(spark.createDataFrame([], "id long, latitude double, longitude double"), 5).count() == 0
+
+
 def test_nearest_homes(spark, data_root):
     tables_dir = f"{data_root}/sf0.001"
     known = homes.acquired_homes(spark, tables_dir, ["latitude", "longitude"], placeholders=False).collect()
