op2_exact_dedup: pick the texts to compare before the shuffle

Symptom: op2_exact_dedup shuffled more data than it read, although only about a tenth of the texts can have a copy.
Evidence: On 0.51 GB of documents it wrote and read 704 MB of shuffle data. 566 MB of that were all texts, sent through a join to find those with a repeated fingerprint.
Fix: A filter of limited size (2^25 bits, as a broadcast table of half a million rows at most) now picks these texts where they are read. The comparison of whole texts is the same; a text that passes the filter by chance has no equal and drops out there. Rows without a copy no longer go through the joins either.
Effect: at 0.6 GB of input CPU 171 -> 270 s, shuffle 0.88 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 3 -> 6 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 608 -> 497 s, shuffle 8.98 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 138 MB; with hot keys, at 0.6 GB of input CPU 171 -> 180 s, shuffle 0.30 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 2 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,7 +3,8 @@
 Blocks of rows send the sorted 64-bit fingerprints of their texts, Golomb-coded,
 to the owners of fingerprint classes. An owner answers each block with a bitmap of
 the fingerprints that other blocks hold too. Only documents behind those, and
-behind fingerprints repeated within a block, are compared byte by byte.
+behind fingerprints repeated within a block, are compared byte by byte. A filter of
+limited size picks them where they are read, so no other text is shuffled.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tablewright.session import materialize
 BLOCK_ROWS = 1 << 19
 #: Parts into which the copies of one text are dealt for joins.
 PARTS = 16
+#: Bits of the filter for repeated fingerprints: half a million rows of 64 bits at most, however many there are.
+FILTER_BITS = 1 << 25
 
 
 def golomb_encode(values: np.ndarray) -> tuple[int, bytes, bytes]:
@@ -82,6 +85,19 @@ def _suspects(prints: DataFrame, blocks: int) -> DataFrame:
     return messages.join(answers, ["block", "owner"]).mapInArrow(pick, "block long, print long")
 
 
+def _filter(found: DataFrame) -> DataFrame:
+    """``word`` and ``bits``: which remainders the fingerprints in ``found`` leave, 64 to a row."""
+    places = found.select(F.pmod("print", F.lit(FILTER_BITS)).alias("place"))
+    return places.groupBy(F.expr("place div 64").alias("word")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("bits"))
+
+
+def _marked(df: DataFrame, known: DataFrame) -> DataFrame:
+    """``df`` with ``suspect``: true if its ``print`` went into the filter ``known``, and for a few others."""
+    place = F.pmod("print", F.lit(FILTER_BITS))
+    marked = df.withColumn("word", F.floor(place / 64)).join(F.broadcast(known), "word", "left")
+    return marked.withColumn("suspect", F.coalesce(F.getbit("bits", place % 64) == 1, F.lit(False))).drop("word", "bits")
+
+
 def duplicate_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One row per row of ``docs``: its group of equal texts and whether it stays.
 
@@ -94,21 +110,19 @@ def duplicate_groups(docs: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame
     blocks = rows.count() // block_rows + 1
     part = F.pmod(F.xxhash64("row"), F.lit(blocks * PARTS))
     rows = rows.withColumn("part", part).withColumn("block", F.col("part") % blocks)
-    found = materialize(_suspects(rows.select("block", "print"), blocks))
-
-    # Grouping by the text itself compares the bytes; copies collapse before the shuffle.
-    # A common fingerprint is listed for every part of the ids, so its copies are picked in many tasks.
-    texts = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("print"), F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part"))
-    listed = found.select("print").distinct().select("print", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long"))).alias("part"))
-    suspects = texts.join(listed, ["part", "print"], "left_semi")
-    equal = suspects.groupBy("print", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    known = materialize(_filter(_suspects(rows.select("block", "print"), blocks)))
+
+    # Grouping by the text itself compares the bytes; a text that the filter let through by chance is alone.
+    texts = _marked(docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("print")), known)
+    equal = texts.where("suspect").groupBy("print", "text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     equal = materialize(equal.where("group_size > 1").select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"))
 
-    members = rows.join(found, ["block", "print"], "left_semi")
+    rows = _marked(rows, known)
+    members = rows.where("suspect")
     stays = members.groupBy("text_sha256").agg(F.coalesce(F.max_by("row", "doc_id"), F.max("row")).alias("keep_row"))
     # Each part of the rows gets its own answer, so a large group is joined in many tasks.
     answers = members.select("part", "text_sha256").distinct().join(equal.join(stays, "text_sha256"), "text_sha256")
-    groups = rows.join(answers, ["part", "text_sha256"], "left")
+    groups = members.join(answers, ["part", "text_sha256"], "left").unionByName(rows.where("not suspect"), allowMissingColumns=True)
     return groups.select(
         "doc_id",
         F.when(F.col("keep_row").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablewright.llm import exact_dedup
 from tablewright.llm.additive_model import AdditiveModel
 from tablewright.llm.decontaminate import benchmark_matches
 from tablewright.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
@@ -61,6 +62,21 @@ def test_exact_duplicates(docs, corpus, block_rows):
         assert found[i] == (max(same), len(same), i == max(same), hashlib.sha256(t.encode()).hexdigest())
 
 
+def test_exact_duplicates_with_a_full_filter(docs, corpus, monkeypatch):
+    expected = sorted(map(str, duplicate_groups(docs(corpus)).collect()))
+    monkeypatch.setattr(exact_dedup, "FILTER_BITS", 64)
+    assert sorted(map(str, duplicate_groups(docs(corpus)).collect())) == expected
+
+
+def test_texts_are_filtered_before_they_are_shuffled(spark, docs):
+    rows = docs([(i, f"text {i // 2 if i < 20 else i}") for i in range(5000)]).withColumn("print", F.xxhash64("text"))
+    repeated = rows.where("doc_id < 20")
+    marked = exact_dedup._marked(rows, exact_dedup._filter(repeated))
+    assert "hashpartitioning(print" not in marked._jdf.queryExecution().executedPlan().toString()
+    found = {r.doc_id for r in marked.where("suspect").collect()}
+    assert found >= set(range(20)) and len(found) < 50
+
+
 def test_covers_hold_every_difference():
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
