@@ -79,7 +79,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAININ
     """
     known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(training_rows)
-    rows = _featured(docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")).join(chosen, "doc_id").toArrow()
+    # The ids, training_rows at most, are sent to the texts, so no text is shuffled to pick them.
+    texts = docs.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+    rows = _featured(texts).join(chosen, "doc_id").toArrow()
     features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float64)
     return AdditiveModel().fit(features.reshape(len(rows), -1 if len(rows) else 0), rows["quality"].to_numpy().astype(float))
 

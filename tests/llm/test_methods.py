@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewright.llm import exact_dedup
+from tablewright.llm import exact_dedup, quality
 from tablewright.llm.additive_model import AdditiveModel
 from tablewright.llm.decontaminate import benchmark_matches
 from tablewright.llm.exact_dedup import duplicate_groups, golomb_decode, golomb_encode
@@ -77,6 +77,21 @@ def test_texts_are_filtered_before_they_are_shuffled(spark, docs):
     assert found >= set(range(20)) and len(found) < 50
 
 
+def test_texts_are_not_shuffled_to_pick_the_training_rows(spark, docs, corpus, monkeypatch):
+    seen, featured = [], quality._featured
+    monkeypatch.setattr(quality, "_featured", lambda texts: seen.append(texts) or featured(texts))
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in corpus[:50]], "doc_id long, quality int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        quality.fit_quality(docs(corpus), labels, 30)
+        plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert seen[0].count() == 30
+
+
 def test_covers_hold_every_difference():
     for period, cover in COVERS.items():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
